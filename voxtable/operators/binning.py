@@ -200,3 +200,85 @@ def spec_problems(edges: Sequence[float] | None, labels: Sequence[str] | None) -
     if any(not (a < b) for a, b in zip(edges, edges[1:])):
         return "edges do not strictly ascend"
     return None
+
+
+@dataclass(frozen=True)
+class MeasureFit:
+    """What to fit for one keyword: source column, bin count and clipping tolerance."""
+
+    column: str
+    k: int = 7
+    t: float | None = 4.0
+
+
+def fit_many(df: DataFrame, measures: Sequence[MeasureFit]) -> dict[str, Fit]:
+    """Fit several measures over the whole table with two shared aggregations.
+
+    The first pass computes count, mean, population std and min of every
+    measure; the second the clipped min and max of every measure. Each pass is
+    one partial aggregation over only the measure columns.
+    """
+    measures = list(measures)
+    if not measures:
+        return {}
+    xs = {m.column: present_double(m.column) for m in measures}
+    first = df.agg(*[a for i, m in enumerate(measures) for a in (
+        F.count(xs[m.column]).alias(f"n{i}"), F.avg(xs[m.column]).alias(f"m{i}"),
+        F.stddev_pop(xs[m.column]).alias(f"s{i}"), F.min(xs[m.column]).alias(f"mn{i}"))]).first()
+    second_aggs = []
+    for i, m in enumerate(measures):
+        mean, std = first[f"m{i}"], first[f"s{i}"]
+        if first[f"n{i}"] == 0 or std == 0:
+            continue
+        keep = clip_condition(xs[m.column], F.lit(mean), F.lit(std), m.t)
+        kept = F.when(keep, xs[m.column])
+        second_aggs += [F.count(kept).alias(f"k{i}"), F.min(kept).alias(f"lo{i}"),
+                        F.max(kept).alias(f"hi{i}")]
+    second = df.agg(*second_aggs).first() if second_aggs else None
+    fits = {}
+    for i, m in enumerate(measures):
+        n, mean, std = first[f"n{i}"], first[f"m{i}"], first[f"s{i}"]
+        if n == 0:
+            fits[m.column] = Fit(None, None, None, None, None, 0, 0)
+        elif std == 0:
+            v = first[f"mn{i}"]
+            fits[m.column] = Fit(equal_width_edges_py(v - 0.5, v + 0.5, m.k), v - 0.5, v + 0.5,
+                                 mean, std, n, n)
+        else:
+            n_kept, lo, hi = second[f"k{i}"], second[f"lo{i}"], second[f"hi{i}"]
+            edges = equal_width_edges_py(lo, hi, m.k) if n_kept else None
+            fits[m.column] = Fit(edges, lo, hi, mean, std, n, n_kept)
+    return fits
+
+
+def fit_many_by_group(df: DataFrame, group: Sequence[str],
+                      measures: Sequence[MeasureFit]) -> DataFrame:
+    """Fit several measures per group: ``(group..., edges_<column>...)``.
+
+    Two grouped aggregations shared by all measures; the first one's small
+    result is materialised and joined back to clip. Groups are those with at
+    least one row; a measure with no present value in a group gets null edges.
+    """
+    groups = list(group)
+    measures = list(measures)
+    xs = {m.column: present_double(m.column) for m in measures}
+    vals = df.select(*groups, *[xs[m.column].alias(f"__x{i}") for i, m in enumerate(measures)])
+    stats = vals.groupBy(*groups).agg(*[a for i, _ in enumerate(measures) for a in (
+        F.avg(f"__x{i}").alias(f"__m{i}"), F.stddev_pop(f"__x{i}").alias(f"__s{i}"),
+        F.min(f"__x{i}").alias(f"__mn{i}"))])
+    stats = derived_lookup(stats, "group_fit_stats")
+    joined = join_lookup(vals, stats, groups, how="inner", null_safe=True)
+    range_aggs = []
+    for i, m in enumerate(measures):
+        x = F.col(f"__x{i}")
+        kept = F.when(clip_condition(x, F.col(f"__m{i}"), F.col(f"__s{i}"), m.t), x)
+        range_aggs += [F.min(kept).alias(f"__lo{i}"), F.max(kept).alias(f"__hi{i}")]
+    ranges = joined.groupBy(*groups).agg(*range_aggs)
+    out = join_lookup(stats, ranges, groups, how="left", null_safe=True)
+    cols = []
+    for i, m in enumerate(measures):
+        const = F.col(f"__s{i}") == 0
+        lo = F.when(const, F.col(f"__mn{i}") - 0.5).otherwise(F.col(f"__lo{i}"))
+        hi = F.when(const, F.col(f"__mn{i}") + 0.5).otherwise(F.col(f"__hi{i}"))
+        cols.append(equal_width_edges(lo, hi, m.k).alias(f"edges_{m.column}"))
+    return out.select(*groups, *cols)
