@@ -18,6 +18,7 @@ from voxtable.operators.batches import map_batches
 from voxtable.operators.specs import read_bin_spec
 from voxtable.plans.common import job_output_dir
 from voxtable.plans.curation_jobs import speaker_from_shard_name
+from voxtable.plans.tagging_jobs import TAG_KEYWORDS_STORED_EDGES_SQL
 from voxtable.sources.shards import filter_shards, read_parquet_shards, write_parquet_shards
 from voxtable.sources.tables import Corpus
 
@@ -242,3 +243,67 @@ def count_text_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return map_batches(u, factory, [T.StructField("n_tokens", T.IntegerType())],
                        input_columns=["text"], batch_size=512)
+
+
+# DuckDB statements of what these jobs return, over the corpus tables
+# registered as views under their names.
+
+def _replace_chain(body: str, names=prompts.PLACEHOLDERS) -> str:
+    """Nested SQL replacing each used ``[name]`` in ``body`` (a null used value nulls the prompt)."""
+    expr = body
+    for n in names:
+        expr = f"CASE WHEN contains({body}, '[{n}]') THEN replace({expr}, '[{n}]', {n}) ELSE {expr} END"
+    return expr
+
+
+SPEAKER_NAMES_SQL = """
+SELECT CAST(speaker_id AS VARCHAR) AS k, min(trim(name)) AS speaker_name
+FROM speakers WHERE trim(name) <> '' GROUP BY 1
+"""
+
+TEMPLATE_CHOICE_SQL = """CASE WHEN speaker_name IS NOT NULL THEN 'named_v2'
+     WHEN accent IS NOT NULL AND accent NOT IN ('Unindentified', 'Unidentified') THEN 'accent_v2'
+     ELSE 'anonymous_v2' END"""
+
+SELECT_TEMPLATE_SQL = """
+WITH n AS (""" + SPEAKER_NAMES_SQL + """),
+t AS (SELECT u.*, n.speaker_name FROM utterances u LEFT JOIN n ON CAST(u.speaker_id AS VARCHAR) = n.k)
+SELECT utt_id, shard, row_index, speaker_name, """ + TEMPLATE_CHOICE_SQL + """ AS template_id FROM t
+"""
+
+RENDERED_SQL = """
+WITH tagged AS (""" + TAG_KEYWORDS_STORED_EDGES_SQL + """),
+n AS (""" + SPEAKER_NAMES_SQL + """),
+t AS (SELECT tagged.*, n.speaker_name FROM tagged LEFT JOIN n ON CAST(tagged.speaker_id AS VARCHAR) = n.k),
+c AS (SELECT t.*, """ + TEMPLATE_CHOICE_SQL + """ AS template_id FROM t),
+b AS (SELECT c.*, p.body FROM c JOIN prompt_templates p USING (template_id))
+SELECT utt_id, shard, row_index, annotated_at, template_id, """ + _replace_chain("body") + """ AS prompt FROM b
+"""
+
+RENDER_PROMPT_SQL = "SELECT utt_id, shard, row_index, template_id, prompt FROM (" + RENDERED_SQL + ")"
+
+FINISHED_IDS_SQL = """
+SELECT utt_id FROM generations
+WHERE settings_hash = '5f1c0a9e2b7d4c31' AND text_description IS NOT NULL
+  AND regexp_replace(text_description, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+PENDING_DESCRIPTIONS_SQL = ("SELECT DISTINCT utt_id FROM utterances WHERE utt_id NOT IN ("
+                            + FINISHED_IDS_SQL + ")")
+
+COLLECT_DESCRIPTIONS_SQL = """
+WITH g AS (SELECT utt_id, arg_max(text_description, (finished_at, text_description)) AS text_description
+           FROM generations WHERE settings_hash = '5f1c0a9e2b7d4c31' AND text_description IS NOT NULL
+             AND regexp_replace(text_description, '^\\s+|\\s+$', '', 'g') <> ''
+           GROUP BY utt_id)
+SELECT u.*, g.text_description FROM utterances u LEFT JOIN g ON u.utt_id = g.utt_id
+"""
+
+DESCRIBE_QUEUE_SQL = """
+WITH r AS (""" + RENDERED_SQL + """),
+p AS (""" + PENDING_DESCRIPTIONS_SQL + """),
+k AS (SELECT utt_id, max((annotated_at, shard, row_index)) AS k FROM r WHERE utt_id IN (SELECT utt_id FROM p)
+      GROUP BY utt_id)
+SELECT DISTINCT r.utt_id, r.template_id, r.prompt FROM r JOIN k
+  ON r.utt_id = k.utt_id AND (r.annotated_at, r.shard, r.row_index) = k.k
+"""
