@@ -10,7 +10,7 @@ retry, and never delete anything.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -87,13 +87,17 @@ def _filesystem(folder: str):
     return fs.LocalFileSystem(), os.path.abspath(folder)
 
 
-def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str) -> DataFrame:
-    """Write each row's bytes to ``folder/name`` on executors; returns ``(name, n_bytes)``.
+def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Write each row's bytes to ``folder/name`` on executors; returns ``(keep..., name, n_bytes)``.
 
     A file is written to a temporary name and moved into place, so a retried
-    task rewrites the same bytes and a reader never sees half a file. Existing
-    output folders are reused, never deleted.
+    task rewrites the same bytes and a reader never sees half a file. Rows with
+    an empty name or no bytes write nothing (``n_bytes`` 0). Existing output
+    folders are reused, never deleted.
     """
+    keep = [c for c in keep if c != name_col]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, root = _filesystem(folder)
         for pdf in batches:
@@ -110,10 +114,14 @@ def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str) -> Da
                     out.write(bytes(data))
                 filesystem.move(tmp, target)
                 sizes.append(len(data))
-            yield pd.DataFrame({name_col: pdf[name_col], "n_bytes": sizes})
-
-    schema = T.StructType([T.StructField(name_col, T.StringType()), T.StructField("n_bytes", T.LongType())])
-    return df.select(name_col, bytes_col).mapInPandas(run, schema)
+            out = pdf[keep].copy()
+            out[name_col] = pdf[name_col]
+            out["n_bytes"] = sizes
+            yield out
+
+    schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(name_col, T.StringType()),
+                                                          T.StructField("n_bytes", T.LongType())])
+    return df.select(*keep, name_col, bytes_col).mapInPandas(run, schema)
 
 
 def export_names(df: DataFrame, audio: str = "audio") -> Column:
