@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxtable.functions.text import basename, export_file_name
+from voxtable.operators.layout import spread
 from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm16_samples,
                                     wav_duration, wav_info)
 
@@ -32,6 +33,7 @@ def has_bytes(audio: str = "audio") -> Column:
 
 def clip_audio_info(df: DataFrame, audio: str = "audio", key: str = "utt_id") -> DataFrame:
     """Sample rate, channels, frames and duration of every clip, or ``missing``/``invalid``."""
+    df = spread(df)
     info = wav_info(F.col(f"{audio}.bytes"))
     frame_bytes = F.col("i.channels") * F.floor(F.col("i.bits_per_sample") / 8)
     return (df.select(key, info.alias("i"))
@@ -52,6 +54,7 @@ def _canonical(audio_bytes: pd.Series) -> pd.Series:
 
 def encode_wav(df: DataFrame, audio: str = "audio", key: str = "utt_id") -> DataFrame:
     """Every readable clip re-encoded as a canonical 16-bit PCM WAV; unreadable clips are left out."""
+    df = spread(df)
     info = wav_info(F.col(f"{audio}.bytes"))
     return (df.select(key, F.col(f"{audio}.bytes").alias("__b"), info.alias("i"))
             .where(F.col("i.error").isNull())
@@ -121,7 +124,7 @@ def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
 
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(name_col, T.StringType()),
                                                           T.StructField("n_bytes", T.LongType())])
-    return df.select(*keep, name_col, bytes_col).mapInPandas(run, schema)
+    return spread(df.select(*keep, name_col, bytes_col)).mapInPandas(run, schema)
 
 
 def export_names(df: DataFrame, audio: str = "audio") -> Column:
@@ -178,7 +181,7 @@ def resample_audio(df: DataFrame, target_rate: int = 16000, max_seconds: float |
                              "sampling_rate": [None if a is None else target_rate for a in arrays]})
 
     d = decode(F.col(f"{audio}.bytes"))
-    return df.select(key, F.when(d["array"].isNotNull(), d).alias("decoded"))
+    return spread(df).select(key, F.when(d["array"].isNotNull(), d).alias("decoded"))
 
 
 def two_stem_mask(x: np.ndarray, rate: int, low_hz: float = 80.0, high_hz: float = 4000.0):
@@ -219,4 +222,4 @@ def separate_vocals(df: DataFrame, separator: Callable[[np.ndarray, int], tuple]
         return pd.DataFrame({"vocals": voc, "others": oth})
 
     s = split(F.col(f"{audio}.bytes"))
-    return df.select(key, s["vocals"].alias("vocals"), s["others"].alias("others"))
+    return spread(df).select(key, s["vocals"].alias("vocals"), s["others"].alias("others"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from voxtable.operators.layout import spread
+
 _MODELS: dict[tuple, object] = {}
 _LOCK = threading.RLock()
 
@@ -58,4 +60,4 @@ def map_batches(df: DataFrame, fn_factory: Callable[[], Callable[[pd.DataFrame],
                     out[n] = result[n].values
                 yield out
 
-    return df.mapInPandas(run, out_schema)
+    return spread(df).mapInPandas(run, out_schema)

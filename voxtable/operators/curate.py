@@ -31,7 +31,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("utt_id",),
     keys = list(keys)
     cols = df.columns
     packed = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(c) for c in order])
+    # Rows tied on ``order`` but not equal are broken by their remaining values,
+    # so the pick never depends on task order.
+    rest = [c for c in cols if c not in order and c not in keys]
+    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     out = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("__row"))
     return out.select(*[F.col("__row")[c].alias(c) for c in cols])
 

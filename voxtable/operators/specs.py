@@ -70,7 +70,12 @@ def spec_rows(bin_specs: DataFrame, spec_name: str) -> DataFrame:
 
 
 def read_bin_spec(bin_specs: DataFrame, spec_name: str, validate: bool = True) -> BinSpec:
-    """Read one spec to the driver; with ``validate`` fail naming every invalid row."""
+    """Read one spec to the driver; with ``validate`` fail naming every invalid row.
+
+    A row is invalid when its stored edges are not ``k + 1`` strictly
+    ascending values for ``k`` labels, or when the spec holds several rows for
+    the same keyword and group (the spec would be ambiguous).
+    """
     rows = spec_rows(bin_specs, spec_name).limit(MAX_SPEC_ROWS + 1).collect()
     if not rows:
         raise ValueError(f"no bin spec named {spec_name!r}")
@@ -82,6 +87,10 @@ def read_bin_spec(bin_specs: DataFrame, spec_name: str, validate: bool = True) -
     if validate:
         bad = [f"{e.measure}/{e.group_value}: {p}" for e in entries
                if (p := spec_problems(e.edges, e.labels))]
+        seen: dict[tuple, int] = {}
+        for e in entries:
+            seen[(e.measure, e.group_value)] = seen.get((e.measure, e.group_value), 0) + 1
+        bad += [f"{m}/{g}: {n} rows for one keyword and group" for (m, g), n in seen.items() if n > 1]
         if bad:
             raise ValueError(f"bin spec {spec_name!r} has invalid rows: " + "; ".join(bad))
     return BinSpec(spec_name, entries)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxtable.operators.layout import spread
+
 SHARD_DIR_COL = "shard_file"
 
 
@@ -62,9 +64,10 @@ def write_parquet_shards(df: DataFrame, path: str, shard_col: str = "shard") ->
     """Write one output per shard value under ``path``, replacing only those shards.
 
     Shard and row position stay stored as columns; the folder per shard is
-    ``shard_file=<name>``. No shuffle: each task writes the shards it holds.
+    ``shard_file=<name>``. Each task writes the shards it holds; rows are only
+    spread by shard when the plan has fewer partitions than cores.
     """
-    out = df.withColumn(SHARD_DIR_COL, F.col(shard_col))
+    out = spread(df.withColumn(SHARD_DIR_COL, F.col(shard_col)), [SHARD_DIR_COL])
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(SHARD_DIR_COL).parquet(path))
 
@@ -81,7 +84,7 @@ def write_dataset_splits(df: DataFrame, path: str, config: str = "default",
 
     A rerun over some splits replaces those splits and keeps the others.
     """
-    out = df.withColumn("config", F.lit(config))
+    out = spread(df.withColumn("config", F.lit(config)), [dataset_col, split_col])
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(dataset_col, "config", split_col).parquet(path))
 
