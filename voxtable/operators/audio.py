@@ -223,3 +223,43 @@ def separate_vocals(df: DataFrame, separator: Callable[[np.ndarray, int], tuple]
 
     s = split(F.col(f"{audio}.bytes"))
     return spread(df).select(key, s["vocals"].alias("vocals"), s["others"].alias("others"))
+
+
+QUALITY_TYPE = T.StructType([T.StructField("stoi", T.FloatType()), T.StructField("pesq", T.FloatType()),
+                             T.StructField("si_sdr", T.FloatType())])
+
+
+def onnx_quality_scorer(model_path: str) -> Callable[[np.ndarray], tuple]:
+    """A scorer from an ONNX model taking ``(1, samples)`` float32 at 16 kHz and returning three scores."""
+    import onnxruntime
+
+    session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+    name = session.get_inputs()[0].name
+
+    def score(x: np.ndarray) -> tuple:
+        outputs = session.run(None, {name: x[None, :].astype(np.float32)})
+        return tuple(float(np.asarray(o).reshape(-1)[0]) for o in outputs[:3])
+    return score
+
+
+def quality_scores(df: DataFrame, scorer_factory: Callable[[], Callable[[np.ndarray], tuple]],
+                   max_seconds: float = 15.0, rate: int = 16000, audio: str = "audio",
+                   key: str = "utt_id") -> DataFrame:
+    """STOI, PESQ and SI-SDR per clip from a no-reference scorer, on the first ``max_seconds`` at ``rate``.
+
+    ``scorer_factory()`` builds the model once per worker; it maps mono
+    samples to ``(stoi, pesq, si_sdr)``. Unreadable clips get nulls.
+    """
+    from voxtable.operators.batches import cached_model
+
+    @F.pandas_udf(QUALITY_TYPE)
+    def score(audio_bytes: pd.Series) -> pd.DataFrame:
+        scorer = cached_model(scorer_factory)
+        out = []
+        for v in audio_bytes:
+            x = decode_mono(v, rate, max_seconds)
+            out.append((None, None, None) if x is None or len(x) == 0 else scorer(x))
+        return pd.DataFrame(out, columns=["stoi", "pesq", "si_sdr"])
+
+    s = score(F.col(f"{audio}.bytes"))
+    return spread(df).select(key, s["stoi"].alias("stoi"), s["pesq"].alias("pesq"), s["si_sdr"].alias("si_sdr"))
