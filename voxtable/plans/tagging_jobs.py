@@ -276,3 +276,66 @@ SELECT u.utt_id, u.dataset, u.split, u.shard, u.row_index, u.speaker_id, u.gende
   CASE WHEN isfinite(u.pesq) THEN (SELECT labels[len(list_filter(edges[2:len(edges) - 1], lambda v: v < CAST(u.pesq AS DOUBLE))) + 1] FROM s WHERE measure = 'pesq_speech_quality') END AS pesq_speech_quality
 FROM utterances u LEFT JOIN pl ON u.speaker_id = pl.speaker_id
 """
+
+
+def _fitted_tagging_sql(per_shard: bool) -> str:
+    """SQL for fitted tagging, over the whole corpus or within each shard."""
+    g = "shard" if per_shard else None
+    gsel = "shard, " if g else ""
+    gby = "GROUP BY shard" if g else ""
+    on = "USING (shard)" if g else "ON true"
+    measures = [("speaking_rate", "speaking_rate", 4), ("noise", "snr", 3.5),
+                ("reverberation", "c50", 4), ("speech_monotony", "utterance_pitch_std", 4)]
+    ctes, cols, joins = [], [], []
+    for kw, src, t in measures:
+        ctes.append(f"""
+st_{kw} AS (SELECT {gsel}avg(CAST({src} AS DOUBLE)) AS m, stddev_pop(CAST({src} AS DOUBLE)) AS sd,
+                 min(CAST({src} AS DOUBLE)) AS mn FROM utterances WHERE isfinite({src}) {gby}),
+r_{kw} AS (SELECT {gsel.replace('shard', 'u.shard')}min(CAST(u.{src} AS DOUBLE)) AS lo, max(CAST(u.{src} AS DOUBLE)) AS hi
+           FROM utterances u JOIN st_{kw} {on.replace('USING (shard)', 'ON u.shard = st_' + kw + '.shard')}
+           WHERE isfinite(u.{src}) AND (sd = 0 OR abs(CAST(u.{src} AS DOUBLE) - m) < {t} * sd)
+           {gby.replace('shard', 'u.shard')}),
+e_{kw} AS (SELECT {('st_' + kw + '.shard, ') if g else ''}
+             [i * ((hi2 - lo2) / 7) + lo2 FOR i IN range(1, 7)] AS inner_edges,
+             (SELECT labels FROM bin_specs WHERE spec_name = 'fit_default' AND measure = '{kw}') AS labels
+           FROM (SELECT {('st_' + kw + '.shard, ') if g else ''}CASE WHEN sd = 0 THEN mn - 0.5 ELSE lo END AS lo2,
+                        CASE WHEN sd = 0 THEN mn + 0.5 ELSE hi END AS hi2
+                 FROM st_{kw} LEFT JOIN r_{kw} {on if g else 'ON true'}) AS st_{kw})""")
+        cols.append(f"""CASE WHEN isfinite(u.{src}) AND e_{kw}.inner_edges[1] IS NOT NULL THEN e_{kw}.labels[
+            len(list_filter(e_{kw}.inner_edges, lambda v: v < CAST(u.{src} AS DOUBLE))) + 1] END AS {kw}""")
+        joins.append(f"LEFT JOIN e_{kw} " + ("ON u.shard = e_" + kw + ".shard" if g else "ON true"))
+    pkey = "shard, speaker_id" if g else "speaker_id"
+    ctes.append(f"""
+prof AS (SELECT {pkey},
+           avg(CASE WHEN isfinite(utterance_pitch_mean) THEN CAST(utterance_pitch_mean AS DOUBLE) END) AS pm,
+           arg_min(gender, (shard, row_index)) FILTER (WHERE gender IS NOT NULL) AS pg
+         FROM utterances WHERE speaker_id IS NOT NULL GROUP BY {pkey}),
+known AS (SELECT * FROM prof WHERE pg IS NOT NULL AND pm IS NOT NULL),
+pst AS (SELECT {gsel}pg, avg(pm) AS m, stddev_pop(pm) AS sd, min(pm) AS mn FROM known GROUP BY {gsel}pg),
+pr AS (SELECT {('k.shard, ') if g else ''}k.pg, min(pm) AS lo, max(pm) AS hi FROM known k JOIN pst
+         ON k.pg = pst.pg {('AND k.shard = pst.shard') if g else ''}
+       WHERE sd = 0 OR abs(pm - m) < 2 * sd GROUP BY {('k.shard, ') if g else ''}k.pg),
+pe AS (SELECT {('pst.shard, ') if g else ''}pst.pg,
+         CASE WHEN sd = 0 THEN mn - 0.5 ELSE lo END AS lo2, CASE WHEN sd = 0 THEN mn + 0.5 ELSE hi END AS hi2
+       FROM pst LEFT JOIN pr ON pst.pg = pr.pg {('AND pst.shard = pr.shard') if g else ''}),
+plab AS (SELECT prof.{pkey.replace(', ', ', prof.')},
+           CASE WHEN prof.pm IS NOT NULL AND pe.lo2 IS NOT NULL THEN
+             (SELECT labels FROM bin_specs WHERE spec_name = 'fit_default' AND measure = 'pitch')[
+               len(list_filter([i * ((pe.hi2 - pe.lo2) / 7) + pe.lo2 FOR i IN range(1, 7)],
+                               lambda v: v < prof.pm)) + 1] END AS pitch
+         FROM prof LEFT JOIN pe ON prof.pg = pe.pg {('AND prof.shard = pe.shard') if g else ''})""")
+    pjoin = ("LEFT JOIN plab ON u.speaker_id = plab.speaker_id"
+             + (" AND u.shard = plab.shard" if g else ""))
+    rate_label = cols[0].replace(" AS speaking_rate", "")
+    return ("WITH " + ",".join(c.strip() for c in ctes) + f"""
+SELECT u.utt_id, u.dataset, u.split, u.shard, u.row_index, u.speaker_id, u.gender, u.accent, u.text,
+  u.file_name, u.utterance_pitch_mean, u.utterance_pitch_std, u.snr, u.c50,
+  {rate_label} AS speaking_rate,
+  u.phonemes, u.speech_duration, u.stoi, u.si_sdr, u.pesq, u.annotated_at,
+  u.speaking_rate AS speaking_rate_value, {cols[1]}, {cols[2]}, {cols[3]}, plab.pitch
+FROM utterances u {' '.join(joins)} {pjoin}
+""")
+
+
+TAG_KEYWORDS_FITTED_SQL = _fitted_tagging_sql(per_shard=False)
+TAG_KEYWORDS_PER_SHARD_SQL = _fitted_tagging_sql(per_shard=True)
