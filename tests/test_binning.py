@@ -116,3 +116,20 @@ def test_broken_spec_is_rejected(spark, sf001):
     from voxtable.sources.tables import Corpus
     with pytest.raises(ValueError, match="broken"):
         read_bin_spec(Corpus(spark, sf001).bin_specs, "broken")
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
+    import numpy as np
+    from voxtable.operators.ranks import exact_quantiles, lower_median
+    rng = np.random.default_rng(3)
+    hot = np.round(rng.gamma(2.0, 3.0, 4000), 2)   # many ties
+    rows = [("hot", float(v)) for v in hot] + [("a", 1.0), ("a", 5.0), ("b", 2.0)]
+    rows += [("a", float("nan")), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    probs = [i / 7 for i in range(8)]
+    got = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "x", ["g"], probs).collect()}
+    assert got["hot"] == pytest.approx(list(np.quantile(hot, probs)), rel=1e-12)
+    assert got["a"] == pytest.approx(list(np.quantile([1.0, 5.0], probs)))
+    assert got["b"] == [2.0] * 8
+    med = {r["g"]: r["median"] for r in lower_median(df, "x", ["g"]).collect()}
+    assert med["hot"] == float(np.sort(hot)[int(np.ceil(len(hot) / 2)) - 1]) and med["a"] == 1.0

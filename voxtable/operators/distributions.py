@@ -1,8 +1,8 @@
 """Distribution-based binning and reports: equal-frequency labels and histograms.
 
-Equal-frequency labels use exact linearly interpolated quantiles per group
-(``percentile``), which keeps each group's distinct values in the aggregation
-buffer, so they suit per-shard groups. Corpus-wide quantiles use
+Equal-frequency labels use exact linearly interpolated quantiles per group,
+found by rank (:mod:`voxtable.operators.ranks`), so a shard holding a third
+of the corpus is spread over many tasks. Corpus-wide approximate quantiles use
 ``percentile_approx``, whose sketch is bounded whatever the data size.
 """
 
@@ -17,6 +17,7 @@ from voxtable.functions.binning import bin_index_array, bin_index_literal, label
 from voxtable.functions.measures import present_double
 from voxtable.operators.binning import clip_condition
 from voxtable.operators.lookup import derived_lookup, join_lookup
+from voxtable.operators.ranks import exact_quantiles
 
 # Seven speaking-rate labels for equal-frequency relabelling, slowest first.
 RATE_QUANTILE_LABELS = ["very slowly", "slowly", "slightly slowly", "moderate speed",
@@ -30,12 +31,10 @@ def quantile_edges(df: DataFrame, value_col: str, group: Sequence[str], q: int =
     If any two quantile edges are equal the group falls back to ``q``
     equal-width bins from min to max. Edges are rounded to ``decimals``.
     """
-    x = present_double(value_col)
     probs = [i / q for i in range(q + 1)]
-    stats = (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
-             .groupBy(*group)
-             .agg(F.percentile("__x", probs).alias("__qs"), F.min("__x").alias("__min"),
-                  F.max("__x").alias("__max")))
+    stats = exact_quantiles(df, value_col, list(group), probs).select(
+        *group, F.col("quantiles").alias("__qs"), F.col("quantiles")[0].alias("__min"),
+        F.col("quantiles")[q].alias("__max"))
     tied = F.size(F.array_distinct("__qs")) < q + 1
     width = (F.col("__max") - F.col("__min")) / F.lit(float(q))
     equal = F.transform(F.sequence(F.lit(0), F.lit(q)),
