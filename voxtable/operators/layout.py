@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from voxtable.session import ship_package
+
 
 def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
@@ -21,9 +23,12 @@ def parallelism(df: DataFrame) -> int:
 def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Repartition to the cluster's parallelism if the plan has fewer partitions; else unchanged.
 
+    Called before Python work, so it also makes sure workers can import the package.
+
     With ``keys`` rows are hash-partitioned by them (rows of one key stay in
     one task); without, round-robin.
     """
+    ship_package(df.sparkSession)
     n = parallelism(df)
     if df.rdd.getNumPartitions() >= n:
         return df

@@ -21,12 +21,13 @@ from pyspark.sql import types as T
 from voxtable.functions.measures import present_double
 from voxtable.operators.layout import parallelism
 from voxtable.operators.lookup import derived_lookup
-from voxtable.session import materialize
+from voxtable.session import materialize, ship_package
 
 
 def ranked_values(df: DataFrame, value_col: str, group: Sequence[str]) -> DataFrame:
     """Present values as ``(group..., __x, __pid, __i)``: partition id and index within the group's run."""
     group = list(group)
+    ship_package(df.sparkSession)
     x = present_double(value_col)
     vals = df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
     n = max(parallelism(df), 1)

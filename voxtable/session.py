@@ -83,3 +83,43 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``voxtable`` importable in Python workers (once per application).
+
+    Python UDFs refer to library functions by module name, so the package is
+    zipped to the shared checkpoint folder and added with ``addPyFile``; a
+    cluster that has the package installed loses nothing by it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    from pyarrow import fs
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{scratch_path(spark, 'package')}/voxtable.zip"
+    if "://" in target and not target.startswith("file:"):
+        filesystem, path = fs.FileSystem.from_uri(target)
+    else:
+        filesystem, path = fs.LocalFileSystem(), target.removeprefix("file:")
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from voxtable.functions.text import basename
 from voxtable.functions.wav import wav_info
 from voxtable.operators.lookup import derived_lookup
+from voxtable.session import ship_package
 
 
 def list_wav_files(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
@@ -39,6 +40,7 @@ def build_corpus(clips: DataFrame, transcripts: DataFrame) -> DataFrame:
     are not a readable WAV are left out. A clip without a transcript gets
     ``''``; ``transcription_normalised`` is its lower case.
     """
+    ship_package(clips.sparkSession)
     path = F.col("audio.path")
     clips = clips.drop("file_name", "transcription", "transcription_normalised")
     readable = clips.where(path.endswith(".wav")).withColumn("__i", wav_info(F.col("audio.bytes")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxtable.session import ship_package
+
 CORPUS_TABLES = (
     "utterances", "recordings", "frame_tracks", "speakers", "transcript_lines",
     "exclusion_lines", "generations", "bin_specs", "lexicon", "prompt_templates",
@@ -30,6 +32,7 @@ class Corpus:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
