@@ -111,3 +111,56 @@ def resample_audio(spark: SparkSession, base_dir: str, target_rate: int = 16000,
 def separate_vocals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clip split into a vocals stem and the sum of the others, both as mono WAV."""
     return audio.separate_vocals(Corpus(spark, base_dir).recordings)
+
+
+# DuckDB statements of what these jobs return, over the corpus tables
+# registered as views under their names.
+
+HAS_BYTES_SQL = "(audio.bytes IS NOT NULL AND octet_length(audio.bytes) > 0)"
+
+RESOLVE_AUDIO_SQL = f"""
+SELECT utt_id, CASE WHEN {HAS_BYTES_SQL} THEN audio.bytes END AS bytes,
+       CASE WHEN {HAS_BYTES_SQL} THEN 'bytes' ELSE 'none' END AS source,
+       CASE WHEN {HAS_BYTES_SQL} THEN octet_length(audio.bytes) END AS n_bytes
+FROM recordings
+"""
+
+EXPORT_AUDIO_FILES_SQL = f"""
+SELECT CASE WHEN {HAS_BYTES_SQL}
+            THEN regexp_replace(shard, '\\.parquet$', '') || '_row' || CAST(row_index AS VARCHAR) || '.wav'
+            ELSE '' END AS file_name,
+       utt_id, shard, row_index,
+       CASE WHEN {HAS_BYTES_SQL} THEN octet_length(audio.bytes) ELSE 0 END AS n_bytes
+FROM recordings
+"""
+
+EXPORT_AUDIO_SAMPLE_SQL = """
+WITH c AS (SELECT shard, row_index, utt_id, audio.path AS p, octet_length(audio.bytes) AS nb FROM recordings),
+k AS (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY row_index) AS rn FROM c WHERE nb > 0)
+SELECT shard, row_index, utt_id,
+       CASE WHEN p IS NULL THEN 'audio_' || CAST(row_index AS VARCHAR) || '.wav'
+            ELSE regexp_replace(regexp_replace(p, '^.*/', ''), '(.)\\.[^.]*$', '\\1') || '.wav'
+       END AS out_name,
+       nb AS n_bytes
+FROM k WHERE rn <= 10
+"""
+
+SCAN_WAV_TREE_SQL = """
+WITH f AS (SELECT audio.path AS path, arg_min(audio.bytes, utt_id) AS content FROM recordings
+           WHERE audio.path IS NOT NULL AND audio.bytes IS NOT NULL GROUP BY 1)
+SELECT path, regexp_replace(path, '^.*/', '') AS file_name,
+       regexp_replace(regexp_replace(path, '^.*/', ''), '\\.wav$', '') AS stem,
+       {'bytes': content, 'path': path} AS audio
+FROM f WHERE suffix(path, '.wav')
+"""
+
+PARSE_TRANSCRIPTS_SQL = """
+WITH s AS (SELECT source_file, line_no,
+             regexp_replace(line, '^[\\s\\x{a0}\\x{1c}-\\x{1f}]+|[\\s\\x{a0}\\x{1c}-\\x{1f}]+$', '', 'g') AS t
+           FROM transcript_lines),
+p AS (SELECT substr(t, 1, strpos(t, ' ') - 1) AS stem, substr(t, strpos(t, ' ') + 1) AS text, source_file, line_no
+      FROM s WHERE strpos(t, ' ') > 0)
+SELECT stem, arg_max(text, (source_file, line_no)) AS text, arg_max(source_file, (source_file, line_no)) AS source_file,
+       arg_max(line_no, (source_file, line_no)) AS line_no
+FROM p GROUP BY stem
+"""

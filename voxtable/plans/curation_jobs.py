@@ -517,3 +517,10 @@ named AS (SELECT DISTINCT regexp_replace(replace(file_name, 'audio_outputs/audio
 SELECT path, regexp_replace(path, '^.*/', '') AS basename FROM f
 WHERE regexp_replace(path, '^.*/', '') NOT IN (SELECT b FROM named)
 """
+
+REQUIRE_COLUMNS_SQL = """
+SELECT c AS column_name,
+       EXISTS (SELECT 1 FROM information_schema.columns WHERE table_name = 'utterances' AND column_name = c) AS present,
+       false AS conflict
+FROM (VALUES ('sdr_noise'), ('reverberation'), ('speech_monotony'), ('speaking_rate'), ('gender'), ('pitch')) AS t(c)
+"""
