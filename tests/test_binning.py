@@ -127,9 +127,10 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rows += [("a", float("nan")), ("b", None)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(6)
     probs = [i / 7 for i in range(8)]
-    got = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "x", ["g"], probs).collect()}
-    assert got["hot"] == pytest.approx(list(np.quantile(hot, probs)), rel=1e-12)
-    assert got["a"] == pytest.approx(list(np.quantile([1.0, 5.0], probs)))
-    assert got["b"] == [2.0] * 8
-    med = {r["g"]: r["median"] for r in lower_median(df, "x", ["g"]).collect()}
-    assert med["hot"] == float(np.sort(hot)[int(np.ceil(len(hot) / 2)) - 1]) and med["a"] == 1.0
+    for bound in (0, 10**6):   # selection by rank, then the buffered aggregate
+        got = {r["g"]: r["quantiles"] for r in exact_quantiles(df, "x", ["g"], probs, bound).collect()}
+        assert got["hot"] == pytest.approx(list(np.quantile(hot, probs)), rel=1e-12)
+        assert got["a"] == pytest.approx(list(np.quantile([1.0, 5.0], probs)))
+        assert got["b"] == [2.0] * 8
+        med = {r["g"]: r["median"] for r in lower_median(df, "x", ["g"], bound).collect()}
+        assert med["hot"] == float(np.sort(hot)[int(np.ceil(len(hot) / 2)) - 1]) and med["a"] == 1.0

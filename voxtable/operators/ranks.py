@@ -1,7 +1,9 @@
 """Exact order statistics per group without holding a group in one task.
 
 ``percentile`` keeps a group's distinct values in one aggregation buffer, so
-a shard holding a third of the corpus would sit in one task. Here the values
+a shard holding a third of the corpus would sit in one task. The functions
+here measure the largest group first and use ``percentile`` only under a
+bound; beyond it the values
 are range-partitioned by ``(group, value)``, so a large group spans many
 tasks, and numbered within each sorted partition. Per-partition counts (a
 small table: at most partitions plus groups rows) give each partition's offset
@@ -80,10 +82,32 @@ def values_at_ranks(df: DataFrame, value_col: str, group: Sequence[str],
     return indexed.join(targets, on=[*group, "__pid", "__i"], how="inner").select(*group, "__n", "__k", "__r", "__x")
 
 
-def exact_quantiles(df: DataFrame, value_col: str, group: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """``(group..., quantiles array<double>)``: linearly interpolated quantiles, as ``percentile`` gives."""
+# Largest group whose values may sit in one aggregation buffer (``percentile``).
+MAX_BUFFERED_GROUP = 1_000_000
+
+
+def largest_group(df: DataFrame, value_col: str, group: Sequence[str]) -> int:
+    """Number of present values in the largest group (one aggregation over two columns)."""
+    x = present_double(value_col)
+    r = (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
+         .groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0])
+    return int(r or 0)
+
+
+def exact_quantiles(df: DataFrame, value_col: str, group: Sequence[str], probs: Sequence[float],
+                    max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
+    """``(group..., quantiles array<double>)``: linearly interpolated quantiles, as ``percentile`` gives.
+
+    When the largest group has at most ``max_buffered`` values, one
+    ``percentile`` aggregation is exact and cheapest; beyond that the values
+    are selected by rank, so no group is held in one task.
+    """
     group = list(group)
     probs = list(probs)
+    if largest_group(df, value_col, group) <= max_buffered:
+        x = present_double(value_col)
+        return (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
+                .groupBy(*group).agg(F.percentile("__x", probs).alias("quantiles")))
 
     def ranks(n: Column) -> list[Column]:
         out = []
@@ -103,7 +127,17 @@ def exact_quantiles(df: DataFrame, value_col: str, group: Sequence[str], probs:
     return per.select(*group, F.array(*values).alias("quantiles"))
 
 
-def lower_median(df: DataFrame, value_col: str, group: Sequence[str]) -> DataFrame:
-    """``(group..., median)``: the smallest value with at least half of the group's values at or below it."""
+def lower_median(df: DataFrame, value_col: str, group: Sequence[str],
+                 max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
+    """``(group..., median)``: the smallest value with at least half of the group's values at or below it.
+
+    Small groups use ``percentile_disc``; beyond ``max_buffered`` values the
+    median is selected by rank.
+    """
+    group = list(group)
+    if largest_group(df, value_col, group) <= max_buffered:
+        x = present_double(value_col)
+        return (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull()).groupBy(*group)
+                .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY __x)").alias("median")))
     picked = values_at_ranks(df, value_col, group, lambda n: [F.ceil(n / 2) - 1])
     return picked.select(*group, F.col("__x").alias("median"))
