@@ -245,6 +245,31 @@ def count_text_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
                        input_columns=["text"], batch_size=512)
 
 
+def description_coverage_by_split(spark: SparkSession, base_dir: str,
+                                  settings: str = DEFAULT_SETTINGS) -> DataFrame:
+    """Progress of stage 3 per dataset and split: distinct utterances, how many are described, the share.
+
+    An utterance is described when a non-empty description exists for it
+    under the settings; ids are counted once however often they repeat.
+    """
+    corpus = Corpus(spark, base_dir)
+    done = generation.finished_keys(corpus.generations, settings).withColumn("__done", F.lit(True))
+    ids = corpus.utterances.select("dataset", "split", "utt_id").distinct()
+    joined = ids.join(done, on="utt_id", how="left")
+    return (joined.groupBy("dataset", "split")
+            .agg(F.count(F.lit(1)).alias("n_utterances"), F.count("__done").alias("n_described"))
+            .withColumn("share_described", F.col("n_described") / F.col("n_utterances")))
+
+
+def stale_generations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished generations whose utterance id no longer exists in the corpus, per setting and model."""
+    corpus = Corpus(spark, base_dir)
+    ids = corpus.utterances.select("utt_id").distinct()
+    stale = corpus.generations.join(ids, on="utt_id", how="left_anti")
+    return (stale.groupBy("settings_hash", "model")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("utt_id").alias("n_ids")))
+
+
 # DuckDB statements of what these jobs return, over the corpus tables
 # registered as views under their names.
 
@@ -307,3 +332,16 @@ k AS (SELECT utt_id, max((annotated_at, shard, row_index)) AS k FROM r WHERE utt
 SELECT DISTINCT r.utt_id, r.template_id, r.prompt FROM r JOIN k
   ON r.utt_id = k.utt_id AND (r.annotated_at, r.shard, r.row_index) = k.k
 """
+
+DESCRIPTION_COVERAGE_BY_SPLIT_SQL = """
+WITH ids AS (SELECT DISTINCT dataset, split, utt_id FROM utterances),
+done AS (SELECT DISTINCT utt_id FROM (""" + FINISHED_IDS_SQL + """))
+SELECT dataset, split, count(*) AS n_utterances, count(done.utt_id) AS n_described,
+       count(done.utt_id) / count(*) AS share_described
+FROM ids LEFT JOIN done USING (utt_id) GROUP BY dataset, split
+"""
+
+STALE_GENERATIONS_SQL = """
+SELECT settings_hash, model, count(*) AS n_rows, count(DISTINCT utt_id) AS n_ids
+FROM generations WHERE utt_id NOT IN (SELECT utt_id FROM utterances) GROUP BY ALL
+"""
