@@ -46,6 +46,15 @@ def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str] = (
     return latest_per_key(rows, keys, order)
 
 
+def canonicalize_columns(df: DataFrame, audio_col: str = "audio", text_col: str = "text") -> DataFrame:
+    """Rename the chosen audio and transcript columns to ``audio`` and ``text`` so corpora can be pooled."""
+    renames = {c: n for c, n in ((audio_col, "audio"), (text_col, "text")) if c != n}
+    missing = [c for c in renames if c not in df.columns]
+    if missing:
+        raise ValueError(f"no column named {missing}")
+    return df.withColumnsRenamed(renames)
+
+
 def drop_missing(df: DataFrame, columns: Sequence[str] = ("snr", "c50")) -> DataFrame:
     """Rows where none of ``columns`` is null or NaN."""
     cond = None
