@@ -1,11 +1,11 @@
 """Joining derived lookup tables (per-speaker, per-shard, per-gender) back onto rows.
 
 A lookup table derived from the corpus is first written to shared scratch
-storage (:func:`voxtable.session.materialize`), so its row count is known
-cheaply from Parquet metadata. Under ``max_broadcast_rows`` it is broadcast and
-the large side is never shuffled; above it the join falls back to a shuffle
-join, where adaptive execution splits skewed keys (one speaker may hold a third
-of the corpus).
+storage, so its real size is known from the filesystem. Under a byte bound it
+is broadcast and the large side is never shuffled; above it the join falls
+back to a shuffle join, where adaptive execution splits skewed keys (one
+speaker may hold a third of the corpus). Fixed lookup files are checked by a
+bounded row count instead.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.session import materialize
+from voxtable.session import materialize_sized
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest derived lookup (compressed Parquet on disk) that is broadcast.
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -31,9 +33,14 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
 
 
 def derived_lookup(df: DataFrame, name: str,
-                   max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a derived lookup and return it broadcast-hinted when small enough."""
-    return bounded_broadcast(materialize(df, name), max_rows)
+                   max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialise a derived lookup and return it broadcast-hinted when its written size allows.
+
+    The size is read from the filesystem after the write, so the check costs
+    no extra job; a larger lookup is joined by shuffle instead.
+    """
+    table, size = materialize_sized(df, name)
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -72,6 +72,22 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/voxtable-output"
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (one filesystem call on the driver, no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def materialize_sized(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning the written size in bytes."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), folder_bytes(spark, path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared scratch storage and read it back.
 
