@@ -92,3 +92,14 @@ def test_generation_stream_keeps_the_latest_description(spark):
     jobs.run_collect_generations(spark, src + "/*", schema, out, ckpt)
     rows = jobs.current_generations(spark, out).collect()
     assert [(r["model"], r["text_description"]) for r in rows] == [("m2", "second")]
+
+
+def test_broken_shard_files_are_reported_and_skipped(spark):
+    base = folder("broken-")
+    spark.createDataFrame([(1,), (2,)], "v long").coalesce(1).write.parquet(base + "/in")
+    with open(base + "/in/part-broken.parquet", "wb") as f:
+        f.write(b"PAR1 this is not a parquet file")  # a made-up corrupt file for the test
+    report = {os.path.basename(r["path"]): r for r in shards.check_parquet_files(spark, base + "/in").collect()}
+    assert report["part-broken.parquet"]["error"] is not None
+    assert sum(r["n_rows"] or 0 for r in report.values()) == 2
+    assert shards.scan_parquet_shards(spark, base + "/in", ignore_corrupt=True).count() == 2

@@ -115,6 +115,11 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        # No shared folder to stage the zip: rely on the package being installed.
+        return
     import io
     import os
     import zipfile

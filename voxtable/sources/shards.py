@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +53,32 @@ def scan_parquet_shards(spark: SparkSession, path: str, pattern: str | None = No
     return df.withColumns(cols) if cols else df
 
 
+def check_parquet_files(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """``(path, n_rows, error)`` for every Parquet file under ``path``, read footer by footer on executors.
+
+    Use it beside ``scan_parquet_shards(..., ignore_corrupt=True)`` to report
+    the files a tolerant scan skipped.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(path).select("path"))
+
+    def check(batches):
+        import pyarrow.parquet as pq
+        for pdf in batches:
+            rows, errors = [], []
+            for p in pdf["path"]:
+                local = p[len("file:"):] if p.startswith("file:") else p
+                try:
+                    rows.append(pq.read_metadata(local).num_rows)
+                    errors.append(None)
+                except Exception as e:  # a broken footer is the finding, not a failure
+                    rows.append(None)
+                    errors.append(f"{type(e).__name__}: {e}"[:300])
+            yield pd.DataFrame({"path": pdf["path"], "n_rows": rows, "error": errors})
+
+    return spread(files).mapInPandas(check, "path string, n_rows long, error string")
+
+
 def filter_shards(df: DataFrame, pattern: str | None) -> DataFrame:
     """Keep rows whose shard name matches a glob such as ``*_voice_*.parquet``."""
     if not pattern:
