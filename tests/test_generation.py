@@ -97,3 +97,8 @@ def test_builder_marks_bad_and_good_recordings():
     good = b.describe({"utt_id": "x", "prompt": "p", "noise": "clear", "reverberation": "close"})
     assert "poor" in bad and "excellent" in good
     assert b.describe({"utt_id": "x", "prompt": None}) is None
+
+
+def test_prompt_is_cut_from_the_decoded_text_by_length(spark):
+    df = spark.createDataFrame([("Say it: A calm voice.", "Say it:")], "full string, prompt string")
+    assert df.select(generation.strip_prompt("full", "prompt")).collect()[0][0] == " A calm voice."

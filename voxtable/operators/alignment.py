@@ -15,9 +15,6 @@ from voxtable.functions.text import export_file_name
 from voxtable.operators.curate import latest_per_key
 from voxtable.operators.lookup import derived_lookup
 
-CLASHING = ("utt_id", "split", "shard", "row_index", "speaker_id")
-
-
 def check_id_alignment(recordings: DataFrame, metadata: DataFrame,
                        keys: Sequence[str] = ("split", "utt_id")) -> DataFrame:
     """Recording ids that do not pair one to one with metadata within a split.

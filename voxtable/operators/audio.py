@@ -23,9 +23,6 @@ from voxtable.operators.layout import spread
 from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm16_samples,
                                     wav_duration, wav_info)
 
-AUDIO_TYPE = T.StructType([T.StructField("bytes", T.BinaryType()), T.StructField("path", T.StringType())])
-
-
 def has_bytes(audio: str = "audio") -> Column:
     b = F.col(f"{audio}.bytes")
     return b.isNotNull() & (F.length(b) > 0)

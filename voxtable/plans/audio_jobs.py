@@ -14,7 +14,7 @@ from voxtable.functions.text import shard_stem
 from voxtable.operators import audio, transcripts
 from voxtable.plans.common import job_output_dir
 from voxtable.sources import audio_files
-from voxtable.sources.shards import read_parquet_shards, write_parquet_shards
+from voxtable.sources.shards import write_parquet_shards
 from voxtable.sources.tables import Corpus
 
 

@@ -51,14 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured checkpoint folder with the context for ``DataFrame.checkpoint``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this run and call."""
     return f"{checkpoint_root(spark)}/voxtable-{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
