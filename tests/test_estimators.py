@@ -33,3 +33,11 @@ def test_speech_segments_cover_the_tone():
 def test_silence_has_no_speech():
     snr, c50, segments = estimators.energy_tracks(np.zeros(16000, dtype=np.float32))
     assert segments == [] and float(np.abs(snr).max()) == 0.0
+
+
+def test_onsets_and_noise_are_not_voiced():
+    rng = np.random.default_rng(0)
+    x = tone(150.0) + (0.001 * rng.standard_normal(len(tone(150.0)))).astype(np.float32)
+    f0, per = estimators.pitch_track(x)
+    voiced = f0[per >= 0.065]
+    assert np.abs(voiced - 150.0).max() < 5.0

@@ -20,6 +20,11 @@ SNR_HOP = 270            # speech-detector frame
 SPEECH_GATE_DB = 10.0    # above the noise floor
 ABSOLUTE_GATE_DB = -60.0
 C50_LAG_FRAMES = 3       # about 50 ms of detector frames
+# Autocorrelation peaks of noise sit near 0.1; peaks are rescaled from this
+# floor so the reductions' voicing threshold keeps only periodic frames.
+PERIODICITY_FLOOR = 0.3
+VOICING_GATE = 1e-3      # frame energy relative to the loudest frame (-30 dB)
+PEAK_SHARE = 0.9         # shortest lag whose peak is this close to the best one
 
 NAME = "builtin-autocorr-energy"
 
@@ -45,8 +50,19 @@ def pitch_track(x: np.ndarray, rate: int = RATE) -> tuple[np.ndarray, np.ndarray
     energy = ac[:, :1]
     norm = np.where(energy > 1e-12, ac / np.maximum(energy, 1e-12), 0.0)
     lo, hi = int(rate / MAX_F0), min(int(rate / MIN_F0), PITCH_WINDOW - 1)
-    lag = lo + np.argmax(norm[:, lo:hi + 1], axis=1)
-    periodicity = np.clip(norm[np.arange(len(f)), lag], 0.0, 1.0)
+    window = norm[:, lo:hi + 1]
+    # Local maxima only, then the shortest lag near the best: avoids octave errors.
+    local = np.zeros_like(window, dtype=bool)
+    local[:, 1:-1] = (window[:, 1:-1] >= window[:, :-2]) & (window[:, 1:-1] >= window[:, 2:])
+    peaks = np.where(local, window, -np.inf)
+    best = peaks.max(axis=1, keepdims=True)
+    near = peaks >= PEAK_SHARE * np.maximum(best, 1e-12)
+    lag = lo + np.where(np.isfinite(best[:, 0]), np.argmax(near, axis=1), np.argmax(window, axis=1))
+    peak = norm[np.arange(len(f)), lag]
+    periodicity = np.clip((peak - PERIODICITY_FLOOR) / (1 - PERIODICITY_FLOOR), 0.0, 1.0)
+    loud = energy[:, 0] >= VOICING_GATE * max(float(energy.max()), 1e-12)
+    has_peak = np.isfinite(best[:, 0]) & (best[:, 0] > 0)
+    periodicity = np.where(loud & has_peak, periodicity, 0.0)
     return (rate / lag).astype(np.float32), periodicity.astype(np.float32)
 
 
