@@ -117,3 +117,18 @@ def test_separated_stems_sum_to_the_input(clips):
     original = pcm16_samples(tone(), parse_wav(tone()))[:, 0]
     assert np.abs(total - original).max() < 3 / 32768
     assert rows["truncated"]["vocals"] is None
+
+
+def test_bare_bytes_and_paths_become_audio_structs(spark):
+    raw = spark.createDataFrame([(b"abc",)], "audio binary")
+    path = spark.createDataFrame([("x/a.wav",)], "audio string")
+    assert audio.as_audio_struct(raw).collect()[0]["audio"]["bytes"] == bytearray(b"abc")
+    assert audio.as_audio_struct(path).collect()[0]["audio"]["path"] == "x/a.wav"
+    with pytest.raises(TypeError):
+        audio.as_audio_struct(spark.createDataFrame([(1,)], "audio int"))
+
+
+def test_tasks_without_accelerators_run_on_cpu(spark):
+    from voxtable.operators.batches import task_device
+    devices = spark.range(2).rdd.map(lambda _: task_device()).collect()
+    assert set(devices) == {"cpu"}

@@ -23,6 +23,20 @@ from voxtable.operators.layout import spread
 from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm16_samples,
                                     wav_duration, wav_info)
 
+def as_audio_struct(df: DataFrame, audio: str = "audio") -> DataFrame:
+    """Normalise an audio column to ``struct<bytes, path>``: bare bytes or a bare path become the struct."""
+    kind = df.schema[audio].dataType
+    if isinstance(kind, T.BinaryType):
+        value = F.struct(F.col(audio).alias("bytes"), F.lit(None).cast("string").alias("path"))
+    elif isinstance(kind, T.StringType):
+        value = F.struct(F.lit(None).cast("binary").alias("bytes"), F.col(audio).alias("path"))
+    elif isinstance(kind, T.StructType) and {"bytes", "path"} <= set(kind.fieldNames()):
+        value = F.struct(F.col(f"{audio}.bytes").alias("bytes"), F.col(f"{audio}.path").alias("path"))
+    else:
+        raise TypeError(f"column {audio!r} of type {kind.simpleString()} is not audio")
+    return df.withColumn(audio, value)
+
+
 def has_bytes(audio: str = "audio") -> Column:
     b = F.col(f"{audio}.bytes")
     return b.isNotNull() & (F.length(b) > 0)

@@ -33,6 +33,18 @@ def cached_model(factory: Callable[..., object], *args, **kwargs) -> object:
         return _MODELS[key]
 
 
+def task_device(resource: str = "gpu") -> str:
+    """The accelerator assigned to the running task (``cuda:<address>``), or ``cpu``.
+
+    Model factories call it inside a task so each task uses the device Spark
+    scheduled for it (``spark.task.resource.gpu.amount``).
+    """
+    from pyspark import TaskContext
+    ctx = TaskContext.get()
+    info = ctx.resources().get(resource) if ctx is not None else None
+    return f"cuda:{info.addresses[0]}" if info is not None and info.addresses else "cpu"
+
+
 def map_batches(df: DataFrame, fn_factory: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                 output_fields: Sequence[T.StructField], input_columns: Sequence[str] | None = None,
                 drop_columns: Sequence[str] = (), batch_size: int = 256) -> DataFrame:
