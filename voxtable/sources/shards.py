@@ -100,9 +100,12 @@ def write_parquet_shards(df: DataFrame, path: str, shard_col: str = "shard") ->
 
 
 def read_parquet_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read shards written by :func:`write_parquet_shards` with the given row schema."""
-    full = T.StructType(list(schema.fields) + [T.StructField(SHARD_DIR_COL, T.StringType())])
-    return spark.read.schema(full).parquet(path).drop(SHARD_DIR_COL)
+    """Read shards written by :func:`write_parquet_shards` with the given row schema.
+
+    The shard name is stored in the files, so the folders are listed without
+    inferring partitions.
+    """
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def write_dataset_splits(df: DataFrame, path: str, config: str = "default",
