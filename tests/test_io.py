@@ -103,3 +103,27 @@ def test_broken_shard_files_are_reported_and_skipped(spark):
     assert report["part-broken.parquet"]["error"] is not None
     assert sum(r["n_rows"] or 0 for r in report.values()) == 2
     assert shards.scan_parquet_shards(spark, base + "/in", ignore_corrupt=True).count() == 2
+
+
+def test_fitted_tagging_spec_reads_back_and_relabels_the_same(spark):
+    from voxtable.operators import tagging
+    from voxtable.sources.tables import Corpus
+    from tests.conftest import data_dir
+    from tests.helpers import as_multiset
+    corpus = Corpus(spark, data_dir("sf0.001"))
+    labels = read_bin_spec(corpus.bin_specs, "fit_default")
+    tagged, entries = tagging.tag_fitted(corpus.utterances, labels)
+    path = folder("fitted-") + "/spec"
+    save_bin_spec(spec_to_frame(spark, "fitted", entries), path)
+    stored = read_bin_spec(spark.read.parquet(path), "fitted")
+    again = tagging.tag_stored(corpus.utterances, stored,
+                               keywords=("speaking_rate", "noise", "reverberation", "speech_monotony", "pitch"))
+    assert as_multiset(tuple(r) for r in tagged.collect()) == as_multiset(tuple(r) for r in again.collect())
+
+
+def test_shard_counts_show_listed_empty_shards(spark):
+    from voxtable.operators.reports import shard_row_counts
+    rows = spark.createDataFrame([("a",), ("a",), ("b",)], "shard string")
+    files = spark.createDataFrame([("a",), ("b",), ("c",)], "shard string")
+    got = sorted(tuple(r) for r in shard_row_counts(rows, shard_list=files).collect())
+    assert got == [("a", 2), ("b", 1), ("c", 0)]
