@@ -297,6 +297,23 @@ def write_dataset_splits(spark: SparkSession, base_dir: str, config: str = "defa
     return shard_io.read_dataset_splits(spark, path, u.schema)
 
 
+def speaker_split_leakage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Speakers whose utterances sit in more than one split of a dataset (train/test leakage).
+
+    One row per (dataset, speaker_id) with the sorted splits and the rows in
+    each; the distinct (dataset, speaker, split) triples are aggregated
+    first, so a speaker with a third of the corpus costs one small group.
+    """
+    u = Corpus(spark, base_dir).utterances.where(F.col("speaker_id").isNotNull())
+    per_split = u.groupBy("dataset", "speaker_id", "split").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_split.groupBy("dataset", "speaker_id").agg(
+        F.array_sort(F.collect_list(F.struct("split", "n"))).alias("__s"))
+    return (grouped.where(F.size("__s") > 1)
+            .select("dataset", "speaker_id", F.size("__s").cast("int").alias("n_splits"),
+                    F.transform("__s", lambda x: x["split"]).alias("splits"),
+                    F.transform("__s", lambda x: x["n"]).alias("rows_per_split")))
+
+
 def check_id_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recordings whose (split, utt_id) has no metadata row or several recordings."""
     corpus = Corpus(spark, base_dir)
@@ -524,3 +541,11 @@ SELECT c AS column_name,
        false AS conflict
 FROM (VALUES ('sdr_noise'), ('reverberation'), ('speech_monotony'), ('speaking_rate'), ('gender'), ('pitch')) AS t(c)
 """
+
+SPEAKER_SPLIT_LEAKAGE_SQL = """
+WITH s AS (SELECT dataset, speaker_id, split, count(*) AS n FROM utterances
+           WHERE speaker_id IS NOT NULL GROUP BY ALL)
+SELECT dataset, speaker_id, CAST(count(*) AS INTEGER) AS n_splits,
+       list(split ORDER BY split) AS splits, list(n ORDER BY split) AS rows_per_split
+FROM s GROUP BY dataset, speaker_id HAVING count(*) > 1
+"""
