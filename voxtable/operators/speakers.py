@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from voxtable.functions.binning import bin_index_array, bin_index_literal, label_at
 from voxtable.functions.measures import present_double
+from voxtable.operators.lookup import derived_lookup
 from voxtable.operators.specs import BinSpec
 
 
@@ -71,10 +72,16 @@ def label_speakers_stored(profile: DataFrame, spec: BinSpec, measure: str = "pit
 
 def label_speakers_fitted(profile: DataFrame, edges_by_gender: DataFrame, labels: Sequence[str],
                           keys: Sequence[str] = ("gender",), label_col: str = "pitch",
-                          index_col: str | None = None) -> DataFrame:
-    """Bin each speaker's mean with fitted edges looked up by ``keys`` (gender, or shard and gender)."""
+                          index_col: str | None = None, edges_materialized: bool = False) -> DataFrame:
+    """Bin each speaker's mean with fitted edges looked up by ``keys`` (gender, or shard and gender).
+
+    The edges are written and size-checked before the join unless the caller
+    already passes a materialised lookup.
+    """
     e = edges_by_gender.select(*keys, F.col("edges").alias("__edges"))
-    joined = profile.join(F.broadcast(e) if list(keys) == ["gender"] else e, on=list(keys), how="left")
+    if not edges_materialized:
+        e = derived_lookup(e, "group_edges")
+    joined = profile.join(e, on=list(keys), how="left")
     idx = bin_index_array("pitch_mean", "__edges")
     cols = {label_col: label_at(idx, list(labels))}
     if index_col:
