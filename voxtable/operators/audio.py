@@ -83,15 +83,19 @@ def resolve_audio(df: DataFrame, files: DataFrame | None = None, audio: str = "a
     """
     base = df.select(key, F.col(f"{audio}.bytes").alias("__b"), F.col(f"{audio}.path").alias("__path"))
     own = F.col("__b").isNotNull() & (F.length("__b") > 0)
+    with_bytes = base.where(own).select(key, F.col("__b").alias("bytes"), F.lit("bytes").alias("source"))
+    # Only rows without bytes meet the file listing, so clip bytes never move.
+    needing = base.where(~own).select(key, "__path")
     if files is not None:
         f = files.select(F.col("path").alias("__path"), F.col("content").alias("__c"))
-        base = base.join(f, on="__path", how="left")
+        needing = needing.join(f.join(needing.select("__path").distinct(), "__path", "left_semi"),
+                               on="__path", how="left")
     else:
-        base = base.withColumn("__c", F.lit(None).cast("binary"))
-    got = F.when(own, F.col("__b")).otherwise(F.col("__c"))
-    source = F.when(own, F.lit("bytes")).when(F.col("__c").isNotNull(), F.lit("path")).otherwise(F.lit("none"))
-    return base.select(key, got.alias("bytes"), source.alias("source"),
-                       F.length(got).cast("bigint").alias("n_bytes"))
+        needing = needing.withColumn("__c", F.lit(None).cast("binary"))
+    from_files = needing.select(key, F.col("__c").alias("bytes"),
+                                F.when(F.col("__c").isNotNull(), F.lit("path")).otherwise(F.lit("none")).alias("source"))
+    out = with_bytes.unionByName(from_files)
+    return out.select(key, "bytes", "source", F.length("bytes").cast("bigint").alias("n_bytes"))
 
 
 def _filesystem(folder: str):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voxtable.functions.text import shard_stem
 from voxtable.operators import audio, transcripts
+from voxtable.operators.lookup import derived_lookup
 from voxtable.plans.common import job_output_dir
 from voxtable.sources import audio_files
 from voxtable.sources.shards import write_parquet_shards
@@ -60,8 +61,11 @@ def export_audio_sample(spark: SparkSession, base_dir: str, n: int = 10) -> Data
     """The first ``n`` clips with bytes of each shard, written as WAV files for listening."""
     rec = Corpus(spark, base_dir).recordings
     w = Window.partitionBy("shard").orderBy("row_index")
-    first = (rec.where(audio.has_bytes()).withColumn("__rn", F.row_number().over(w))
-             .where(F.col("__rn") <= n).drop("__rn"))
+    # The first n positions per shard are ranked on keys only, then joined back,
+    # so clip bytes are never shuffled.
+    keys = (rec.where(audio.has_bytes()).select("shard", "row_index", "utt_id")
+            .withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn"))
+    first = rec.join(derived_lookup(keys, "sample_keys"), on=["shard", "row_index", "utt_id"], how="left_semi")
     named = first.select("shard", "row_index", "utt_id",
                          audio.sample_out_name(F.col("audio.path"), F.col("row_index")).alias("out_name"),
                          F.col("audio.bytes").alias("bytes"))
@@ -74,10 +78,15 @@ def export_audio_sample(spark: SparkSession, base_dir: str, n: int = 10) -> Data
 
 
 def clip_files(recordings: DataFrame) -> DataFrame:
-    """Clips as a file listing ``(path, content)``: one file per path, the smallest utt_id's bytes."""
-    return (recordings.where(F.col("audio.path").isNotNull() & F.col("audio.bytes").isNotNull())
-            .groupBy(F.col("audio.path").alias("path"))
-            .agg(F.min_by("audio.bytes", "utt_id").alias("content")))
+    """Clips as a file listing ``(path, content)``: one file per path, the smallest utt_id's bytes.
+
+    The winning id per path is found on (path, id) pairs alone and joined
+    back, so clip bytes are never shuffled.
+    """
+    clips = recordings.where(F.col("audio.path").isNotNull() & F.col("audio.bytes").isNotNull()) \
+        .select(F.col("audio.path").alias("path"), "utt_id", F.col("audio.bytes").alias("content"))
+    winners = derived_lookup(clips.groupBy("path").agg(F.min("utt_id").alias("utt_id")), "clip_file_ids")
+    return clips.join(winners, on=["path", "utt_id"], how="left_semi").select("path", "content")
 
 
 def scan_wav_tree(spark: SparkSession, base_dir: str) -> DataFrame:
