@@ -101,7 +101,7 @@ GEN_INPUTS = ["utt_id", "prompt", "speaker_name", "gender", "pitch", "speaking_r
 
 
 def describe_utterances(spark: SparkSession, base_dir: str, spec_name: str = "preset_a",
-                        settings: str = DEFAULT_SETTINGS, batch_size: int = 32) -> DataFrame:
+                        settings: str = DEFAULT_SETTINGS, batch_size: int = 1024) -> DataFrame:
     """Stage 3: template, prompt and one generated description per utterance; described shards written."""
     corpus = Corpus(spark, base_dir)
     spec = read_bin_spec(corpus.bin_specs, spec_name)
@@ -141,7 +141,7 @@ def describe_per_speaker(spark: SparkSession, base_dir: str, spec_name: str = "p
     templates = prompts.read_templates(corpus.prompt_templates)
     df = with_t.withColumn("prompt", prompts.render_prompt(with_t, templates))
     out = map_batches(df, _row_factory(spec, settings), [T.StructField("text_description", T.StringType())],
-                      input_columns=[c for c in GEN_INPUTS if c in df.columns])
+                      input_columns=[c for c in GEN_INPUTS if c in df.columns], batch_size=1024)
     path = job_output_dir(spark, "describe_per_speaker")
     write_parquet_shards(out, path, shard_col="speaker_shard")
     return read_parquet_shards(spark, path, out.schema)
