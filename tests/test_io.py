@@ -24,7 +24,9 @@ def test_rewriting_some_shards_keeps_the_others(spark):
     first = spark.createDataFrame([("a", "d", "s", "A B.parquet", 0, 1.0), ("b", "d", "s", "c+d.parquet", 0, 2.0)], ROWS)
     shards.write_parquet_shards(first, out)
     again = spark.createDataFrame([("a2", "d", "s", "A B.parquet", 0, 9.0)], ROWS)
-    shards.write_parquet_shards(again, out)
+    with pytest.raises(Exception):
+        shards.write_parquet_shards(again, out)
+    shards.write_parquet_shards(again, out, replace=True)
     got = sorted(tuple(r) for r in shards.read_parquet_shards(spark, out, first.schema).collect())
     assert got == [("a2", "d", "s", "A B.parquet", 0, 9.0), ("b", "d", "s", "c+d.parquet", 0, 2.0)]
     scanned = shards.scan_parquet_shards(spark, out)
@@ -46,7 +48,7 @@ def test_rewriting_a_split_keeps_the_others(spark):
     out = folder("splits-") + "/t"
     df = spark.createDataFrame([("a", "d", "train", "s", 0, 1.0), ("b", "d", "dev", "s", 1, 2.0)], ROWS)
     shards.write_dataset_splits(df, out)
-    shards.write_dataset_splits(spark.createDataFrame([("c", "d", "train", "s", 2, 3.0)], ROWS), out)
+    shards.write_dataset_splits(spark.createDataFrame([("c", "d", "train", "s", 2, 3.0)], ROWS), out, replace=True)
     got = sorted(r["utt_id"] for r in shards.read_dataset_splits(spark, out, df.schema).collect())
     assert got == ["b", "c"]
     with pytest.raises(ValueError, match="no split"):

@@ -109,14 +109,16 @@ def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
                 keep: Sequence[str] = ()) -> DataFrame:
     """Write each row's bytes to ``folder/name`` on executors; returns ``(keep..., name, n_bytes)``.
 
-    A file is written to a temporary name and moved into place, so a retried
-    task rewrites the same bytes and a reader never sees half a file. Rows with
-    an empty name or no bytes write nothing (``n_bytes`` 0). Existing output
-    folders are reused, never deleted.
+    A file is written to a temporary name and moved into place, so a reader
+    never sees half a file. A file that already exists (from a retried task or
+    an earlier run) is kept when its size matches and is an error otherwise;
+    nothing is overwritten or deleted. Rows with an empty name or no bytes
+    write nothing (``n_bytes`` 0).
     """
     keep = [c for c in keep if c != name_col]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
         filesystem, root = _filesystem(folder)
         for pdf in batches:
             sizes = []
@@ -125,6 +127,13 @@ def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
                     sizes.append(0)
                     continue
                 target = f"{root}/{name}"
+                existing = filesystem.get_file_info(target)
+                if existing.type != fs.FileType.NotFound:
+                    # Written by an earlier attempt or run: keep it if it is the same size.
+                    if existing.size != len(data):
+                        raise FileExistsError(f"{target} exists with other content")
+                    sizes.append(len(data))
+                    continue
                 parent = target.rsplit("/", 1)[0]
                 filesystem.create_dir(parent, recursive=True)
                 tmp = f"{target}.tmp-{os.getpid()}"

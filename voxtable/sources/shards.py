@@ -3,8 +3,9 @@
 A corpus is processed shard by shard in the original tooling; here a shard is a
 column. Reading keeps each row's shard name and position (stored columns win
 over file metadata, because written shards may hold several part files).
-Writing partitions by shard (or by config and split) with dynamic partition
-overwrite, so a rerun replaces exactly the shards or splits it writes.
+Writing partitions by shard (or by config and split); with ``replace`` a rerun
+replaces exactly the shards or splits it writes (dynamic partition overwrite),
+without it an existing folder is an error.
 """
 
 from __future__ import annotations
@@ -87,16 +88,22 @@ def filter_shards(df: DataFrame, pattern: str | None) -> DataFrame:
     return df.where(F.col("shard").like(like))
 
 
-def write_parquet_shards(df: DataFrame, path: str, shard_col: str = "shard") -> None:
-    """Write one output per shard value under ``path``, replacing only those shards.
+def write_parquet_shards(df: DataFrame, path: str, shard_col: str = "shard", replace: bool = False) -> None:
+    """Write one output per shard value under ``path``.
 
     Shard and row position stay stored as columns; the folder per shard is
     ``shard_file=<name>``. Each task writes the shards it holds; rows are only
-    spread by shard when the plan has fewer partitions than cores.
+    spread by shard when the plan has fewer partitions than cores. An existing
+    ``path`` is an error unless ``replace`` is set, in which case exactly the
+    shards being written are replaced and the others are left alone.
     """
     out = spread(df.withColumn(SHARD_DIR_COL, F.col(shard_col)), [SHARD_DIR_COL])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SHARD_DIR_COL).parquet(path))
+    writer = out.write.partitionBy(SHARD_DIR_COL)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def read_parquet_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -109,14 +116,19 @@ def read_parquet_shards(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def write_dataset_splits(df: DataFrame, path: str, config: str = "default",
-                         dataset_col: str = "dataset", split_col: str = "split") -> None:
+                         dataset_col: str = "dataset", split_col: str = "split", replace: bool = False) -> None:
     """Save every split of a configuration, one folder per (dataset, config, split).
 
-    A rerun over some splits replaces those splits and keeps the others.
+    An existing ``path`` is an error unless ``replace`` is set; then a rerun
+    over some splits replaces those splits and keeps the others.
     """
     out = spread(df.withColumn("config", F.lit(config)), [dataset_col, split_col])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(dataset_col, "config", split_col).parquet(path))
+    writer = out.write.partitionBy(dataset_col, "config", split_col)
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def read_dataset_splits(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
