@@ -102,3 +102,45 @@ def test_builder_marks_bad_and_good_recordings():
 def test_prompt_is_cut_from_the_decoded_text_by_length(spark):
     df = spark.createDataFrame([("Say it: A calm voice.", "Say it:")], "full string, prompt string")
     assert df.select(generation.strip_prompt("full", "prompt")).collect()[0][0] == " A calm voice."
+
+
+class FailsOnceModel:
+    """A made-up model that gives no text the first time it sees an id (markers in a shared folder)."""
+
+    folder = None
+
+    def __call__(self, batch: pd.DataFrame):
+        import os
+        out = []
+        for utt, prompt in zip(batch["utt_id"], batch["prompt"]):
+            marker = os.path.join(self.folder, utt)
+            if not os.path.exists(marker):
+                open(marker, "w").close()
+                out.append(None)
+            else:
+                out.append(f"desc of {prompt}")
+        return out
+
+
+def test_failed_rows_are_retried_in_later_rounds(spark):
+    import os
+    folder = tempfile.mkdtemp(prefix="fails-", dir="/tmp")
+    FailsOnceModel.folder = folder
+
+    def factory():
+        m = FailsOnceModel()
+        m.folder = folder
+        return m
+
+    q = queue(spark, 12).dropDuplicates(["utt_id"])
+    results_path = tempfile.mkdtemp(prefix="retry-", dir="/tmp") + "/r"
+    earlier = spark.createDataFrame([], generation.RESULT_SCHEMA)
+
+    def run(chunk):
+        return generation.generate(chunk, factory, "m", SETTINGS, input_columns=["utt_id", "prompt"])
+
+    one = generation.run_until_complete(q, q, earlier, run, results_path, SETTINGS, max_rounds=1)
+    assert one == 1 and generation.pending_ids(q, generation.read_results(spark, results_path), SETTINGS).count() == 12
+    more = generation.run_until_complete(q, q, earlier, run, results_path, SETTINGS, max_rounds=3)
+    assert more == 1 and len(os.listdir(folder)) == 12
+    assert generation.pending_ids(q, generation.read_results(spark, results_path), SETTINGS).count() == 0

@@ -182,15 +182,10 @@ def describe_until_complete(spark: SparkSession, base_dir: str, spec_name: str =
     results_path = job_output_dir(spark, "describe_until_complete") + "/results"
     factory = _builder_factory(spec, settings)
     inputs = [c for c in GEN_INPUTS if c in df.columns]
-    for _ in range(max_rounds):
-        done = corpus.generations.unionByName(generation.read_results(spark, results_path))
-        queue = latest_rows.join(generation.pending_ids(corpus.utterances, done, settings),
-                                 on="utt_id", how="left_semi").where(F.col("prompt").isNotNull())
-        if queue.limit(1).count() == 0:
-            break
-        generation.append_in_chunks(
-            queue, lambda chunk: generation.generate(chunk, factory, BUILDER_MODEL, settings, 32, inputs),
-            results_path, n_chunks)
+    generation.run_until_complete(
+        latest_rows, corpus.utterances, corpus.generations,
+        lambda chunk: generation.generate(chunk, factory, BUILDER_MODEL, settings, 256, inputs),
+        results_path, settings, max_rounds, n_chunks)
     done = corpus.generations.unionByName(generation.read_results(spark, results_path))
     desc = generation.latest_descriptions(done, settings).select("utt_id", "text_description")
     u = corpus.utterances
