@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm import mixing, piece_codec, repeated_lines, token_files
+from voxtable.llm import languages, mixing, piece_codec, repeated_lines, token_files
 from voxtable.session import scratch_path
 from voxtable.sources.tables import read_table
 
@@ -45,6 +45,15 @@ def encode_and_decode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
 
 
+def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learnt from the labelled documents outside the held-out quarter."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = languages.LanguageModel.fit(docs.filter(~held_out))
+    found = languages.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, base_dir, "documents")

@@ -16,6 +16,7 @@ reading its next id from one table.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ from voxtable.llm.arrow_text import WordTable, binary_column, flat_text, ragged,
 from voxtable.session import materialize, ship_package
 
 MAX_BITS = 16
+FILE_TOKENS = 8_000_000
 INTERVAL = 128
 
 # Kinds of bytes: 0 other, 1 letter, 2 digit, 3 punctuation, 4 apostrophe, 5 space, 6 other white space, 7 not ASCII.
@@ -50,26 +52,27 @@ def _word_encoder(tokenizer_json: str):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     model = tokenizer.model
+    latin = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
     codes = [*range(33, 127), *range(161, 173), *range(174, 256)]
     shown = {b: chr(b) for b in codes} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in codes)}
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """A run of Latin letters is one piece, which the model encodes without the pipeline around it."""
-        found: list = [None] * len(words)
-        rest = []
+        ids: list[int] = []
+        counts, rest = np.zeros(len(words), np.int64), []
         for i, word in enumerate(words):
-            letters = word.decode().removeprefix(" ")
-            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
-                found[i] = [t.id for t in model.tokenize(word.decode("latin-1").translate(shown))]
+            if latin.fullmatch(text := word.decode()):
+                coded = model.tokenize(text.replace(" ", "Ġ") if len(text) == len(word) else word.decode("latin-1").translate(shown))
+                ids += [t.id for t in coded]
+                counts[i] = len(coded)
             else:
                 rest.append(i)
-        if rest:
-            coded = tokenizer.encode([words[i].decode() for i in rest], is_pretokenized=True, add_special_tokens=False)
-            for i in rest:
-                found[i] = []
-            for word, token in zip(coded.word_ids, coded.ids):
-                found[rest[word]].append(token)
-        return np.array([t for x in found for t in x], np.uint32), np.array([len(x) for x in found], np.int64)
+        if not rest:
+            return np.array(ids, np.uint32), counts
+        coded = tokenizer.encode([words[i].decode() for i in rest], is_pretokenized=True, add_special_tokens=False)
+        rest, word = np.array(rest), np.repeat(np.arange(len(words)), counts)
+        word = np.concatenate((word, rest[np.array(coded.word_ids, np.int64)]))
+        return np.array(ids + coded.ids, np.uint32)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
     return encode
 
@@ -263,8 +266,12 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 ["part", *batch.schema.names, "before"])
             before = int(ends[-1]) if len(n) else before
 
+    files = max(1, math.ceil(int(counted["n"].sum()) / FILE_TOKENS))
+    cuts = tokens.approxQuantile("doc_id", [i / files for i in range(1, files)], 0.1 / files) if files > 1 else []
     fields = "doc_id long, n_tokens long, payload binary, checkpoints binary"
-    ordered = tokens.mapInArrow(code, fields).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "payload")
+    file = F.array_size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col("doc_id"))).cast("int")
+    ordered = (tokens.mapInArrow(code, fields).repartitionById(files, F.coalesce(file, F.lit(0)))
+               .sortWithinPartitions("doc_id", "n_tokens", "payload"))
     ordered.mapInArrow(number, f"part long, {fields}, before long").write.option("compression", "none").parquet(f"{path}/blocks")
     totals = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     rows, start = [], 0
