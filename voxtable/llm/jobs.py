@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm import languages, mixing, piece_codec, repeated_lines, token_files
+from voxtable.llm import languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, token_files
 from voxtable.session import scratch_path
 from voxtable.sources.tables import read_table
 
@@ -54,6 +54,11 @@ def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class and number of links of each document under a Jaccard similarity of 0.8 of five-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, base_dir, "documents")
@@ -61,5 +66,13 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the strings of 400 bytes that occur more than once in the corpus."""
+    kept = repeated_passages.drop_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _sha256(column: str) -> F.Column:
     return F.sha2(F.coalesce(F.col(column), F.lit("")), 256)
