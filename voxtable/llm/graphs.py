@@ -50,8 +50,17 @@ def local_roots(links: np.ndarray) -> np.ndarray:
         root = new
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Tables of the rows that share ``keys`` (integers), from batches sorted by them."""
+def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], most: int | None = None) -> Iterator[pa.Table]:
+    """Tables of the rows that share ``keys`` (integers), from batches sorted by them.
+
+    With ``most``, a larger group comes in several tables of that many rows.
+    """
+    for table in _groups(batches, keys, most):
+        for start in range(0, table.num_rows, most or table.num_rows):
+            yield table.slice(start, most)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str], most: int | None) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -65,6 +74,9 @@ def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
             yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
             held = []
         held.append(batch.slice(cuts[-2]))
+        if most and sum(b.num_rows for b in held) >= most:
+            yield pa.Table.from_batches(held)
+            held = []
     if held:
         yield pa.Table.from_batches(held)
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm import languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, token_files
+from voxtable.llm import languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, token_files, vector_duplicates, vector_search
 from voxtable.session import scratch_path
 from voxtable.sources.tables import read_table
 
@@ -74,5 +74,15 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return vector_search.nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("id") % 20 == 0)
+
+
+def link_similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.95 or more."""
+    return vector_duplicates.duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
 def _sha256(column: str) -> F.Column:
     return F.sha2(F.coalesce(F.col(column), F.lit("")), 256)
