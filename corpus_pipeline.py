@@ -10,16 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm import jobs, mixing, piece_codec, repeated_lines
+from voxtable.llm import jobs, languages, mixing, near_duplicates, piece_codec, repeated_lines
 from voxtable.session import materialize
 from voxtable.sources.tables import read_table
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop texts in no language at all: empty ones, and those without letters."""
+    model = languages.LanguageModel.fit(docs)
+    return languages.identify_languages(docs, model).filter(F.col("lang_pred") != languages.UNDETERMINED).select(docs.columns)
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove lines that an earlier document holds too."""
     return repeated_lines.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_duplicates.keep_one_of_each_class(docs, near_duplicates.near_duplicates(docs))
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources meet their shares."""
     mixed = mixing.mix_sources(docs.withColumn("size", mixing.count_words(F.col("text"))))
@@ -27,14 +38,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add the training ids of each document."""
+    """Add the training ids of each document, and whether they decode to its text again."""
     with open(jobs.tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    return piece_codec.round_trip(docs, model).drop("decoded")
+    return piece_codec.round_trip(docs, model).withColumn("restored", F.col("decoded") == F.col("text")).drop("decoded")
 
 
 STAGES = [
+    ("drop unknown languages", drop_unknown_languages),
     ("drop shared lines", drop_shared_lines),
+    ("drop near duplicates", drop_near_duplicates),
     ("mix to weights", mix_to_weights),
     ("encode pieces", encode_pieces),
 ]

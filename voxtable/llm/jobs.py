@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm import languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, token_files, vector_duplicates, vector_search
+from voxtable.llm import languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, secret_scan, token_files, vector_duplicates, vector_search
 from voxtable.session import scratch_path
 from voxtable.sources.tables import read_table
 
@@ -84,5 +84,17 @@ def link_similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return vector_duplicates.duplicate_vectors(read_table(spark, base_dir, "embeddings"))
 
 
+def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    network = secret_scan.train_network(secret_scan.label_candidates(docs))
+    found = secret_scan.find_secrets(docs, network)
+    base = F.filter("secrets", lambda s: s["kind"] != "model")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
 def _sha256(column: str) -> F.Column:
     return F.sha2(F.coalesce(F.col(column), F.lit("")), 256)

@@ -225,3 +225,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, tr
     by_id = prints.select("id", "copy").join(known, "copy").groupBy("id").agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
     return (chosen.select("id").distinct().join(by_id, "id", "left")
             .select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def keep_one_of_each_class(docs: DataFrame, classes: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` with only the first document (smallest id) of each class; rows without an id stay.
+
+    Of several rows that share an id, one stays.
+    """
+    own = F.col(id_column).cast("long")
+    others = derived_lookup(classes.filter("class_id <> doc_id").select(F.col("doc_id").alias("__id")), "later-copies")
+    kept = docs.join(others, own == F.col("__id"), "left_anti")
+    repeated = docs.groupBy(own.alias("__id")).count().filter("count > 1 and __id is not null").select("__id")
+    repeated = derived_lookup(repeated, "repeated-ids")
+    single = kept.join(repeated, own == F.col("__id"), "left_anti")
+    return single.union(kept.join(repeated, own == F.col("__id"), "left_semi").dropDuplicates([id_column]))
