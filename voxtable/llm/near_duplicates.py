@@ -105,7 +105,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], width: int, depth: int, tre
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Links each member of a bucket to the first earlier one with a similar sketch.
+    """Links each member of a bucket to the first one that it reaches over similar sketches.
 
     A bucket over ``SMALL_BUCKET`` is one large group of near copies; there each
     member is compared with those that started a group of their own.
@@ -122,23 +122,36 @@ def _bucket_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
         for gap in range(1, int(sizes.max(initial=1))):
             n = np.maximum(sizes - gap, 0)
             left = ragged(starts, n)
-            close = (sketches[left] == sketches[left + gap]).mean(axis=1) >= least
-            a.append(ids[left[close]])
-            b.append(ids[left[close] + gap])
+            close = left[(sketches[left] == sketches[left + gap]).mean(axis=1) >= least]
+            a.append(close)
+            b.append(close + gap)
             starts, sizes = starts[n > 1], sizes[n > 1]
         for start, n in zip(first[size > SMALL_BUCKET].tolist(), size[size > SMALL_BUCKET].tolist()):
             open_ = np.arange(start, start + n)
             while len(open_):
                 close = (sketches[open_] == sketches[open_[0]]).mean(axis=1) >= least
-                a.append(np.full(int(close.sum()), ids[open_[0]]))
-                b.append(ids[open_[close]])
+                a.append(np.full(int(close.sum()), open_[0]))
+                b.append(open_[close])
                 open_ = open_[~close]
         if a:
-            pairs = np.unique(np.stack((np.concatenate(a), np.concatenate(b))), axis=1)
-            pairs = pairs[:, pairs[0] != pairs[1]]
+            root = _first_linked(len(ids), np.concatenate(a), np.concatenate(b))
+            linked = np.flatnonzero(ids[root] != ids)
+            pairs = np.unique(np.stack((ids[root[linked]], ids[linked])), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def _first_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """First row that each of ``n`` rows reaches over the pairs ``a``, ``b``."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        if (root[a] == least).all() and (root[b] == least).all():
+            return root
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+
+
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches cut so that no bucket of this task is divided."""
     held: list[pa.RecordBatch] = []
