@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from voxtable.session import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -117,6 +117,17 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tu
     return hashes, first
 
 
+_HELD: dict[str, object] = {}
+
+
+def held_by_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returned for ``name`` in this Python worker; only the latest name is kept, so memory is bounded."""
+    if name not in _HELD:
+        _HELD.clear()
+        _HELD[name] = make()
+    return _HELD[name]
+
+
 class WordTable:
     """Values computed once for each distinct word that a Python worker meets.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import WordTable, flat_text, mapped, ragged, sums, text_slices
+from voxtable.llm.arrow_text import WordTable, flat_text, held_by_worker, mapped, ragged, sums, text_slices
 from voxtable.session import ship_package
 
 UNDETERMINED = "und"
@@ -27,7 +27,6 @@ BUCKETS = 1 << 16
 UNIT_WORDS = 8
 ROUNDS = 12
 _SEPARATOR = np.array([c <= 32 for c in range(256)])
-_TABLES: dict[str, WordTable] = {}
 
 
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +62,7 @@ def count_grams(docs: DataFrame, text_column: str = "text", lang_column: str = "
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = _TABLES.setdefault("grams", WordTable(_grams, np.uint32, 1 << 19)), {}
+        table, total = held_by_worker("grams", lambda: WordTable(_grams, np.uint32, 1 << 19)), {}
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = flat_text(part.column("text"))
@@ -159,11 +158,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     name, languages = model.name, np.array(model.languages, object)
 
     def run(part: pa.RecordBatch) -> list[pa.Array]:
-        if name not in _TABLES:
-            for old in [k for k in _TABLES if k != "grams"]:
-                del _TABLES[old]
-            _TABLES[name] = WordTable(model.word_scores, np.float32)
-        table, column = _TABLES[name], part.column(text_column)
+        table = held_by_worker(name, lambda: WordTable(model.word_scores, np.float32, 1 << 20))
+        column = part.column(text_column)
         data, offsets = flat_text(column)
         letter = ((data | 32) - 97 < 26).astype(np.int64)
         known = sums(letter, offsets) > 0

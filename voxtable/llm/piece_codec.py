@@ -19,12 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import WordTable, binary_column, flat_text, list_column, mapped, ragged, sums
+from voxtable.llm.arrow_text import WordTable, binary_column, flat_text, held_by_worker, list_column, mapped, ragged, sums
 
 SPACE = "▁"
 LONG_WORD = 200
 _NONE = np.int64(1) << 62
-_MODELS: dict[str, tuple[PieceModel, WordTable]] = {}
 
 codecs.register_error("replace_each", lambda e: ("�", e.start + 1))
 
@@ -183,11 +182,11 @@ class PieceModel:
 
 
 def _loaded(model: bytes) -> tuple[PieceModel, WordTable]:
-    name = hashlib.sha256(model).hexdigest()
-    if name not in _MODELS:
+    def load() -> tuple[PieceModel, WordTable]:
         pieces = PieceModel(model)
-        _MODELS[name] = pieces, WordTable(pieces.encode_words, np.uint32)
-    return _MODELS[name]
+        return pieces, WordTable(pieces.encode_words, np.uint32, 1 << 20)
+
+    return held_by_worker(hashlib.sha256(model).hexdigest(), load)
 
 
 def _with_leading_space(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

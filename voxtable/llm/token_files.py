@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import WordTable, binary_column, flat_text, ragged, sums, text_slices
+from voxtable.llm.arrow_text import WordTable, binary_column, flat_text, held_by_worker, ragged, sums, text_slices
 from voxtable.session import materialize, ship_package
 
 MAX_BITS = 16
@@ -43,8 +43,6 @@ _BREAKS[2, [1, 3, 4, 5, 6]] = True
 _BREAKS[3, [1, 2, 5, 6]] = True
 _BREAKS[4, [2, 5, 6]] = True
 
-_TOKENIZERS: dict[str, WordTable] = {}
-
 
 def _word_encoder(tokenizer_json: str):
     from tokenizers import Tokenizer
@@ -101,9 +99,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_column: str =
     name = hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _TOKENIZERS:
-            _TOKENIZERS[name] = WordTable(_word_encoder(tokenizer_json), np.uint32)
-        table = _TOKENIZERS[name]
+        table = held_by_worker(name, lambda: WordTable(_word_encoder(tokenizer_json), np.uint32))
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = flat_text(part.column("text"))
