@@ -62,7 +62,7 @@ def count_grams(docs: DataFrame, text_column: str = "text", lang_column: str = "
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = held_by_worker("grams", lambda: WordTable(_grams, np.uint32, 1 << 19)), {}
+        table, total = held_by_worker("grams", lambda: WordTable(_grams, np.uint32, 1 << 18)), {}
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, offsets = flat_text(part.column("text"))
@@ -158,7 +158,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     name, languages = model.name, np.array(model.languages, object)
 
     def run(part: pa.RecordBatch) -> list[pa.Array]:
-        table = held_by_worker(name, lambda: WordTable(model.word_scores, np.float32, 1 << 20))
+        table = held_by_worker(name, lambda: WordTable(model.word_scores, np.float32, 1 << 18))
         column = part.column(text_column)
         data, offsets = flat_text(column)
         letter = ((data | 32) - 97 < 26).astype(np.int64)

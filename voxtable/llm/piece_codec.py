@@ -184,7 +184,7 @@ class PieceModel:
 def _loaded(model: bytes) -> tuple[PieceModel, WordTable]:
     def load() -> tuple[PieceModel, WordTable]:
         pieces = PieceModel(model)
-        return pieces, WordTable(pieces.encode_words, np.uint32, 1 << 20)
+        return pieces, WordTable(pieces.encode_words, np.uint32, 1 << 19)
 
     return held_by_worker(hashlib.sha256(model).hexdigest(), load)
 
