@@ -44,7 +44,7 @@ def merge_audio_metadata(recordings: DataFrame, metadata: DataFrame,
     the audio bytes are never shuffled.
     """
     keys = list(keys)
-    meta = metadata.drop(*[c for c in columns_to_drop if c not in keys])
+    meta = metadata
     rec_splits = {r[0] for r in recordings.select("split").distinct().collect()}
     meta_splits = {r[0] for r in meta.select("split").where(F.col("split").isin(list(rec_splits)))
                    .distinct().collect()}
@@ -53,6 +53,8 @@ def merge_audio_metadata(recordings: DataFrame, metadata: DataFrame,
         raise ValueError(f"splits missing on the metadata side: {missing}")
     latest = latest_per_key(meta.join(recordings.select(*keys).distinct(), on=keys, how="left_semi"),
                             keys, [c for c in order if c in meta.columns])
+    # Dropped only now: the columns may decide which annotation is the latest.
+    latest = latest.drop(*[c for c in columns_to_drop if c not in keys])
     renamed = latest.select(*[F.col(c).alias(f"__k_{c}") for c in keys],
                             *[F.col(c).alias(f"metadata_{c}" if c in recordings.columns else c)
                               for c in latest.columns])
@@ -62,8 +64,8 @@ def merge_audio_metadata(recordings: DataFrame, metadata: DataFrame,
         c = recordings[k] == lookup[f"__k_{k}"]
         cond = c if cond is None else cond & c
     joined = recordings.join(lookup, on=cond, how="left")
-    clashing = [f"metadata_{c}" for c in meta.columns if c in recordings.columns]
-    others = [c for c in meta.columns if c not in recordings.columns]
+    clashing = [f"metadata_{c}" for c in latest.columns if c in recordings.columns]
+    others = [c for c in latest.columns if c not in recordings.columns]
     return joined.select(*recordings.columns, *clashing, *others)
 
 

@@ -29,14 +29,14 @@ def quantile_edges(df: DataFrame, value_col: str, group: Sequence[str], q: int =
                    decimals: int = 9, max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
     """Per group, ``q + 1`` edges: exact quantiles at ``i / q``, or equal width on ties.
 
-    If any two quantile edges are equal the group falls back to ``q``
+    If any two quantile edges are equal once rounded the group falls back to ``q``
     equal-width bins from min to max. Edges are rounded to ``decimals``.
     """
     probs = [i / q for i in range(q + 1)]
     stats = exact_quantiles(df, value_col, list(group), probs, max_buffered).select(
         *group, F.col("quantiles").alias("__qs"), F.col("quantiles")[0].alias("__min"),
         F.col("quantiles")[q].alias("__max"))
-    tied = F.size(F.array_distinct("__qs")) < q + 1
+    tied = F.size(F.array_distinct(F.transform("__qs", lambda e: F.round(e, decimals)))) < q + 1
     width = (F.col("__max") - F.col("__min")) / F.lit(float(q))
     equal = F.transform(F.sequence(F.lit(0), F.lit(q)),
                         lambda i: F.when(i == q, F.col("__max"))

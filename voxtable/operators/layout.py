@@ -21,7 +21,9 @@ def parallelism(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Repartition to the cluster's parallelism if the plan has fewer partitions; else unchanged.
+    """Repartition to the cluster's parallelism if the plan reads fewer files; else unchanged.
+
+    Only file names are looked at, so building a plan runs no job.
 
     Called before Python work, so it also makes sure workers can import the package.
 
@@ -30,6 +32,6 @@ def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     ship_package(df.sparkSession)
     n = parallelism(df)
-    if df.rdd.getNumPartitions() >= n:
+    if len(df.inputFiles()) >= n:
         return df
     return df.repartition(n, *keys) if keys else df.repartition(n)

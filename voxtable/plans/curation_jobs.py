@@ -68,14 +68,16 @@ def corpus_value_counts(spark: SparkSession, base_dir: str, column: str = "accen
     return reports.value_counts(Corpus(spark, base_dir).utterances, column)
 
 
-def upsert_annotations(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_annotations(spark: SparkSession, base_dir: str, existing: str | None = None) -> DataFrame:
     """Merge annotation batches into one table keyed by utterance id, the latest annotation winning.
 
+    ``existing`` is the folder of an earlier merged table, to which the annotations are added.
+
     The merged table is written to a new folder and read back, so a stopped
     run leaves the previous table intact and can simply be repeated.
     """
     u = Corpus(spark, base_dir).utterances
-    merged = curate.upsert(None, u)
+    merged = curate.upsert(spark.read.parquet(existing) if existing else None, u)
     path = job_output_dir(spark, "upsert_annotations")
     merged.write.parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
@@ -223,10 +225,10 @@ def normalize_audio_path(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_transcript(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing transcripts become ``''``; add the Unicode lower-case copy."""
+    """Missing transcripts become ``''``; add a copy with each character in lower case on its own."""
     rec = Corpus(spark, base_dir).recordings
     t = F.coalesce(F.col("transcription"), F.lit(""))
-    return rec.select("utt_id", t.alias("transcription"), F.lower(t).alias("transcription_normalised"))
+    return rec.select("utt_id", t.alias("transcription"), F.array_join(F.transform(F.split(t, ""), F.lower), "").alias("transcription_normalised"))
 
 
 def speaker_from_shard_name(shard: F.Column) -> dict:
@@ -274,8 +276,8 @@ def pool_datasets(spark: SparkSession, base_dir: str, names=("utterances", "reco
 
 
 def scan_parquet_shards(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
-    """Every row of the corpus shard files with its shard name and position."""
-    return shard_io.scan_parquet_shards(spark, table_path(base_dir, "utterances"), pattern=pattern)
+    """Every row of the corpus shard files with its shard name and position; ``pattern`` is a glob on shard names."""
+    return shard_io.filter_shards(shard_io.scan_parquet_shards(spark, table_path(base_dir, "utterances")), pattern)
 
 
 def scan_dataset_splits(spark: SparkSession, base_dir: str, dataset: str = "oakread",

@@ -92,12 +92,12 @@ def write_parquet_shards(df: DataFrame, path: str, shard_col: str = "shard", rep
     """Write one output per shard value under ``path``.
 
     Shard and row position stay stored as columns; the folder per shard is
-    ``shard_file=<name>``. Each task writes the shards it holds; rows are only
-    spread by shard when the plan has fewer partitions than cores. An existing
+    ``shard_file=<name>``. Rows are rebalanced by shard: a small shard becomes
+    one file, and a large one is divided among tasks. An existing
     ``path`` is an error unless ``replace`` is set, in which case exactly the
     shards being written are replaced and the others are left alone.
     """
-    out = spread(df.withColumn(SHARD_DIR_COL, F.col(shard_col)), [SHARD_DIR_COL])
+    out = df.withColumn(SHARD_DIR_COL, F.col(shard_col)).hint("rebalance", SHARD_DIR_COL)
     writer = out.write.partitionBy(SHARD_DIR_COL)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -122,7 +122,7 @@ def write_dataset_splits(df: DataFrame, path: str, config: str = "default",
     An existing ``path`` is an error unless ``replace`` is set; then a rerun
     over some splits replaces those splits and keeps the others.
     """
-    out = spread(df.withColumn("config", F.lit(config)), [dataset_col, split_col])
+    out = df.withColumn("config", F.lit(config)).hint("rebalance", dataset_col, split_col)
     writer = out.write.partitionBy(dataset_col, "config", split_col)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
