@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from voxtable.session import ship_package
 
 SLICE_BYTES = 2 << 20
+NEW_WORDS = 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -124,6 +125,7 @@ def held_by_worker(name: str, make: Callable[[], object]) -> object:
     """What ``make`` returned for ``name`` in this Python worker; only the latest name is kept, so memory is bounded."""
     if name not in _HELD:
         _HELD.clear()
+        pa.default_memory_pool().release_unused()
         _HELD[name] = make()
     return _HELD[name]
 
@@ -197,12 +199,14 @@ class WordTable:
         while len(missing):
             _, first = np.unique(keys[missing], return_index=True)
             new = missing[first]
-            raw = data.tobytes()
-            words = [raw[a:b] for a, b in zip(starts[new].tolist(), (starts[new] + lengths[new]).tolist())]
             if self.size + len(new) > len(self.slots) // 2:
                 self.capacity = self.size + len(new)
                 self._widen()
-            self._insert(keys[new], checks[new], *self.compute(words))
+            raw = data.tobytes()
+            for at in range(0, len(new), NEW_WORDS):
+                some = new[at:at + NEW_WORDS]
+                words = [raw[a:b] for a, b in zip(starts[some].tolist(), (starts[some] + lengths[some]).tolist())]
+                self._insert(keys[some], checks[some], *self.compute(words))
             found[missing] = self._find(keys[missing], checks[missing])
             missing = missing[found[missing] < 0]
         return found
