@@ -64,8 +64,8 @@ def merge_audio_metadata(recordings: DataFrame, metadata: DataFrame,
         c = recordings[k] == lookup[f"__k_{k}"]
         cond = c if cond is None else cond & c
     joined = recordings.join(lookup, on=cond, how="left")
-    clashing = [f"metadata_{c}" for c in latest.columns if c in recordings.columns]
-    others = [c for c in latest.columns if c not in recordings.columns]
+    clashing = [f"metadata_{c}" for c in meta.columns if c in latest.columns and c in recordings.columns]
+    others = [c for c in meta.columns if c in latest.columns and c not in recordings.columns]
     return joined.select(*recordings.columns, *clashing, *others)
 
 
