@@ -13,17 +13,26 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voxtable.session import ship_package
 
 SLICE_BYTES = 2 << 20
 NEW_WORDS = 1 << 15
+BATCH_ROWS = 1000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Send the package to Python workers, and lower the rows in an Arrow batch to ``BATCH_ROWS``: texts are long."""
+    ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in runs of rows with about ``limit`` bytes of text each (one row at least)."""
     offsets = flat_text(batch.column(column))[1]
@@ -77,7 +86,7 @@ def mapped(docs: DataFrame, added: str, run: Callable[[pa.RecordBatch], list[pa.
     are inputs of ``run`` that the result leaves out; ``size_by`` names a text
     column by whose size batches are cut.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     new = StructType.fromDDL(added).fields
     names = {f.name for f in new}
     kept = [f for f in docs.schema.fields if f.name not in names and f.name not in dropped]

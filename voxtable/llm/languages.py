@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import WordTable, flat_text, held_by_worker, mapped, ragged, sums, text_slices
-from voxtable.session import ship_package
+from voxtable.llm.arrow_text import WordTable, flat_text, held_by_worker, mapped, prepare_session, ragged, sums, text_slices
+
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
@@ -59,7 +59,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def count_grams(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """How often each hashed n-gram occurs in the texts of each language; rows without a label don't count."""
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, total = held_by_worker("grams", lambda: WordTable(_grams, np.uint32, 1 << 18)), {}

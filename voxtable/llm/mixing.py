@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voxtable.session import materialize, ship_package
+from voxtable.llm.arrow_text import prepare_session
+from voxtable.session import materialize
 
 
 def count_words(text) -> F.Column:
@@ -58,7 +59,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence[str | None]], list[fl
     its own. One row per source is held on the driver.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     docs = docs.drop("source_size", "target", "taken")
     size, source = F.coalesce(F.col(size_column).cast("long"), F.lit(0)), F.col(source_column)
     keyed = docs.withColumns({"__size": size, "__key": F.xxhash64(F.lit(seed), id_column)})

@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import binary_column, flat_text, ragged, text_slices, word_hashes
+from voxtable.llm.arrow_text import binary_column, flat_text, prepare_session, ragged, text_slices, word_hashes
 from voxtable.llm.graphs import connected_components, count_links
 from voxtable.llm.languages import _words
 from voxtable.operators.lookup import derived_lookup
-from voxtable.session import materialize, ship_package
+from voxtable.session import materialize
 
 TOKENS = 64
 SMALL_BUCKET = 256
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, tr
     id are left out.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     # Deep enough that sets with a similarity of 0.1 share few leaves, however many there are.
     depth = max(2, math.ceil(math.log(max(1, chosen.count()) / 1000) / math.log(similarity / 0.1)))

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import mapped
+from voxtable.llm.arrow_text import mapped, prepare_session
 from voxtable.operators.lookup import derived_lookup
-from voxtable.session import materialize, ship_package
+from voxtable.session import materialize
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -38,7 +38,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10,
     an id are one document and lose the same lines; rows without an id are
     left alone and don't count.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxtable.llm.arrow_text import binary_column, flat_text, mapped, text_slices, word_hashes
+from voxtable.llm.arrow_text import binary_column, flat_text, mapped, prepare_session, text_slices, word_hashes
 from voxtable.operators.lookup import derived_lookup
-from voxtable.session import materialize, ship_package
+from voxtable.session import materialize
 
 REACH = 256
 PREFIX = 24
@@ -137,7 +137,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, id_column: str =
     """
     if length < REACH + 32:
         raise ValueError(f"length must be at least {REACH + 32} bytes")
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     sure = length - REACH
     keyed = docs.withColumns({"__id": F.coalesce(F.col(id_column).cast("long"), F.lit(-1)), "__hash": F.xxhash64(text_column)})
     texts = keyed.select("__id", "__hash", F.col(text_column).alias("text")).filter(F.octet_length("text") >= length)
