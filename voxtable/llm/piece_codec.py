@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import heapq
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,14 @@ class PieceModel:
             if len(piece) == 1:
                 self.char_symbol[ord(piece)] = symbol
                 self.symbol_char[symbol] = piece
-        pairs = {}
+        pairs = array("q")  # key, rank and result of each merge, flat to keep workers small
         for piece, i in ids.items():
             for cut in range(1, len(piece)):
                 left, right = symbols.get(piece[:cut]), symbols.get(piece[cut:])
                 if left is not None and right is not None:
-                    pairs[left * int(self.size) + right] = (ranks[-source.get_score(i)], i)
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.ranks, self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64).reshape(-1, 2).T
+                    pairs.extend((left * int(self.size) + right, ranks[-source.get_score(i)], i))
+        table = np.array(pairs, np.int64).reshape(-1, 3)
+        self.keys, self.ranks, self.merged = np.ascontiguousarray(table[np.argsort(table[:, 0])].T)
         self.n_ids = n
         raw = [b"" if source.is_control(i) else bytes([i - self.first_byte]) if is_byte[i] else
                source.decode([i]).encode() if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
