@@ -88,8 +88,8 @@ def mapped(docs: DataFrame, added: str, run: Callable[[pa.RecordBatch], list[pa.
     """
     prepare_session(docs.sparkSession)
     new = StructType.fromDDL(added).fields
-    names = {f.name for f in new}
-    kept = [f for f in docs.schema.fields if f.name not in names and f.name not in dropped]
+    names = {f.name.lower() for f in new}
+    kept = [f for f in docs.schema.fields if f.name.lower() not in names and f.name not in dropped]
     order = [f.name for f in kept]
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -248,5 +248,12 @@ def _decode(model: bytes, column: pa.Array) -> pa.Array:
 
 
 def round_trip(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` and ``decoded``: each text encoded, and the text that its ids decode to."""
-    return decode_pieces(encode_pieces(docs.drop("decoded"), model, text_column), model).withColumn("n_tokens", F.size("ids").cast("long"))
+    """``docs`` with ``ids`` and ``decoded``: each text encoded, and the text that its ids decode to.
+
+    Both are made in one pass, so that a task needs one Python worker only.
+    """
+    def run(part: pa.RecordBatch) -> list[pa.Array]:
+        ids = _encode(model, part.column(text_column))
+        return [ids, _decode(model, ids)]
+
+    return mapped(docs, "ids array<int>, decoded string", run, size_by=text_column).withColumn("n_tokens", F.size("ids").cast("long"))
