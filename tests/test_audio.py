@@ -112,9 +112,9 @@ def test_separated_stems_sum_to_the_input(clips):
     rows = {r["utt_id"]: r for r in audio.separate_vocals(clips, model_rate=16000).collect()}
     voc, oth = bytes(rows["ok"]["vocals"]), bytes(rows["ok"]["others"])
     iv, io = parse_wav(voc), parse_wav(oth)
-    from voxtable.functions.wav import pcm16_samples
-    total = pcm16_samples(voc, iv)[:, 0] + pcm16_samples(oth, io)[:, 0]
-    original = pcm16_samples(tone(), parse_wav(tone()))[:, 0]
+    from voxtable.functions.wav import pcm_samples
+    total = pcm_samples(voc, iv)[:, 0] + pcm_samples(oth, io)[:, 0]
+    original = pcm_samples(tone(), parse_wav(tone()))[:, 0]
     assert np.abs(total - original).max() < 3 / 32768
     assert rows["truncated"]["vocals"] is None
 

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import datetime
+import os
 import statistics
+import struct
 import time
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voxtable.operators.alignment import merge_audio_metadata
+from voxtable.operators.audio import decode_mono, resample
+from voxtable.operators.batches import map_batches
 from voxtable.operators.distributions import quantile_edges
+from voxtable.operators.generation import remote_generate
+from voxtable.operators.prompts import read_prompt, render_prompt
 from voxtable.operators.speech import array_sample_std
 from voxtable.plans import curation_jobs
+from voxtable.plans.describe_jobs import with_any_prompt
 from voxtable.sources import shards
 
 
@@ -55,3 +66,73 @@ def test_small_shards_are_written_as_one_file_each(spark, tmp_path):
     df = spark.range(0, 4000, numPartitions=16).select(F.concat(F.lit("s"), F.col("id") % 20).alias("shard"), "id")
     shards.write_parquet_shards(df, f"{tmp_path}/out")
     assert len(list((tmp_path / "out").glob("shard_file=*/*.parquet"))) == 20
+
+
+def test_lowering_the_rate_leaves_no_false_tone():
+    t = np.arange(48000) / 48000
+    kept = resample(np.sin(2 * np.pi * 1000 * t), 48000, 16000)
+    folded = resample(np.sin(2 * np.pi * 11000 * t), 48000, 16000)
+    assert abs(kept).max() > 0.9
+    assert abs(folded).max() < 0.01
+
+
+def test_prompt_values_are_read_back():
+    templates = {"a": "Say [gender] twice.", "b": "Room: [reverberation]. Noise: [noise]. [[literal]] stays."}
+    assert read_prompt("Room: very close. Noise: clean. [[literal]] stays.", templates) == {"reverberation": "very close", "noise": "clean"}
+    assert read_prompt("Something else", templates) == {}
+
+
+def test_every_utterance_with_a_noise_label_gets_a_prompt(spark):
+    rows = spark.createDataFrame([("u1", "quiet", "clean", None), ("u2", None, "clean", None), ("u3", None, None, None)],
+                                 "utt_id string, sdr_noise string, noise string, speaker_name string")
+    templates = {"anonymous_v2": "Noise: [sdr_noise]", "anonymous_v1": "Plain noise: [noise]"}
+    first = rows.withColumn("template_id", F.lit("anonymous_v2"))
+    found = with_any_prompt(first.withColumn("prompt", render_prompt(first, templates)), templates).collect()
+    assert {r["utt_id"]: (r["template_id"], r["prompt"]) for r in found} == {
+        "u1": ("anonymous_v2", "Noise: quiet"), "u2": ("anonymous_v1", "Plain noise: clean"), "u3": ("anonymous_v1", None)}
+
+
+def test_a_worker_builds_one_model_for_all_its_tasks(spark, tmp_path):
+    log = str(tmp_path / "built")
+
+    def helper(n):
+        return n + 1
+
+    def factory():
+        with open(log, "a") as f:
+            f.write(f"{os.getpid()}\n")
+        return lambda pdf: pd.DataFrame({"m": [helper(n) for n in pdf["id"]]})
+
+    for tasks in (16, 24):
+        out = map_batches(spark.range(200), factory, [T.StructField("m", T.LongType())], tasks=tasks)
+        assert out.where("m = id + 1").count() == 200
+    workers = open(log).read().split()
+    assert len(workers) == len(set(workers))
+
+
+def test_endpoint_calls_never_exceed_the_limit(spark, tmp_path):
+    log = str(tmp_path / "calls")
+
+    def client():
+        def call(prompt):
+            start = time.time()
+            time.sleep(0.05)
+            with open(log, "a") as f:
+                f.write(f"{start} {time.time()}\n")
+            return prompt
+        return call
+
+    prompts = spark.range(60).select(F.col("id").cast("string").alias("utt_id"), F.lit("made-up prompt").alias("prompt"))
+    remote_generate(prompts, client, "remote", "s", max_concurrency=3).collect()
+    calls = [tuple(map(float, line.split())) for line in open(log)]
+    assert len(calls) == 60
+    assert max(sum(a <= start < b for a, b in calls) for start, _ in calls) <= 3
+
+
+@pytest.mark.parametrize(("bits", "pcm"), [
+    (8, bytes([128, 192, 0])), (16, struct.pack("<3h", 0, 1 << 14, -(1 << 15))),
+    (24, b"\0\0\0" b"\0\0\x40" b"\0\0\x80"), (32, struct.pack("<3i", 0, 1 << 30, -(1 << 31)))])
+def test_clips_of_every_sample_width_are_decoded(bits, pcm):
+    header = struct.pack("<4sI4s4sIHHIIHH4sI", b"RIFF", 36 + len(pcm), b"WAVE", b"fmt ", 16, 1, 1, 16000, 16000 * bits // 8, bits // 8, bits,
+                         b"data", len(pcm))
+    assert decode_mono(header + pcm).tolist() == [0.0, 0.5, -1.0]

@@ -80,12 +80,16 @@ def canonical_wav(data: bytes, info: dict) -> bytes:
     return header + pcm
 
 
-def pcm16_samples(data: bytes, info: dict) -> np.ndarray:
-    """Samples as float32 in [-1, 1), shape (frames, channels), from 16-bit PCM."""
-    raw = bytes(data)[info["data_offset"]:info["data_offset"] + info["data_bytes"]]
-    raw = raw[:len(raw) - len(raw) % (2 * info["channels"])]
-    x = np.frombuffer(raw, dtype="<i2").astype(np.float32) / 32768.0
-    return x.reshape(-1, info["channels"])
+def pcm_samples(data: bytes, info: dict) -> np.ndarray:
+    """Samples as float32 in [-1, 1), shape (frames, channels), from PCM of 8, 16, 24 or 32 bits."""
+    width = info["bits_per_sample"] // 8
+    raw = np.frombuffer(bytes(data), np.uint8, info["data_bytes"], info["data_offset"])
+    raw = raw[:len(raw) - len(raw) % (width * info["channels"])].reshape(-1, width)
+    if width == 1:
+        raw = raw ^ 128  # 8-bit samples are unsigned
+    wide = np.zeros((len(raw), 4), np.uint8)
+    wide[:, 4 - width:] = raw
+    return (wide.view("<i4")[:, 0] / 2.0 ** 31).astype(np.float32).reshape(-1, info["channels"])
 
 
 def encode_pcm16(samples: np.ndarray, rate: int) -> bytes:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from voxtable.operators import estimators, speech
 from voxtable.operators.audio import decode_mono
-from voxtable.operators.batches import cached_model
+from voxtable.operators.batches import cached_model, model_key
 from voxtable.operators.layout import spread
 from voxtable.session import materialize
 
@@ -52,8 +52,10 @@ def frame_tracks(clips: DataFrame, estimator_factory: Callable[[], Callable[[np.
     keep = list(keep)
     schema = T.StructType([clips.schema[c] for c in keep] + TRACKS_TYPE)
 
+    model = model_key(estimator_factory)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        est = cached_model(estimator_factory)
+        est = cached_model(estimator_factory, model)
         for pdf in batches:
             out = {c: [] for c in [f.name for f in TRACKS_TYPE]}
             for data in pdf["__bytes"]:

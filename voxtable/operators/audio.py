@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from voxtable.functions.text import basename, export_file_name
 from voxtable.operators.layout import spread
-from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm16_samples,
+from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm_samples,
                                     wav_duration, wav_info)
 
 def as_audio_struct(df: DataFrame, audio: str = "audio") -> DataFrame:
@@ -171,9 +171,17 @@ def wav_seconds(audio_bytes: pd.Series) -> pd.Series:
 
 
 def resample(x: np.ndarray, rate: int, target: int) -> np.ndarray:
-    """Resample mono samples by linear interpolation between neighbouring samples."""
+    """Resample mono samples by linear interpolation between neighbouring samples.
+
+    Before the rate is lowered, frequencies that the new rate cannot hold are
+    removed; they would fold back as false tones.
+    """
     if rate == target or len(x) == 0:
         return x.astype(np.float32)
+    if target < rate:
+        spectrum = np.fft.rfft(x)
+        spectrum[np.fft.rfftfreq(len(x), 1.0 / rate) >= target / 2] = 0
+        x = np.fft.irfft(spectrum, len(x))
     n_out = int(round(len(x) * target / rate))
     t = np.arange(n_out) * (rate / target)
     return np.interp(t, np.arange(len(x)), x).astype(np.float32)
@@ -182,9 +190,9 @@ def resample(x: np.ndarray, rate: int, target: int) -> np.ndarray:
 def decode_mono(data: bytes | None, target_rate: int = 16000, max_seconds: float | None = None):
     """Decode a WAV clip to mono float32 at ``target_rate``, optionally cropped; ``None`` if unreadable."""
     info = parse_wav(data)
-    if info["error"] or info["bits_per_sample"] != 16:
+    if info["error"] or info["bits_per_sample"] not in (8, 16, 24, 32):
         return None
-    x = pcm16_samples(data, info).mean(axis=1)
+    x = pcm_samples(data, info).mean(axis=1)
     x = resample(x, info["sample_rate"], target_rate)
     if max_seconds is not None:
         x = x[:int(max_seconds * target_rate)]
@@ -274,11 +282,13 @@ def quality_scores(df: DataFrame, scorer_factory: Callable[[], Callable[[np.ndar
     ``scorer_factory()`` builds the model once per worker; it maps mono
     samples to ``(stoi, pesq, si_sdr)``. Unreadable clips get nulls.
     """
-    from voxtable.operators.batches import cached_model
+    from voxtable.operators.batches import cached_model, model_key
+
+    model = model_key(scorer_factory)
 
     @F.pandas_udf(QUALITY_TYPE)
     def score(audio_bytes: pd.Series) -> pd.DataFrame:
-        scorer = cached_model(scorer_factory)
+        scorer = cached_model(scorer_factory, model)
         out = []
         for v in audio_bytes:
             x = decode_mono(v, rate, max_seconds)

@@ -9,27 +9,36 @@ in the JVM.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from voxtable.operators.layout import spread
+from voxtable.session import ship_package
 
-_MODELS: dict[tuple, object] = {}
+_MODELS: dict[str, object] = {}
 _LOCK = threading.RLock()
 
 
-def cached_model(factory: Callable[..., object], *args, **kwargs) -> object:
-    """Build ``factory(*args, **kwargs)`` once per Python worker process and reuse it."""
-    cells = tuple(repr(c.cell_contents) for c in (getattr(factory, "__closure__", None) or ()))
-    key = (getattr(factory, "__module__", ""), getattr(factory, "__qualname__", repr(factory)),
-           cells, repr(args), repr(sorted(kwargs.items())))
+def model_key(factory: Callable[[], object]) -> str:
+    """A name for what ``factory`` builds, from its code and everything it closes over.
+
+    Made on the driver and sent with the job: in a worker the factory is a new
+    object for each task.
+    """
+    return hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
+
+def cached_model(factory: Callable[[], object], key: str) -> object:
+    """What ``factory()`` built for ``key`` in this Python worker, where it is built once."""
     with _LOCK:
         if key not in _MODELS:
-            _MODELS[key] = factory(*args, **kwargs)
+            _MODELS[key] = factory()
         return _MODELS[key]
 
 
@@ -47,7 +56,7 @@ def task_device(resource: str = "gpu") -> str:
 
 def map_batches(df: DataFrame, fn_factory: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                 output_fields: Sequence[T.StructField], input_columns: Sequence[str] | None = None,
-                drop_columns: Sequence[str] = (), batch_size: int = 256) -> DataFrame:
+                drop_columns: Sequence[str] = (), batch_size: int = 256, tasks: int | None = None) -> DataFrame:
     """Apply a batch function to ``df``, adding its output columns and optionally dropping inputs.
 
     ``fn_factory()`` returns the batch function; it runs once per worker
@@ -55,14 +64,16 @@ def map_batches(df: DataFrame, fn_factory: Callable[[], Callable[[pd.DataFrame],
     ``input_columns`` (all columns by default) with at most ``batch_size`` rows
     and returns a frame with the ``output_fields`` columns, row for row.
     Select only the needed columns first: column pruning stops at a Python node.
+    ``tasks`` fixes how many tasks the rows are dealt to.
     """
     inputs = list(input_columns or df.columns)
     keep = [c for c in df.columns if c not in set(drop_columns)]
     out_schema = T.StructType([df.schema[c] for c in keep] + list(output_fields))
     names = [f.name for f in output_fields]
+    key = model_key(fn_factory)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fn = cached_model(fn_factory)
+        fn = cached_model(fn_factory, key)
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start:start + batch_size]
@@ -72,4 +83,6 @@ def map_batches(df: DataFrame, fn_factory: Callable[[], Callable[[pd.DataFrame],
                     out[n] = result[n].values
                 yield out
 
-    return spread(df).mapInPandas(run, out_schema)
+    if tasks:
+        ship_package(df.sparkSession)
+    return (df.repartition(tasks) if tasks else spread(df)).mapInPandas(run, out_schema)

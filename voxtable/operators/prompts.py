@@ -91,6 +91,18 @@ def render_prompt(df: DataFrame, templates: dict[str, str], template_col: str =
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def read_prompt(prompt: str, templates: dict[str, str]) -> dict[str, str]:
+    """The values that a rendered prompt holds, by placeholder; empty if it comes from none of the templates."""
+    for body in templates.values():
+        names, pattern = [], ""
+        for kind, value in split_template(body):
+            pattern += re.escape(value) if kind == "lit" else "(.*?)"
+            names += [value] if kind == "col" else []
+        if found := re.fullmatch(pattern, prompt, re.DOTALL):
+            return dict(zip(names, found.groups()))
+    return {}
+
+
 def chat_messages(prompt: str | Column) -> Column:
     """The prompt wrapped as one user message: ``array<struct<role, content>>``."""
     p = F.col(prompt) if isinstance(prompt, str) else prompt

@@ -41,6 +41,17 @@ def tagged_with_prompts(corpus: Corpus, spec_name: str = "preset_a", version: st
     return with_t.withColumn("prompt", prompts.render_prompt(with_t, templates))
 
 
+def with_any_prompt(df: DataFrame, templates: dict[str, str], single_speaker: bool = False) -> DataFrame:
+    """``df`` with a version 1 prompt for rows whose version 2 prompt is null.
+
+    Version 1 names noise by its signal-to-noise label, so utterances without
+    an SI-SDR label are described too.
+    """
+    plain = prompts.select_template(df, "v1", single_speaker)
+    chosen = df.withColumn("template_id", F.when(F.col("prompt").isNull(), plain).otherwise(F.col("template_id")))
+    return chosen.withColumn("prompt", prompts.render_prompt(chosen, templates))
+
+
 def select_template(spark: SparkSession, base_dir: str, version: str = "v2",
                     single_speaker: bool = False) -> DataFrame:
     """One of five description templates per utterance from version, speaker mode, name and accent."""
@@ -105,7 +116,8 @@ def describe_utterances(spark: SparkSession, base_dir: str, spec_name: str = "pr
     """Stage 3: template, prompt and one generated description per utterance; described shards written."""
     corpus = Corpus(spark, base_dir)
     spec = read_bin_spec(corpus.bin_specs, spec_name)
-    df = tagged_with_prompts(corpus, spec_name)
+    templates = prompts.read_templates(corpus.prompt_templates)
+    df = with_any_prompt(tagged_with_prompts(corpus, spec_name), templates)
     out = map_batches(df, _row_factory(spec, settings), [T.StructField("text_description", T.StringType())],
                       input_columns=[c for c in GEN_INPUTS if c in df.columns], batch_size=batch_size)
     path = job_output_dir(spark, "describe_utterances")
@@ -139,7 +151,7 @@ def describe_per_speaker(spark: SparkSession, base_dir: str, spec_name: str = "p
         "speaker_shard": parsed["new_shard"], "speaker_name": parsed["voice_name"]})
     with_t = tagged.withColumn("template_id", F.lit("named_v2"))
     templates = prompts.read_templates(corpus.prompt_templates)
-    df = with_t.withColumn("prompt", prompts.render_prompt(with_t, templates))
+    df = with_any_prompt(with_t.withColumn("prompt", prompts.render_prompt(with_t, templates)), templates, single_speaker=True)
     out = map_batches(df, _row_factory(spec, settings), [T.StructField("text_description", T.StringType())],
                       input_columns=[c for c in GEN_INPUTS if c in df.columns], batch_size=1024)
     path = job_output_dir(spark, "describe_per_speaker")
@@ -151,18 +163,20 @@ def describe_remote_endpoint(spark: SparkSession, base_dir: str, spec_name: str
                              settings: str = DEFAULT_SETTINGS, max_concurrency: int = 500) -> DataFrame:
     """Stage 3 through an endpoint client: bounded concurrency, five attempts five seconds apart.
 
-    The client here is the in-process sentence builder; give
+    The client here is the in-process sentence builder, which reads the keywords
+    out of the prompt; give
     :func:`voxtable.operators.generation.remote_generate` an HTTP client
     factory to call a served model.
     """
     corpus = Corpus(spark, base_dir)
     spec = read_bin_spec(corpus.bin_specs, spec_name)
-    df = tagged_with_prompts(corpus, spec_name)
+    templates = prompts.read_templates(corpus.prompt_templates)
+    df = with_any_prompt(tagged_with_prompts(corpus, spec_name), templates)
     builder = _builder_factory(spec, settings)
 
     def client_factory():
         b = builder()
-        return lambda prompt: b.describe({"utt_id": prompt, "prompt": prompt})
+        return lambda prompt: b.describe({"utt_id": prompt, "prompt": prompt} | prompts.read_prompt(prompt, templates))
     return generation.remote_generate(df, client_factory, BUILDER_MODEL, settings, max_concurrency)
 
 
@@ -177,7 +191,8 @@ def describe_until_complete(spark: SparkSession, base_dir: str, spec_name: str =
     """
     corpus = Corpus(spark, base_dir)
     spec = read_bin_spec(corpus.bin_specs, spec_name)
-    df = tagged_with_prompts(corpus, spec_name)
+    templates = prompts.read_templates(corpus.prompt_templates)
+    df = with_any_prompt(tagged_with_prompts(corpus, spec_name), templates)
     latest_rows = curate.latest_per_key(df)
     results_path = job_output_dir(spark, "describe_until_complete") + "/results"
     factory = _builder_factory(spec, settings)
