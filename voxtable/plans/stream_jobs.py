@@ -1,9 +1,8 @@
 """Streaming jobs over a corpus folder, run to completion on what is available.
 
-Each function takes ``(spark, base_dir)``, streams the table's files (the
-corpus folder, filtered to the table's file name) through
-the job with a fresh checkpoint under the shared checkpoint folder, and
-returns the job's final result table.
+Each function takes ``(spark, base_dir)``, streams the table's files through
+the job and returns the job's final result table. Progress is kept beside the
+results: a later call with the same ``output`` folder reads new files only.
 """
 
 from __future__ import annotations
@@ -12,37 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxtable.operators.specs import read_bin_spec
 from voxtable.plans.common import job_output_dir
-from voxtable.session import scratch_path
 from voxtable.sources.tables import Corpus
 from voxtable.streaming import jobs
 
 
-def stream_tag_arriving_annotations(spark: SparkSession, base_dir: str, spec_name: str = "preset_a") -> DataFrame:
+def _files(base_dir: str, table: str) -> str:
+    """A pattern for a table that is one file or a folder of files; streams take no plain path of a file."""
+    return f"{base_dir}/{{{table}}}.parquet"
+
+
+def _progress(output: str) -> str:
+    return f"{output}/_progress"
+
+
+def stream_tag_arriving_annotations(spark: SparkSession, base_dir: str, spec_name: str = "preset_a",
+                                    output: str | None = None) -> DataFrame:
     """Tag annotated rows as they arrive with stored edges, appending them to a tagged table."""
     corpus = Corpus(spark, base_dir)
     spec = read_bin_spec(corpus.bin_specs, spec_name)
-    out = job_output_dir(spark, "stream_tag_arriving_annotations")
-    jobs.run_tagging(spark, base_dir, corpus.utterances.schema, spec, out,
-                     scratch_path(spark, "stream-tag-checkpoint"), pattern="utterances.parquet")
+    out = output or job_output_dir(spark, "stream_tag_arriving_annotations")
+    jobs.run_tagging(spark, _files(base_dir, "utterances"), corpus.utterances.schema, spec, out, _progress(out))
     return spark.read.parquet(out)
 
 
-def stream_daily_annotation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_daily_annotation_counts(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Annotated rows and distinct speakers per day and dataset, late rows counted in their day."""
     schema = Corpus(spark, base_dir).utterances.schema
-    out = job_output_dir(spark, "stream_daily_annotation_counts")
-    jobs.run_daily_counts(spark, base_dir, schema, out, scratch_path(spark, "stream-counts-checkpoint"),
-                          pattern="utterances.parquet")
+    out = output or job_output_dir(spark, "stream_daily_annotation_counts")
+    jobs.run_daily_counts(spark, _files(base_dir, "utterances"), schema, out, _progress(out))
     return jobs.daily_counts(spark, out)
 
 
-def stream_collect_generations(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_collect_generations(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """The current description per utterance and setting from a stream of finished generations."""
     schema = Corpus(spark, base_dir).generations.schema
-    out = job_output_dir(spark, "stream_collect_generations")
-    jobs.run_collect_generations(spark, base_dir, schema, out,
-                                 scratch_path(spark, "stream-generations-checkpoint"),
-                                 pattern="generations.parquet")
+    out = output or job_output_dir(spark, "stream_collect_generations")
+    jobs.run_collect_generations(spark, _files(base_dir, "generations"), schema, out, _progress(out))
     return jobs.current_generations(spark, out)
 
 
