@@ -20,6 +20,7 @@ from voxtable.operators.batches import map_batches
 from voxtable.operators.distributions import quantile_edges
 from voxtable.operators.generation import remote_generate
 from voxtable.operators.prompts import read_prompt, render_prompt
+from voxtable.operators.speakers import speaker_profile
 from voxtable.operators.speech import array_sample_std
 from voxtable.plans import curation_jobs
 from voxtable.plans.describe_jobs import with_any_prompt
@@ -136,3 +137,10 @@ def test_clips_of_every_sample_width_are_decoded(bits, pcm):
     header = struct.pack("<4sI4s4sIHHIIHH4sI", b"RIFF", 36 + len(pcm), b"WAVE", b"fmt ", 16, 1, 1, 16000, 16000 * bits // 8, bits // 8, bits,
                          b"data", len(pcm))
     assert decode_mono(header + pcm).tolist() == [0.0, 0.5, -1.0]
+
+
+def test_speaker_profile_hashes_the_utterances_before_any_sort(spark, sf001):
+    profile = speaker_profile(spark.read.parquet(f"{sf001}/utterances.parquet"))
+    plan = profile._jdf.queryExecution().sparkPlan().toString()
+    below_sorts = plan[plan.rindex("SortAggregate"):] if "SortAggregate" in plan else plan
+    assert "HashAggregate" in below_sorts

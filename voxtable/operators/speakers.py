@@ -35,12 +35,16 @@ def speaker_profile(utterances: DataFrame, keys: Sequence[str] = ("speaker_id",)
     profiles or ``("dataset", "speaker_id")`` when ids repeat across corpora.
     Rows with a null speaker id are left out.
     """
-    keys = list(keys)
+    keys, (*outer, last) = list(keys), order
     rows = utterances.where(F.col(keys[-1]).isNotNull())
-    return rows.groupBy(*keys).agg(
-        F.avg(present_double(pitch_col)).alias("pitch_mean"),
-        first_known(gender_col, order).alias("gender"),
-        F.count(F.lit(1)).alias("n_rows"),
+    # Numbers first: the many rows are hash-aggregated, and only the few groups left are ordered by text.
+    pitch = present_double(pitch_col)
+    groups = rows.groupBy(*dict.fromkeys([*keys, *outer, gender_col])).agg(
+        F.sum(pitch).alias("__pitch"), F.count(pitch).alias("__pitched"), F.count(F.lit(1)).alias("__rows"), F.min(last).alias("__first"))
+    return groups.groupBy(*keys).agg(
+        F.try_divide(F.sum("__pitch"), F.sum("__pitched")).alias("pitch_mean"),
+        first_known(gender_col, [*outer, "__first"]).alias("gender"),
+        F.sum("__rows").alias("n_rows"),
     )
 
 
