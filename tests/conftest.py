@@ -15,7 +15,8 @@ import pytest
 from voxtable.session import build_session
 
 TABLES = ["utterances", "recordings", "frame_tracks", "speakers", "transcript_lines",
-          "exclusion_lines", "generations", "bin_specs", "lexicon", "prompt_templates"]
+          "exclusion_lines", "generations", "bin_specs", "lexicon", "prompt_templates",
+          "partner_utterances", "quality_models"]
 
 
 def data_dir(name: str) -> str:

@@ -100,8 +100,10 @@ def test_builder_marks_bad_and_good_recordings():
 
 
 def test_prompt_is_cut_from_the_decoded_text_by_length(spark):
-    df = spark.createDataFrame([("Say it: A calm voice.", "Say it:")], "full string, prompt string")
-    assert df.select(generation.strip_prompt("full", "prompt")).collect()[0][0] == " A calm voice."
+    df = spark.createDataFrame([(1, "Say it: A calm voice.", "Say it:"), (2, "A voice. Say it:", "Say it:"), (3, "Say it:", "Say it:"),
+                                (4, None, "Say it:"), (5, "A voice.", None)], "id int, raw_output string, prompt string")
+    got = [tuple(r) for r in generation.extract_descriptions(df).orderBy("id").collect()]
+    assert got == [(1, " A calm voice.", 7), (2, "A voice. Say it:", 0), (3, "", 7), (4, None, 0), (5, "A voice.", 0)]
 
 
 class FailsOnceModel:

@@ -69,3 +69,5 @@ def test_canonicalize_columns(spark):
     assert canonicalize_columns(df, "clip", "transcription").columns == ["audio", "text"]
     with pytest.raises(ValueError):
         canonicalize_columns(df, "nope", "transcription")
+    with pytest.raises(ValueError):
+        canonicalize_columns(df.withColumn("text", df.transcription), "clip", "transcription")

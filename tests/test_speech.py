@@ -73,6 +73,7 @@ def test_phonemize_ignores_case_and_unicode_form(spark):
     df = spark.createDataFrame([("u1", "s", 0, text_nfd), ("u2", "s", 1, None), ("u3", "s", 2, "  ")],
                                "utt_id string, shard string, row_index long, text string")
     rows = {r["utt_id"]: r for r in speech.phonemize(df, lex).collect()}
+    assert rows == {r["utt_id"]: r for r in speech.phonemize(df, lex, max_lexicon_bytes=0).collect()}
     assert rows["u1"]["phonemes"] == "zzz ə unknown!"  # smallest of the two entries
     assert rows["u1"]["n_unknown"] == 1
     assert rows["u2"]["phonemes"] is None

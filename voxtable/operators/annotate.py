@@ -1,15 +1,15 @@
 """Stage 1: clips and transcripts to per-utterance measures.
 
 Each clip is decoded once on an executor (Arrow batches, ``mapInPandas``) and
-turned into frame tracks by an estimator backend; everything after that is
-Spark SQL: the pitch, SNR/C50 and speech-duration reductions, the lexicon
-phonemizer (a broadcast join) and the phoneme rate. The audio column is
-dropped before anything is shuffled.
+turned into frame tracks by an estimator backend, and scored for quality in the
+same pass. The tracks are reduced to one row of measures where they are made;
+transcripts are then phonemized and rates computed. Audio and tracks are never
+shuffled after that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxtable.operators import estimators, speech
-from voxtable.operators.audio import decode_mono
+from voxtable.operators.audio import QUALITY_TYPE, SCORED_SECONDS, decode_mono
 from voxtable.operators.batches import cached_model, model_key
 from voxtable.operators.layout import spread
 from voxtable.session import materialize
@@ -47,28 +47,33 @@ class BuiltinEstimator:
 
 
 def frame_tracks(clips: DataFrame, estimator_factory: Callable[[], Callable[[np.ndarray], dict]] = BuiltinEstimator,
-                 keep: tuple[str, ...] = ("utt_id",), audio: str = "audio") -> DataFrame:
-    """Decode every clip once (16 kHz mono) and run the estimator; unreadable clips get null tracks."""
-    keep = list(keep)
-    schema = T.StructType([clips.schema[c] for c in keep] + TRACKS_TYPE)
+                 keep: Sequence[str] = ("utt_id",), audio: str = "audio",
+                 scorer_factory: Callable[[], Callable[[np.ndarray], tuple]] | None = None) -> DataFrame:
+    """Decode every clip once (16 kHz mono) and run the estimator; unreadable clips get null tracks.
 
+    With ``scorer_factory`` the same pass adds ``stoi``, ``pesq`` and ``si_sdr``
+    of each clip's first seconds (null without it, and for unreadable or empty clips).
+    """
+    keep = list(keep)
+    schema = T.StructType([clips.schema[c] for c in keep] + TRACKS_TYPE + QUALITY_TYPE.fields)
+    added = [f.name for f in schema][len(keep):]
     model = model_key(estimator_factory)
+    scorer_model = model_key(scorer_factory) if scorer_factory else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         est = cached_model(estimator_factory, model)
+        score = cached_model(scorer_factory, scorer_model) if scorer_factory else None
         for pdf in batches:
-            out = {c: [] for c in [f.name for f in TRACKS_TYPE]}
+            rows = []
             for data in pdf["__bytes"]:
                 x = decode_mono(data, estimators.RATE)
-                tracks = est(x) if x is not None else None
-                for name in out:
-                    if name == "clip_seconds":
-                        out[name].append(None if x is None else len(x) / estimators.RATE)
-                    else:
-                        out[name].append(None if tracks is None else tracks[name])
+                row = {} if x is None else est(x) | {"clip_seconds": len(x) / estimators.RATE}
+                if score and x is not None and len(x):
+                    row |= zip(QUALITY_TYPE.fieldNames(), score(x[:SCORED_SECONDS * estimators.RATE]))
+                rows.append(row)
             frame = pdf[keep].reset_index(drop=True)
-            for name, values in out.items():
-                frame[name] = values
+            for name in added:
+                frame[name] = pd.Series([row.get(name) for row in rows], dtype=object)
             yield frame
 
     src = spread(clips.select(*keep, F.col(f"{audio}.bytes").alias("__bytes")))
@@ -76,30 +81,29 @@ def frame_tracks(clips: DataFrame, estimator_factory: Callable[[], Callable[[np.
 
 
 def annotate(clips: DataFrame, lexicon: DataFrame, text_col: str = "transcription",
-             keys: tuple[str, ...] = ("utt_id", "split", "shard", "row_index", "speaker_id"),
-             estimator_factory=BuiltinEstimator) -> DataFrame:
-    """Measures per clip: pitch mean/std, SNR, C50, speech duration, phonemes and speaking rate.
+             keys: Sequence[str] = ("utt_id", "split", "shard", "row_index", "speaker_id"),
+             estimator_factory=BuiltinEstimator, scorer_factory=None) -> DataFrame:
+    """Measures per clip: pitch mean/std, SNR, C50, speech duration, phonemes, speaking rate and quality.
 
     The audio is dropped; ``estimator`` names the backend that made the tracks.
+    ``stoi``, ``pesq`` and ``si_sdr`` come from ``scorer_factory`` and are null
+    without one. An unreadable clip keeps its row, with null measures.
     """
     keys = [k for k in keys if k in clips.columns]
-    # Tracks are written once to shared scratch storage: the three reductions
-    # read them without re-running the estimator.
-    tracks = materialize(frame_tracks(clips, estimator_factory, keep=tuple(keys)), "frame_tracks")
-    pitch = speech.pitch_stats(tracks.select("utt_id", "f0", "periodicity"))
-    snr = speech.masked_snr_c50(tracks.select("utt_id", F.coalesce("snr_frames", F.array().cast("array<float>")).alias("snr_frames"),
-                                              F.coalesce("c50_frames", F.array().cast("array<float>")).alias("c50_frames"),
-                                              F.coalesce("segments", F.array().cast(TRACKS_TYPE[4].dataType)).alias("segments")))
-    base = tracks.select(*keys, speech.speech_duration("segments").alias("speech_duration"), "clip_seconds")
-    phon = speech.phonemize(clips.select("utt_id", text_col), lexicon, text_col=text_col, keys=("utt_id",))
-    measures = (base.join(pitch.drop("n_frames"), "utt_id", "left")
-                .join(snr.drop("n_kept"), "utt_id", "left")
-                .join(phon.drop("n_unknown"), "utt_id", "left"))
-    duration = F.when(F.col("clip_seconds").isNull(), F.lit(None)).otherwise(F.col("speech_duration"))
-    texts = clips.select("utt_id", text_col)
-    return (measures.join(texts, "utt_id", "left")
-            .select(*keys, text_col, "utterance_pitch_mean", "utterance_pitch_std",
-                    F.col("snr").cast("float").alias("snr"), F.col("c50").cast("float").alias("c50"),
-                    speech.phoneme_rate("phonemes", duration).alias("speaking_rate"), "phonemes",
-                    duration.alias("speech_duration"),
-                    F.lit(getattr(estimator_factory, "name", "custom")).alias("estimator")))
+    tracks = frame_tracks(clips, estimator_factory, [*keys, text_col], scorer_factory=scorer_factory)
+    snr, c50, _ = speech.masked_means()
+    readable = F.col("clip_seconds").isNotNull()
+    # Frame tracks are reduced in the task that made them; only one short row per clip goes on.
+    measures = tracks.withColumn("__f0", speech.interpolate_unvoiced("f0", "periodicity")).select(
+        *keys, text_col,
+        speech.array_mean(F.col("__f0")).alias("utterance_pitch_mean"),
+        speech.array_sample_std(F.col("__f0")).alias("utterance_pitch_std"),
+        F.when(readable, snr).cast("float").alias("snr"),
+        F.when(readable, c50).cast("float").alias("c50"),
+        F.when(readable, speech.speech_duration("segments")).alias("speech_duration"), *QUALITY_TYPE.fieldNames())
+    measures = materialize(measures, "clip_measures")
+    spoken = speech.phonemize(measures, lexicon, text_col, keys=measures.columns)
+    return spoken.select(
+        *keys, text_col, "utterance_pitch_mean", "utterance_pitch_std", "snr", "c50",
+        speech.phoneme_rate("phonemes", "speech_duration").alias("speaking_rate"), "phonemes", "speech_duration",
+        *QUALITY_TYPE.fieldNames(), F.lit(getattr(estimator_factory, "name", "custom")).alias("estimator"))

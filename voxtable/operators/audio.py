@@ -261,6 +261,43 @@ QUALITY_TYPE = T.StructType([T.StructField("stoi", T.FloatType()), T.StructField
                              T.StructField("si_sdr", T.FloatType())])
 
 
+# A quality model hears at most this much of a clip.
+SCORED_SECONDS = 15
+
+
+class FilterScorer:
+    """A small quality model: one filter for each score, moved over 16 kHz samples.
+
+    ``models`` holds a row (``score``, ``kernel``, ``gain``, ``bias``, ``low``,
+    ``high``) for each of stoi, pesq and si_sdr. The mean of a filter's positive responses, every
+    10 ms, sets a point on a logistic curve from ``low`` to ``high``. A clip
+    shorter than the filter is filled up with silence.
+    """
+
+    hop = 160
+
+    def __init__(self, models: Sequence[dict]):
+        by_score = {m["score"]: m for m in models}
+        self.models = [by_score[name] for name in QUALITY_TYPE.fieldNames()]
+        self.kernels = [np.asarray(m["kernel"], np.float64) for m in self.models]
+
+    def __call__(self, x: np.ndarray) -> tuple:
+        scores = []
+        for m, kernel in zip(self.models, self.kernels):
+            padded = np.pad(x, (0, max(0, len(kernel) - len(x))))
+            windows = np.lib.stride_tricks.sliding_window_view(padded, len(kernel))[::self.hop]
+            level = np.maximum(windows @ kernel, 0).mean()
+            scores.append(float(m["low"] + (m["high"] - m["low"]) / (1 + np.exp(-(m["gain"] * level + m["bias"])))))
+        return tuple(scores)
+
+
+def filter_scorer(quality_models: DataFrame) -> Callable[[], FilterScorer]:
+    """A factory of the :class:`FilterScorer` that a table of one row per score describes."""
+    wanted = quality_models.where(F.col("score").isin(QUALITY_TYPE.fieldNames()))
+    models = [r.asDict() for r in wanted.orderBy("score").collect()]
+    return lambda: FilterScorer(models)
+
+
 def onnx_quality_scorer(model_path: str) -> Callable[[np.ndarray], tuple]:
     """A scorer from an ONNX model taking ``(1, samples)`` float32 at 16 kHz and returning three scores."""
     import onnxruntime
@@ -275,7 +312,7 @@ def onnx_quality_scorer(model_path: str) -> Callable[[np.ndarray], tuple]:
 
 
 def quality_scores(df: DataFrame, scorer_factory: Callable[[], Callable[[np.ndarray], tuple]],
-                   max_seconds: float = 15.0, rate: int = 16000, audio: str = "audio",
+                   max_seconds: float = SCORED_SECONDS, rate: int = 16000, audio: str = "audio",
                    key: str = "utt_id") -> DataFrame:
     """STOI, PESQ and SI-SDR per clip from a no-reference scorer, on the first ``max_seconds`` at ``rate``.
 

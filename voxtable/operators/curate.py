@@ -1,7 +1,7 @@
 """Curation: keeping the latest annotation, dropping incomplete or excluded rows.
 
-Deduplication is an aggregation per key with ``max_by`` over an ordering
-struct, which Spark partially aggregates before the shuffle; no window sorts a
+Deduplication is an aggregation per key, the ``max`` of each row as a struct
+that begins with its ordering columns, which Spark partially aggregates before the shuffle; no window sorts a
 whole key group. Exclusion sets and speaker lists are small derived tables
 joined by key (broadcast when their measured size allows).
 """
@@ -29,14 +29,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("utt_id",),
     order gives the same table.
     """
     keys = list(keys)
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
     # Rows tied on ``order`` but not equal are broken by their remaining values,
-    # so the pick never depends on task order.
-    rest = [c for c in cols if c not in order and c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    out = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("__row"))
-    return out.select(*[F.col("__row")[c].alias(c) for c in cols])
+    # so the pick never depends on task order. The greatest row is the result
+    # itself: every column travels once.
+    values = [*order, *[c for c in df.columns if c not in order and c not in keys]]
+    out = df.groupBy(*keys).agg(F.max(F.struct(*values)).alias("__row"))
+    return out.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
 
 
 def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("utt_id",),
@@ -47,12 +45,17 @@ def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str] = (
 
 
 def canonicalize_columns(df: DataFrame, audio_col: str = "audio", text_col: str = "text") -> DataFrame:
-    """Rename the chosen audio and transcript columns to ``audio`` and ``text`` so corpora can be pooled."""
-    renames = {c: n for c, n in ((audio_col, "audio"), (text_col, "text")) if c != n}
-    missing = [c for c in renames if c not in df.columns]
-    if missing:
-        raise ValueError(f"no column named {missing}")
-    return df.withColumnsRenamed(renames)
+    """Rename the chosen audio and transcript columns to ``audio`` and ``text`` so corpora can be pooled.
+
+    Names match exactly. A chosen column that does not exist is an error, and
+    so is a new name that another column bears already.
+    """
+    renames = {audio_col: "audio", text_col: "text"}
+    missing = [c for c in (audio_col, text_col) if c not in df.columns]
+    taken = [n for c, n in renames.items() if c != n and n in df.columns]
+    if missing or taken or audio_col == text_col:
+        raise ValueError(f"cannot rename {renames}: missing columns {missing}, names in use {taken}")
+    return df.toDF(*[renames.get(c, c) for c in df.columns])
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str] = ("snr", "c50")) -> DataFrame:

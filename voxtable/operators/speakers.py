@@ -43,7 +43,7 @@ def speaker_profile(utterances: DataFrame, keys: Sequence[str] = ("speaker_id",)
         F.sum(pitch).alias("__pitch"), F.count(pitch).alias("__pitched"), F.count(F.lit(1)).alias("__rows"), F.min(last).alias("__first"))
     return groups.groupBy(*keys).agg(
         F.try_divide(F.sum("__pitch"), F.sum("__pitched")).alias("pitch_mean"),
-        first_known(gender_col, [*outer, "__first"]).alias("gender"),
+        first_known(gender_col, [*outer, "__first", gender_col]).alias("gender"),
         F.sum("__rows").alias("n_rows"),
     )
 

@@ -88,7 +88,9 @@ def tag_stored(utterances: DataFrame, spec: BinSpec,
         if entry is None:
             continue
         src = entry.source_column or KEYWORD_SOURCES[kw]
-        exprs[kw] = label_at(bin_index_literal(src, entry.edges), entry.labels)
+        # Edges are null where a fit found no value.
+        idx = bin_index_literal(src, entry.edges) if entry.edges is not None else F.lit(None).cast("int")
+        exprs[kw] = label_at(idx, entry.labels)
     if "pitch" in keywords and spec.groups("pitch"):
         profile = speaker_profile(utterances, keys=speaker_keys)
         labelled = label_speakers_stored(profile, spec, index_col=None)

@@ -122,6 +122,12 @@ def separate_vocals(spark: SparkSession, base_dir: str) -> DataFrame:
     return audio.separate_vocals(Corpus(spark, base_dir).recordings)
 
 
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted STOI, PESQ and SI-SDR of every clip's first 15 seconds, without a clean reference."""
+    corpus = Corpus(spark, base_dir)
+    return audio.quality_scores(corpus.recordings, audio.filter_scorer(corpus.quality_models))
+
+
 # DuckDB statements of what these jobs return, over the corpus tables
 # registered as views under their names.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxtable.functions.binning import bin_index_literal, label_at
 from voxtable.operators import curate, generation, prompts, tagging
 from voxtable.operators.batches import map_batches
 from voxtable.operators.specs import read_bin_spec
@@ -96,6 +97,35 @@ def describe_queue(spark: SparkSession, base_dir: str, settings: str = DEFAULT_S
     return latest.select("utt_id", "template_id", "prompt")
 
 
+def requeue_changed_descriptions(spark: SparkSession, base_dir: str, old_spec: str = "preset_a", new_spec: str = "preset_b",
+                                 settings: str = DEFAULT_SETTINGS) -> DataFrame:
+    """Keywords of described utterances that differ between two bin specs, one row for each.
+
+    Compared are the measures without groups that have stored edges in both
+    specs, on each utterance's latest annotation. The utterances found are
+    written once each as the queue of the next generation run.
+    """
+    corpus = Corpus(spark, base_dir)
+    old, new = (read_bin_spec(corpus.bin_specs.where("group_value IS NULL AND edges IS NOT NULL"), name)
+                for name in (old_spec, new_spec))
+    described = generation.finished_keys(corpus.generations, settings)
+    latest = curate.latest_per_key(corpus.utterances.join(described, "utt_id", "left_semi"))
+
+    def label(entry):
+        return label_at(bin_index_literal(entry.source_column, entry.edges), entry.labels)
+
+    labels = [F.struct(F.lit(m).alias("measure"), label(old.get(m)).alias("old_label"), label(new.get(m)).alias("new_label"))
+              for m in old.measures() if new.get(m)]
+    if not labels:
+        raise ValueError(f"bin specs {old_spec!r} and {new_spec!r} share no measure with stored edges")
+    changed = latest.select("utt_id", F.inline(F.array(*labels))).where("old_label <> new_label")
+    out_dir = job_output_dir(spark, "requeue_changed_descriptions")
+    changed.write.parquet(f"{out_dir}/changes")
+    changes = spark.read.schema(changed.schema).parquet(f"{out_dir}/changes")
+    changes.select("utt_id", F.lit(settings).alias("settings_hash")).distinct().write.parquet(f"{out_dir}/queue")
+    return changes
+
+
 def _builder_factory(spec, settings):
     noise = spec.get("sdr_noise") or spec.get("noise")
     reverb = spec.get("reverberation")
@@ -118,25 +148,14 @@ def describe_utterances(spark: SparkSession, base_dir: str, spec_name: str = "pr
     spec = read_bin_spec(corpus.bin_specs, spec_name)
     templates = prompts.read_templates(corpus.prompt_templates)
     df = with_any_prompt(tagged_with_prompts(corpus, spec_name), templates)
-    out = map_batches(df, _row_factory(spec, settings), [T.StructField("text_description", T.StringType())],
+    out = map_batches(df, generation.description_column(_builder_factory(spec, settings)), [T.StructField("text_description", T.StringType())],
                       input_columns=[c for c in GEN_INPUTS if c in df.columns], batch_size=batch_size)
+    out = out.withColumn("text_description", generation.strip_prompt("text_description", "prompt"))
     path = job_output_dir(spark, "describe_utterances")
     write_parquet_shards(out, path)
     return read_parquet_shards(spark, path, out.schema)
 
 
-def _row_factory(spec, settings):
-    build = _builder_factory(spec, settings)
-
-    def factory():
-        gen = build()
-
-        def fn(pdf):
-            return pd.DataFrame({"text_description": gen(pdf)})
-        return fn
-    return factory
-
-
 def describe_per_speaker(spark: SparkSession, base_dir: str, spec_name: str = "preset_a",
                          settings: str = DEFAULT_SETTINGS, pattern: str = "*_voice_*.parquet") -> DataFrame:
     """Stage 3 over per-speaker shards: named v2 prompts from the speaker parsed off the shard name.
@@ -152,8 +171,9 @@ def describe_per_speaker(spark: SparkSession, base_dir: str, spec_name: str = "p
     with_t = tagged.withColumn("template_id", F.lit("named_v2"))
     templates = prompts.read_templates(corpus.prompt_templates)
     df = with_any_prompt(with_t.withColumn("prompt", prompts.render_prompt(with_t, templates)), templates, single_speaker=True)
-    out = map_batches(df, _row_factory(spec, settings), [T.StructField("text_description", T.StringType())],
+    out = map_batches(df, generation.description_column(_builder_factory(spec, settings)), [T.StructField("text_description", T.StringType())],
                       input_columns=[c for c in GEN_INPUTS if c in df.columns], batch_size=1024)
+    out = out.withColumn("text_description", generation.strip_prompt("text_description", "prompt"))
     path = job_output_dir(spark, "describe_per_speaker")
     write_parquet_shards(out, path, shard_col="speaker_shard")
     return read_parquet_shards(spark, path, out.schema)
@@ -355,3 +375,19 @@ STALE_GENERATIONS_SQL = """
 SELECT settings_hash, model, count(*) AS n_rows, count(DISTINCT utt_id) AS n_ids
 FROM generations WHERE utt_id NOT IN (SELECT utt_id FROM utterances) GROUP BY ALL
 """
+
+REQUEUE_CHANGED_DESCRIPTIONS_SQL = """
+WITH d AS (SELECT DISTINCT utt_id FROM generations WHERE settings_hash = '5f1c0a9e2b7d4c31'
+             AND text_description IS NOT NULL AND regexp_replace(text_description, '^\\s+|\\s+$', '', 'g') <> ''),
+u AS (SELECT * FROM utterances SEMI JOIN d USING (utt_id)
+      QUALIFY row_number() OVER (PARTITION BY utt_id ORDER BY annotated_at DESC, shard DESC, row_index DESC) = 1),
+x AS (SELECT utt_id, unnest([{'measure': 'noise', 'v': snr}, {'measure': 'reverberation', 'v': c50},
+                             {'measure': 'speech_monotony', 'v': utterance_pitch_std}], recursive := true) FROM u),
+s AS (SELECT spec_name, measure, edges, labels FROM bin_specs WHERE group_value IS NULL AND edges IS NOT NULL),
+l AS (SELECT utt_id, x.measure, spec_name,
+        labels[len(list_filter(edges[2:len(edges) - 1], lambda e: e < CAST(v AS DOUBLE))) + 1] AS label
+      FROM x JOIN s ON s.measure = x.measure WHERE isfinite(v))
+SELECT a.utt_id, a.measure, a.label AS old_label, b.label AS new_label
+FROM l a JOIN l b ON a.utt_id = b.utt_id AND a.measure = b.measure
+WHERE a.spec_name = 'preset_a' AND b.spec_name = 'preset_b' AND a.label <> b.label
+"""

@@ -8,11 +8,11 @@ without a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxtable.functions.binning import bin_index_literal
-from voxtable.functions.measures import is_present
+from voxtable.functions.measures import is_present, present_double
 from voxtable.operators.binning import fit_bin_edges
 from voxtable.operators.specs import read_bin_spec
 from voxtable.sources.tables import Corpus
@@ -57,6 +57,26 @@ def speaking_rate_keyword_counts(spark: SparkSession, base_dir: str, k: int = 7,
                          F.lit(fit.hi).cast("double").alias("hi"))
 
 
+def annotation_drift_by_day(spark: SparkSession, base_dir: str, measures=("snr", "c50", "speaking_rate")) -> DataFrame:
+    """Each day's mean measures beside the mean over the whole dataset, to spot a change of estimator or pipeline.
+
+    Days are of ``annotated_at``; late rows count on their own day. Missing
+    values are left out of a mean.
+    """
+    x = {m: present_double(m) for m in measures}
+    days = (Corpus(spark, base_dir).utterances.groupBy("dataset", F.to_date("annotated_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 *[F.sum(x[m]).alias(f"{m}_sum") for m in measures], *[F.count(x[m]).alias(f"{m}_n") for m in measures]))
+    # The corpus means come from the days' sums, so the utterances are read once.
+    dataset = Window.partitionBy("dataset")
+    means = []
+    for m in measures:
+        total, n = F.col(f"{m}_sum"), F.col(f"{m}_n")
+        means += [F.try_divide(total, n).alias(f"{m}_mean"),
+                  F.try_divide(F.sum(total).over(dataset), F.sum(n).over(dataset)).alias(f"{m}_corpus_mean")]
+    return days.select("dataset", "day", "n_rows", *means)
+
+
 SPEAKING_RATE_KEYWORD_COUNTS_SQL = """
 WITH cleaned AS (
   SELECT CAST(speaking_rate AS DOUBLE) AS x FROM utterances
@@ -72,3 +92,16 @@ SELECT CAST(b.i AS INTEGER) AS bin, labels.labels[b.i + 1] AS label,
 FROM range(0, 7) AS b(i), labels, inner_edges
 ORDER BY bin
 """
+
+ANNOTATION_DRIFT_BY_DAY_SQL = """
+WITH u AS (SELECT dataset, CAST(annotated_at AS DATE) AS day,
+             CASE WHEN isfinite(snr) THEN CAST(snr AS DOUBLE) END AS snr,
+             CASE WHEN isfinite(c50) THEN CAST(c50 AS DOUBLE) END AS c50,
+             CASE WHEN isfinite(speaking_rate) THEN CAST(speaking_rate AS DOUBLE) END AS rate FROM utterances),
+a AS (SELECT dataset, avg(snr) AS snr, avg(c50) AS c50, avg(rate) AS rate FROM u GROUP BY dataset)
+SELECT u.dataset, u.day, count(*) AS n_rows,
+       avg(u.snr) AS snr_mean, any_value(a.snr) AS snr_corpus_mean,
+       avg(u.c50) AS c50_mean, any_value(a.c50) AS c50_corpus_mean,
+       avg(u.rate) AS speaking_rate_mean, any_value(a.rate) AS speaking_rate_corpus_mean
+FROM u JOIN a ON u.dataset = a.dataset GROUP BY u.dataset, u.day
+"""

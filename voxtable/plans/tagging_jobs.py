@@ -131,6 +131,26 @@ def tag_keywords_per_shard(spark: SparkSession, base_dir: str, spec_name: str =
     return read_parquet_shards(spark, f"{out_dir}/shards", tagged.schema)
 
 
+def tag_keywords_pooled(spark: SparkSession, base_dir: str, spec_name: str = "fit_default") -> DataFrame:
+    """Stage 2 over two corpora pooled: bins fitted on both together, one tagged output for each dataset.
+
+    Providers number their speakers on their own, so a speaker is a
+    (dataset, speaker_id) pair. The fitted edges are saved beside the outputs.
+    """
+    corpus = Corpus(spark, base_dir)
+    columns = ["dataset", "utt_id", "split", "shard", "row_index", "speaker_id", "gender", "text"]
+    measures = ["utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", "speaking_rate"]
+    partner = corpus.partner_utterances.withColumnRenamed("transcript", "text")
+    pool = corpus.utterances.select(columns + measures).unionByName(partner.select(columns + measures))
+    tagged, entries = tagging.tag_fitted(pool, read_bin_spec(corpus.bin_specs, spec_name),
+                                         speaker_keys=("dataset", "speaker_id"))
+    tagged = tagged.select(*columns, tagging.RATE_VALUE_COL, "speaking_rate", "noise", "reverberation", "speech_monotony", "pitch")
+    out_dir = job_output_dir(spark, "tag_keywords_pooled")
+    save_bin_spec(spec_to_frame(spark, f"{spec_name}_pooled", entries), f"{out_dir}/bin_spec")
+    write_parquet_shards(tagged, f"{out_dir}/datasets", shard_col="dataset")
+    return read_parquet_shards(spark, f"{out_dir}/datasets", tagged.schema)
+
+
 def keyword_profile_by_split(spark: SparkSession, base_dir: str, spec_name: str = "preset_a") -> DataFrame:
     """Share of each (noise, reverberation) keyword pair within every dataset and split."""
     corpus = Corpus(spark, base_dir)

@@ -51,9 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def unique_name(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this run and call."""
-    return f"{checkpoint_root(spark)}/voxtable-{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
+    return f"{checkpoint_root(spark)}/voxtable-{_RUN_ID}/{unique_name(name)}"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -64,14 +68,28 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/voxtable-output"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path`` (one filesystem call on the driver, no job)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _hadoop_path(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder; none if it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def materialize_sized(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning the written size in bytes."""
     spark = df.sparkSession

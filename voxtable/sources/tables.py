@@ -14,6 +14,7 @@ from voxtable.session import ship_package
 CORPUS_TABLES = (
     "utterances", "recordings", "frame_tracks", "speakers", "transcript_lines",
     "exclusion_lines", "generations", "bin_specs", "lexicon", "prompt_templates",
+    "partner_utterances", "quality_models",
 )
 
 

@@ -11,7 +11,8 @@ loses nor repeats a row:
   the batch id (rewritten whole on replay), and the current counts are an
   aggregation over the partials, so late rows update their own day;
 * collecting generations writes each batch's best row per key into its batch
-  partition, and the keyed table is the best row per key over all batches.
+  partition, and then merges the new batches into a keyed table, whose
+  versions are named by the last batch they hold.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from voxtable.functions.binning import bin_index_literal, label_at
 from voxtable.functions.text import strip_ws
 from voxtable.operators.specs import BinSpec
 from voxtable.operators.tagging import RATE_VALUE_COL
+from voxtable.session import folder_names, path_exists, unique_name
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, pattern: str | None = None,
@@ -105,15 +107,38 @@ def _best(df: DataFrame) -> DataFrame:
 
 def run_collect_generations(spark: SparkSession, source: str, schema: T.StructType, output: str,
                             checkpoint: str, pattern: str | None = None) -> None:
-    """Per micro-batch: the best finished row per (utt_id, settings_hash), written by batch id."""
+    """Upsert arriving generations into a table keyed by (utt_id, settings_hash).
+
+    Micro-batches are kept as changes; once the stream has read what is
+    available, changes newer than the table are merged into its next version.
+    """
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(_best(batch), output, epoch)
+        _write_epoch(_best(batch), f"{output}/changes", epoch)
 
     q = (read_stream(spark, source, schema, pattern).writeStream.foreachBatch(per_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    _merge_changes(spark, output)
+
+
+def _newest_version(spark: SparkSession, output: str) -> tuple[int, str | None]:
+    """The newest complete version of the keyed table: the last batch it holds and its folder (-1 without one)."""
+    folders = [f"{output}/table/{n}" for n in folder_names(spark, f"{output}/table")]
+    complete = [(int(f.rsplit("-", 2)[1]), f) for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+    return max(complete, default=(-1, None))
+
+
+def _merge_changes(spark: SparkSession, output: str) -> None:
+    merged, table = _newest_version(spark, output)
+    batches = [int(n.split("=")[1]) for n in folder_names(spark, f"{output}/changes") if n.startswith("batch_id=")]
+    if max(batches, default=-1) <= merged:
+        return
+    rows = spark.read.parquet(f"{output}/changes").where(F.col("batch_id") > merged).drop("batch_id")
+    if table:
+        rows = rows.unionByName(spark.read.parquet(table))
+    _best(rows).write.parquet(f"{output}/table/{unique_name(f'upto-{max(batches)}')}")
 
 
 def current_generations(spark: SparkSession, output: str) -> DataFrame:
-    """The keyed table: per (utt_id, settings_hash) the latest non-empty description over all batches."""
-    return _best(spark.read.parquet(output).drop("batch_id"))
+    """The keyed table: per (utt_id, settings_hash) the latest non-empty description."""
+    return spark.read.parquet(_newest_version(spark, output)[1])
