@@ -9,7 +9,7 @@ import pytest
 
 from voxtable.functions.wav import encode_pcm16
 from voxtable.operators.audio import FilterScorer
-from voxtable.plans import recording_jobs, tagging_jobs
+from voxtable.plans import audio_jobs, recording_jobs, tagging_jobs
 
 CLIP = "utt_id string, split string, shard string, row_index long, speaker_id long, transcription string, audio struct<bytes:binary,path:string>"
 
@@ -98,3 +98,15 @@ def test_equal_speaker_ids_of_two_corpora_stay_apart(spark, sf001, tmp_path):
            for r in tagging_jobs.tag_keywords_pooled(spark, base).collect()}
     assert got == {("own", "a"): ("very low pitch", "very slow", 0.0), ("own", "b"): (None, "very fast", 7.0),
                    ("partner", "a"): ("very high pitch", "steady pace", 3.5)}
+
+
+def test_clips_of_one_name_are_all_exported(spark, tmp_path):
+    clips = [("a", "train", "s", 0, 1, None, (b"one", "x/a.wav")), ("b", "train", "s", 1, 1, None, (b"two", "y/a.wav"))]
+    write(spark, str(tmp_path), "recordings", clips, CLIP)
+    spark.conf.set("spark.voxtable.outputDir", str(tmp_path / "out"))
+    try:
+        rows = audio_jobs.export_audio_sample(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.voxtable.outputDir")
+    assert [(r["out_name"], r["n_bytes"]) for r in rows] == [("a.wav", 3)] * 2
+    assert sorted(p.read_bytes() for p in (tmp_path / "out").rglob("a.wav")) == [b"one", b"two"]

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from voxtable.functions.text import basename, export_file_name
 from voxtable.operators.layout import spread
+from voxtable.session import open_filesystem
 from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm_samples,
                                     wav_duration, wav_info)
 
@@ -98,20 +99,13 @@ def resolve_audio(df: DataFrame, files: DataFrame | None = None, audio: str = "a
     return out.select(key, "bytes", "source", F.length("bytes").cast("bigint").alias("n_bytes"))
 
 
-def _filesystem(folder: str):
-    from pyarrow import fs
-    if "://" in folder:
-        return fs.FileSystem.from_uri(folder)
-    return fs.LocalFileSystem(), os.path.abspath(folder)
-
-
 def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
                 keep: Sequence[str] = ()) -> DataFrame:
     """Write each row's bytes to ``folder/name`` on executors; returns ``(keep..., name, n_bytes)``.
 
     A file is written to a temporary name and moved into place, so a reader
     never sees half a file. A file that already exists (from a retried task or
-    an earlier run) is kept when its size matches and is an error otherwise;
+    an earlier run) is kept when its content matches and is an error otherwise;
     nothing is overwritten or deleted. Rows with an empty name or no bytes
     write nothing (``n_bytes`` 0).
     """
@@ -119,7 +113,7 @@ def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
-        filesystem, root = _filesystem(folder)
+        filesystem, root = open_filesystem(folder)
         for pdf in batches:
             sizes = []
             for name, data in zip(pdf[name_col], pdf[bytes_col]):
@@ -129,8 +123,8 @@ def write_files(df: DataFrame, folder: str, name_col: str, bytes_col: str,
                 target = f"{root}/{name}"
                 existing = filesystem.get_file_info(target)
                 if existing.type != fs.FileType.NotFound:
-                    # Written by an earlier attempt or run: keep it if it is the same size.
-                    if existing.size != len(data):
+                    # Written by an earlier attempt or run: keep it if it is the same.
+                    if existing.size != len(data) or filesystem.open_input_stream(target).read() != bytes(data):
                         raise FileExistsError(f"{target} exists with other content")
                     sizes.append(len(data))
                     continue

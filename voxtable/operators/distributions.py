@@ -1,9 +1,8 @@
 """Distribution-based binning and reports: equal-frequency labels and histograms.
 
 Equal-frequency labels use exact linearly interpolated quantiles per group
-(:mod:`voxtable.operators.ranks`): one ``percentile`` aggregation while the
-largest group is under a checked bound, selection by rank beyond it, so a
-shard holding a third of the corpus is spread over many tasks. Corpus-wide approximate quantiles use
+(:mod:`voxtable.operators.ranks`), selected by rank, so a shard holding a third
+of the corpus is spread over many tasks. Corpus-wide approximate quantiles use
 ``percentile_approx``, whose sketch is bounded whatever the data size.
 """
 
@@ -18,7 +17,7 @@ from voxtable.functions.binning import bin_index_array, bin_index_literal, label
 from voxtable.functions.measures import present_double
 from voxtable.operators.binning import clip_condition
 from voxtable.operators.lookup import derived_lookup, join_lookup
-from voxtable.operators.ranks import MAX_BUFFERED_GROUP, exact_quantiles
+from voxtable.operators.ranks import exact_quantiles
 
 # Seven speaking-rate labels for equal-frequency relabelling, slowest first.
 RATE_QUANTILE_LABELS = ["very slowly", "slowly", "slightly slowly", "moderate speed",
@@ -26,14 +25,14 @@ RATE_QUANTILE_LABELS = ["very slowly", "slowly", "slightly slowly", "moderate sp
 
 
 def quantile_edges(df: DataFrame, value_col: str, group: Sequence[str], q: int = 7,
-                   decimals: int = 9, max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
+                   decimals: int = 9) -> DataFrame:
     """Per group, ``q + 1`` edges: exact quantiles at ``i / q``, or equal width on ties.
 
     If any two quantile edges are equal once rounded the group falls back to ``q``
     equal-width bins from min to max. Edges are rounded to ``decimals``.
     """
     probs = [i / q for i in range(q + 1)]
-    stats = exact_quantiles(df, value_col, list(group), probs, max_buffered).select(
+    stats = exact_quantiles(df, value_col, list(group), probs).select(
         *group, F.col("quantiles").alias("__qs"), F.col("quantiles")[0].alias("__min"),
         F.col("quantiles")[q].alias("__max"))
     tied = F.size(F.array_distinct(F.transform("__qs", lambda e: F.round(e, decimals)))) < q + 1
@@ -47,15 +46,13 @@ def quantile_edges(df: DataFrame, value_col: str, group: Sequence[str], q: int =
 
 def quantile_labels(df: DataFrame, value_col: str = "speaking_rate", group: Sequence[str] = ("shard",),
                     labels: Sequence[str] = tuple(RATE_QUANTILE_LABELS), decimals: int = 9,
-                    index_col: str = "bin", label_col: str = "label",
-                    max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
+                    index_col: str = "bin", label_col: str = "label") -> DataFrame:
     """Label each row with its equal-frequency bin within its group (right-closed, min in bin 0).
 
     Rows with a null or NaN value get null labels and do not count.
     """
     group = list(group)
-    edges = derived_lookup(quantile_edges(df, value_col, group, len(labels), decimals, max_buffered),
-                           "quantile_edges")
+    edges = derived_lookup(quantile_edges(df, value_col, group, len(labels), decimals), "quantile_edges")
     joined = df.join(edges.withColumnRenamed("edges", "__edges"), on=group, how="left")
     idx = bin_index_array(F.round(present_double(value_col), decimals), "__edges")
     return joined.withColumns({index_col: idx, label_col: label_at(idx, list(labels))}).drop("__edges")

@@ -21,9 +21,6 @@ PLACEHOLDERS = ("speaker_name", "gender", "accent", "pitch", "speaking_rate", "n
 # Accent values that mean "unknown" (both spellings occur in corpora).
 UNKNOWN_ACCENTS = ("Unindentified", "Unidentified")
 
-# A template table is a handful of rows; more than this is not one.
-MAX_TEMPLATES = 1000
-
 
 def select_template(df: DataFrame, version: str = "v2", single_speaker: bool = False,
                     name_col: str = "speaker_name", accent_col: str = "accent") -> Column:
@@ -74,10 +71,8 @@ def template_expr(parts: list[tuple[str, str]], available: Sequence[str]) -> Col
 
 
 def read_templates(templates: DataFrame) -> dict[str, str]:
-    rows = templates.select("template_id", "body").limit(MAX_TEMPLATES + 1).collect()
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} prompt templates")
-    return {r["template_id"]: r["body"] for r in rows}
+    """Bodies by template id, from a table written by hand."""
+    return {r["template_id"]: r["body"] for r in templates.select("template_id", "body").collect()}
 
 
 def render_prompt(df: DataFrame, templates: dict[str, str], template_col: str = "template_id",

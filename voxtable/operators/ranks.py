@@ -1,143 +1,60 @@
 """Exact order statistics per group without holding a group in one task.
 
-``percentile`` keeps a group's distinct values in one aggregation buffer, so
-a shard holding a third of the corpus would sit in one task. The functions
-here measure the largest group first and use ``percentile`` only under a
-bound; beyond it the values
-are range-partitioned by ``(group, value)``, so a large group spans many
-tasks, and numbered within each sorted partition. Per-partition counts (a
-small table: at most partitions plus groups rows) give each partition's offset
-within its group through a window, and only the rows at the needed ranks are
-picked out by a join. Nothing passes through the driver.
+A shard may hold a third of the corpus, so values are not gathered by group.
+Equal values are counted first; the distinct ones are range-partitioned by
+``(group, value)``, which spreads a large group over many tasks. Running counts
+within each partition, plus the counts of the partitions before it, say which
+ranks every value covers, and one aggregation picks the values asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voxtable.functions.measures import present_double
-from voxtable.operators.layout import parallelism
-from voxtable.operators.lookup import derived_lookup
-from voxtable.session import materialize, ship_package
-
-
-def ranked_values(df: DataFrame, value_col: str, group: Sequence[str]) -> DataFrame:
-    """Present values as ``(group..., __x, __pid, __i)``: partition id and index within the group's run."""
-    group = list(group)
-    ship_package(df.sparkSession)
-    x = present_double(value_col)
-    vals = df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
-    n = max(parallelism(df), 1)
-    ordered = (vals.repartitionByRange(n, *group, "__x").sortWithinPartitions(*group, "__x")
-               .withColumn("__pid", F.spark_partition_id()))
-    schema = T.StructType(list(ordered.schema.fields) + [T.StructField("__i", T.LongType())])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, count = None, 0
-        for pdf in batches:
-            keys = list(zip(*[pdf[g] for g in group])) if group else [()] * len(pdf)
-            idx = []
-            for k in keys:
-                if k != last:
-                    last, count = k, 0
-                idx.append(count)
-                count += 1
-            pdf = pdf.copy()
-            pdf["__i"] = idx
-            yield pdf
-
-    # Written once, so counts and picks see the same numbering.
-    return materialize(ordered.mapInPandas(number, schema), "ranked_values")
+from voxtable.operators.lookup import derived_lookup, join_lookup
+from voxtable.session import materialize
 
 
 def values_at_ranks(df: DataFrame, value_col: str, group: Sequence[str],
                     ranks: Callable[[Column], list[Column]]) -> DataFrame:
-    """``(group..., __n, __k, __r, __x)``: the value at each requested 0-based rank per group.
+    """``(group..., __n, __v0, __v1, ...)``: each group's number of present values, and those at the requested ranks.
 
-    ``ranks(n)`` returns rank expressions in terms of the group's value count
-    ``n``; ``__k`` numbers them in order.
+    ``ranks(n)`` gives the 0-based ranks in terms of the group's count ``n``.
     """
     group = list(group)
-    indexed = ranked_values(df, value_col, group)
-    counts = indexed.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__c"))
+    values = (df.select(*group, present_double(value_col).alias("__x")).where(F.col("__x").isNotNull())
+              .groupBy(*group, "__x").agg(F.count(F.lit(1)).alias("__c")))
+    # Written once, so that every reader sees a value in the same part.
+    parts = materialize(values.repartitionByRange(*group, "__x").withColumn("__part", F.spark_partition_id()), "ordered_values")
     by_group = Window.partitionBy(*group)
-    before = by_group.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", *group, "__c",
-                            F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
-                            F.sum("__c").over(by_group).alias("__n"))
-    offsets = derived_lookup(offsets, "rank_offsets")
-    n = F.col("__n")
-    wanted = F.array(*[F.struct(F.lit(k).alias("k"), r.cast("long").alias("r"))
-                       for k, r in enumerate(ranks(n))])
-    needed = offsets.select(*group, "__n").distinct().select(*group, "__n", F.inline(wanted).alias("__k", "__r"))
-    targets = (needed.join(offsets.drop("__n"), on=group, how="inner")
-               .where((F.col("__r") >= F.col("__off")) & (F.col("__r") < F.col("__off") + F.col("__c")))
-               .select(*group, "__n", "__k", "__r", "__pid", (F.col("__r") - F.col("__off")).alias("__i")))
-    targets = derived_lookup(targets, "rank_targets")
-    return indexed.join(targets, on=[*group, "__pid", "__i"], how="inner").select(*group, "__n", "__k", "__r", "__x")
-
-
-# Largest group whose values may sit in one aggregation buffer (``percentile``).
-MAX_BUFFERED_GROUP = 1_000_000
-
-
-def largest_group(df: DataFrame, value_col: str, group: Sequence[str]) -> int:
-    """Number of present values in the largest group (one aggregation over two columns)."""
-    x = present_double(value_col)
-    r = (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
-         .groupBy(*group).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0])
-    return int(r or 0)
-
-
-def exact_quantiles(df: DataFrame, value_col: str, group: Sequence[str], probs: Sequence[float],
-                    max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
-    """``(group..., quantiles array<double>)``: linearly interpolated quantiles, as ``percentile`` gives.
-
-    When the largest group has at most ``max_buffered`` values, one
-    ``percentile`` aggregation is exact and cheapest; beyond that the values
-    are selected by rank, so no group is held in one task.
-    """
-    group = list(group)
-    probs = list(probs)
-    if largest_group(df, value_col, group) <= max_buffered:
-        x = present_double(value_col)
-        return (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull())
-                .groupBy(*group).agg(F.percentile("__x", probs).alias("quantiles")))
-
-    def ranks(n: Column) -> list[Column]:
-        out = []
-        for p in probs:
-            pos = (n - 1) * F.lit(float(p))
-            out += [F.floor(pos), F.ceil(pos)]
-        return out
-
-    picked = values_at_ranks(df, value_col, group, ranks)
-    per = picked.groupBy(*group, "__n").agg(F.map_from_entries(F.collect_list(F.struct("__k", "__x"))).alias("__v"))
-    values = []
-    for i, p in enumerate(probs):
-        pos = (F.col("__n") - 1) * F.lit(float(p))
-        lo, hi = F.col("__v")[2 * i], F.col("__v")[2 * i + 1]
-        frac = pos - F.floor(pos)
-        values.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac))
-    return per.select(*group, F.array(*values).alias("quantiles"))
-
-
-def lower_median(df: DataFrame, value_col: str, group: Sequence[str],
-                 max_buffered: int = MAX_BUFFERED_GROUP) -> DataFrame:
-    """``(group..., median)``: the smallest value with at least half of the group's values at or below it.
-
-    Small groups use ``percentile_disc``; beyond ``max_buffered`` values the
-    median is selected by rank.
-    """
-    group = list(group)
-    if largest_group(df, value_col, group) <= max_buffered:
-        x = present_double(value_col)
-        return (df.select(*group, x.alias("__x")).where(F.col("__x").isNotNull()).groupBy(*group)
-                .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY __x)").alias("median")))
+    counts = parts.groupBy("__part", *group).agg(F.sum("__c").alias("__c"))
+    before = F.sum("__c").over(by_group.orderBy("__part")) - F.col("__c")
+    offsets = derived_lookup(counts.select("__part", *group, before.alias("__before"), F.sum("__c").over(by_group).alias("__n")),
+                             "rank_offsets")
+    upto = F.sum("__c").over(Window.partitionBy("__part", *group).orderBy("__x"))
+    placed = join_lookup(parts.withColumn("__upto", upto), offsets, ["__part", *group], how="inner", null_safe=True)
+    end = F.col("__before") + F.col("__upto")
+    picks = [F.max(F.when((end - F.col("__c") <= r) & (r < end), F.col("__x"))).alias(f"__v{i}")
+             for i, r in enumerate(ranks(F.col("__n")))]
+    return placed.groupBy(*group, "__n").agg(*picks)
+
+
+def exact_quantiles(df: DataFrame, value_col: str, group: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``(group..., quantiles array<double>)``: linearly interpolated quantiles, as ``percentile`` gives."""
+    at = [(F.col("__n") - 1) * F.lit(float(p)) for p in probs]
+    picked = values_at_ranks(df, value_col, group, lambda n: [end for pos in at for end in (F.floor(pos), F.ceil(pos))])
+    quantiles = []
+    for i, pos in enumerate(at):
+        low, high = F.col(f"__v{2 * i}"), F.col(f"__v{2 * i + 1}")
+        quantiles.append(low + (high - low) * (pos - F.floor(pos)))
+    return picked.select(*group, F.array(*quantiles).alias("quantiles"))
+
+
+def lower_median(df: DataFrame, value_col: str, group: Sequence[str]) -> DataFrame:
+    """``(group..., median)``: the smallest value with at least half of the group's values at or below it."""
     picked = values_at_ranks(df, value_col, group, lambda n: [F.ceil(n / 2) - 1])
-    return picked.select(*group, F.col("__x").alias("median"))
+    return picked.select(*group, F.col("__v0").alias("median"))

@@ -25,9 +25,6 @@ SPEC_SCHEMA = T.StructType([
     T.StructField("labels", T.ArrayType(T.StringType())),
 ])
 
-# A spec has one row per keyword and group; more than this is not a spec.
-MAX_SPEC_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class BinEntry:
@@ -76,11 +73,9 @@ def read_bin_spec(bin_specs: DataFrame, spec_name: str, validate: bool = True) -
     ascending values for ``k`` labels, or when the spec holds several rows for
     the same keyword and group (the spec would be ambiguous).
     """
-    rows = spec_rows(bin_specs, spec_name).limit(MAX_SPEC_ROWS + 1).collect()
+    rows = spec_rows(bin_specs, spec_name).collect()
     if not rows:
         raise ValueError(f"no bin spec named {spec_name!r}")
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"bin spec {spec_name!r} has more than {MAX_SPEC_ROWS} rows")
     entries = [BinEntry(r["measure"], r["group_value"], r["source_column"],
                         list(r["edges"]) if r["edges"] is not None else None,
                         list(r["labels"] or [])) for r in rows]

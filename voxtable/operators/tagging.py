@@ -25,7 +25,7 @@ from voxtable.operators.binning import (Fit, MeasureFit, fit_group_edges, fit_ma
 from voxtable.operators.lookup import derived_lookup
 from voxtable.operators.speakers import (label_speakers_fitted, label_speakers_stored,
                                          speaker_profile)
-from voxtable.operators.specs import MAX_SPEC_ROWS, BinEntry, BinSpec
+from voxtable.operators.specs import BinEntry, BinSpec
 
 # Keyword column -> default source column.
 KEYWORD_SOURCES = {
@@ -133,9 +133,7 @@ def tag_fitted(utterances: DataFrame, label_spec: BinSpec,
         profile = derived_lookup(speaker_profile(utterances, keys=speaker_keys), "speaker_profile")
         known = profile.where(F.col("gender").isNotNull() & F.col("pitch_mean").isNotNull())
         edges = fit_group_edges(known, "pitch_mean", "gender", k=len(pitch_labels), t=tol.get("pitch"))
-        edge_rows = edges.select("gender", "edges").limit(MAX_SPEC_ROWS + 1).collect()
-        if len(edge_rows) > MAX_SPEC_ROWS:
-            raise ValueError(f"more than {MAX_SPEC_ROWS} gender groups to fit pitch bins for")
+        edge_rows = edges.select("gender", "edges").collect()  # one row for each gender
         entries += [BinEntry("pitch", r["gender"], KEYWORD_SOURCES["pitch"],
                              list(r["edges"]) if r["edges"] is not None else None, pitch_labels)
                     for r in edge_rows]

@@ -63,13 +63,15 @@ def export_audio_sample(spark: SparkSession, base_dir: str, n: int = 10) -> Data
     w = Window.partitionBy("shard").orderBy("row_index")
     # The first n positions per shard are ranked on keys only, then joined back,
     # so clip bytes are never shuffled.
-    keys = (rec.where(audio.has_bytes()).select("shard", "row_index", "utt_id")
+    keys = (rec.where(audio.has_bytes())
+            .select("shard", "row_index", "utt_id", audio.sample_out_name(F.col("audio.path"), F.col("row_index")).alias("out_name"))
             .withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn"))
-    first = rec.join(derived_lookup(keys, "sample_keys"), on=["shard", "row_index", "utt_id"], how="left_semi")
-    named = first.select("shard", "row_index", "utt_id",
-                         audio.sample_out_name(F.col("audio.path"), F.col("row_index")).alias("out_name"),
-                         F.col("audio.bytes").alias("bytes"))
-    named = named.withColumn("__target", F.concat(shard_stem("shard"), F.lit("/"), F.col("out_name")))
+    # Of several clips with one name in a shard, the later ones get a folder named after their row.
+    again = F.row_number().over(Window.partitionBy("shard", "out_name").orderBy("row_index", "utt_id")) > 1
+    folder = F.when(again, F.concat(F.lit("/row"), F.col("row_index"))).otherwise(F.lit(""))
+    keys = keys.withColumn("__target", F.concat(shard_stem("shard"), folder, F.lit("/"), F.col("out_name")))
+    named = (rec.select("shard", "row_index", "utt_id", F.col("audio.bytes").alias("bytes"))
+             .join(derived_lookup(keys, "sample_keys"), on=["shard", "row_index", "utt_id"]))
     out = job_output_dir(spark, "export_audio_sample")
     written = audio.write_files(named, out, "__target", "bytes", keep=["shard", "row_index", "utt_id", "out_name"])
     written.write.parquet(f"{out}/_manifest")

@@ -125,8 +125,8 @@ def tag_keywords_per_shard(spark: SparkSession, base_dir: str, spec_name: str =
     label_spec = read_bin_spec(corpus.bin_specs, spec_name)
     tagged, shard_spec = tagging.tag_per_shard(corpus.utterances, label_spec)
     out_dir = job_output_dir(spark, "tag_keywords_per_shard")
-    # One spec per shard, kept as one small table keyed by shard.
-    shard_spec.write.parquet(f"{out_dir}/bin_specs")
+    # Each shard's spec bears the shard's name, so read_bin_spec finds it.
+    shard_spec.withColumnRenamed("shard", "spec_name").write.parquet(f"{out_dir}/bin_specs")
     write_parquet_shards(tagged, f"{out_dir}/shards")
     return read_parquet_shards(spark, f"{out_dir}/shards", tagged.schema)
 

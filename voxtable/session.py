@@ -111,6 +111,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def open_filesystem(path: str):
+    """The ``pyarrow`` filesystem of a path or URI, and the path within it."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -134,8 +143,6 @@ def ship_package(spark: SparkSession) -> None:
     import os
     import zipfile
 
-    from pyarrow import fs
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -145,10 +152,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     target = f"{scratch_path(spark, 'package')}/voxtable.zip"
-    if "://" in target and not target.startswith("file:"):
-        filesystem, path = fs.FileSystem.from_uri(target)
-    else:
-        filesystem, path = fs.LocalFileSystem(), target.removeprefix("file:")
+    filesystem, path = open_filesystem(target)
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with filesystem.open_output_stream(path) as out:
         out.write(buffer.getvalue())

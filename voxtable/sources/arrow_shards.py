@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voxtable.operators.layout import spread
+from voxtable.session import open_filesystem
 
 
 def _open_ipc(path: str):
     """Batches of one Arrow IPC file, in either the stream or the file format."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    source = pa.memory_map(local) if "://" not in local else pa.input_stream(local)
+    filesystem, inner = open_filesystem(path)
     try:
-        reader = pa.ipc.open_file(source)
+        reader = pa.ipc.open_file(filesystem.open_input_file(inner))
         return reader.schema, (reader.get_batch(i) for i in range(reader.num_record_batches))
     except pa.ArrowInvalid:
-        source = pa.memory_map(local) if "://" not in local else pa.input_stream(local)
-        reader = pa.ipc.open_stream(source)
+        reader = pa.ipc.open_stream(filesystem.open_input_file(inner))
         return reader.schema, iter(reader)
 
 

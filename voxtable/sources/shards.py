@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxtable.operators.layout import spread
+from voxtable.session import open_filesystem
 
 SHARD_DIR_COL = "shard_file"
 
@@ -68,9 +69,9 @@ def check_parquet_files(spark: SparkSession, path: str, pattern: str = "*.parque
         for pdf in batches:
             rows, errors = [], []
             for p in pdf["path"]:
-                local = p[len("file:"):] if p.startswith("file:") else p
+                filesystem, inner = open_filesystem(p)
                 try:
-                    rows.append(pq.read_metadata(local).num_rows)
+                    rows.append(pq.read_metadata(inner, filesystem=filesystem).num_rows)
                     errors.append(None)
                 except Exception as e:  # a broken footer is the finding, not a failure
                     rows.append(None)
