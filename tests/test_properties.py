@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, assume, given, settings
 from hypothesis import strategies as st
 
 from tests.conftest import data_dir
@@ -33,10 +33,12 @@ def test_bin_index_matches_the_rule(spark, edges, xs):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(xs=st.lists(finite, min_size=1, max_size=40), t=st.sampled_from([None, 1.0, 2.0, 4.0]))
 def test_fit_matches_numpy(spark, xs, t):
-    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
-    fit = fit_bin_edges(df, "x", k=5, t=t)
     arr = np.array(xs, dtype=float)
     mean, std = arr.mean(), arr.std()
+    # Where a value lies on the clipping bound, the last bit of the mean decides; the next test has exact numbers.
+    assume(t is None or std == 0 or not np.isclose(np.abs(arr - mean), t * std, rtol=1e-9, atol=0).any())
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
+    fit = fit_bin_edges(df, "x", k=5, t=t)
     if arr.min() == arr.max():
         v = arr.min()
         expected = [i * (1.0 / 5) + (v - 0.5) for i in range(5)] + [v + 0.5]
@@ -51,6 +53,12 @@ def test_fit_matches_numpy(spark, xs, t):
     assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(fit.edges, expected))
 
 
+def test_values_on_the_clipping_bound_are_left_out(spark):
+    df = spark.createDataFrame([(1.0,), (3.0,)], "x double")
+    assert fit_bin_edges(df, "x", k=5, t=1.0).edges is None
+    assert fit_bin_edges(df, "x", k=1, t=1.5).edges == [1.0, 3.0]
+
+
 def test_tagging_does_not_depend_on_partitioning(spark):
     corpus = Corpus(spark, data_dir("sf0.001"))
     spec = read_bin_spec(corpus.bin_specs, "preset_a")
