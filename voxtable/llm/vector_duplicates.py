@@ -8,8 +8,10 @@ with all others after each round; rounds go on until enough of the true links
 lie within components.
 
 A list of fixed length is saturated where a vector has more links than it
-holds. So the lists are enlarged to whole components at the end: all members of
-a component are compared, in blocks, which gives the exact links.
+holds. So components do not depend on the lists: whatever rows are compared, all
+their links at or above the threshold count, each row being joined to the first
+that it reaches over them. At the end all members of a component are compared,
+in blocks, which gives the exact links.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxtable.llm.graphs import connected_components, count_links, groups
+from voxtable.llm.graphs import connected_components, count_links, groups, local_roots
 from voxtable.llm.vectors import best_matches, distinct_vectors, matrix, sample_vectors, usable_vectors
 from voxtable.session import materialize, ship_package
 
@@ -49,27 +51,37 @@ def _best_pairs(ids: np.ndarray, scores: np.ndarray, worst: np.ndarray) -> tuple
     return ids[row], ids[other], scores[row, other]
 
 
-def _compared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Neighbours found by comparing the rows that share ``keys``; rows have ``id``, ``worst`` and ``vector``."""
+def _compared(rows: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+    """Neighbours found by comparing the rows that share ``keys``; rows have ``id``, ``worst`` and ``vector``.
+
+    Rows without a score join an id to another that it reaches over links. The
+    order within a large group differs from key to key, and so do its parts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, keys, MOST_COMPARED):
             vectors = unit(matrix(group["vector"]))
-            a, b, score = _best_pairs(group["id"].to_numpy(), vectors @ vectors.T, group["worst"].to_numpy())
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(score)], ["id", "other", "score"])
+            ids, scores = group["id"].to_numpy(), vectors @ vectors.T
+            root = ids[local_roots(scores >= similarity - 1e-6)]
+            joined = np.flatnonzero(root != ids)
+            a, b, score = _best_pairs(ids, scores, group["worst"].to_numpy())
+            if len(a) or len(joined):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate((a, ids[joined]))), pa.array(np.concatenate((b, root[joined]))),
+                     pa.concat_arrays([pa.array(score, pa.float64()), pa.nulls(len(joined), pa.float64())])], ["id", "other", "score"])
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(run, "id long, other long, score double")
+    return rows.repartition(*keys).sortWithinPartitions(*keys, F.xxhash64("id", *keys)).mapInArrow(run, "id long, other long, score double")
 
 
 def _best_lists(found: DataFrame) -> DataFrame:
-    """The ``NEIGHBOURS`` best neighbours of each id."""
-    order = Window.partitionBy("id").orderBy(F.desc("score"), "other")
-    best = found.groupBy("id", "other").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(order))
-    return materialize(best.filter(F.col("n") <= NEIGHBOURS).drop("n"), "neighbours")
+    """The ``NEIGHBOURS`` best neighbours of each id, and all rows that join ids (without a score)."""
+    scored = F.col("score").isNotNull()
+    order = Window.partitionBy("id", scored).orderBy(F.desc("score"), "other")
+    best = found.groupBy("id", "other", scored.alias("scored")).agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(order))
+    return materialize(best.filter(~F.col("scored") | (F.col("n") <= NEIGHBOURS)).drop("n", "scored"), "neighbours")
 
 
-def first_lists(entries: DataFrame, n: int, size: int) -> DataFrame:
+def first_lists(entries: DataFrame, n: int, size: int, similarity: float) -> DataFrame:
     """Neighbours within the leaves of random trees, in which near vectors meet often."""
     planes = np.random.default_rng(3).standard_normal((TREES, max(1, math.ceil(math.log2(max(2, n / LEAF_VECTORS)))), size))
 
@@ -82,15 +94,16 @@ def first_lists(entries: DataFrame, n: int, size: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(leaf * TREES + tree), batch.column("id"), pa.array(np.full(len(leaf), -1.0)), batch.column("vector")],
                                                      ["leaf", "id", "worst", "vector"])
 
-    return _best_lists(_compared(entries.select("id", "vector").mapInArrow(leaves, "leaf long, id long, worst double, vector array<float>"), ["leaf"]))
+    return _best_lists(_compared(entries.select("id", "vector").mapInArrow(leaves, "leaf long, id long, worst double, vector array<float>"), ["leaf"], similarity))
 
 
-def refine(lists: DataFrame, entries: DataFrame) -> DataFrame:
+def refine(found: DataFrame, entries: DataFrame, similarity: float) -> DataFrame:
     """One round: neighbours and reverse neighbours of each vector are compared with each other."""
+    lists = found.filter("score is not null")
     full = lists.groupBy("id").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("score")).otherwise(F.lit(-1.0)).alias("worst"))
     known = entries.select("id", "vector").join(full, "id", "left").fillna(-1.0, ["worst"])
     around = lists.select(F.col("id").alias("centre"), F.col("other").alias("id")).union(lists.select("other", "id")).distinct()
-    return _best_lists(lists.union(_compared(around.join(known, "id").select("centre", "id", "worst", "vector"), ["centre"])))
+    return _best_lists(found.union(_compared(around.join(known, "id").select("centre", "id", "worst", "vector"), ["centre"], similarity)))
 
 
 def duplicate_vectors(table: DataFrame, similarity: float = 0.95, recall: float = 0.99, id_column: str = "vec_id",
@@ -113,10 +126,10 @@ def duplicate_vectors(table: DataFrame, similarity: float = 0.95, recall: float
         true = table.sparkSession.createDataFrame([(int(a), int(b)) for a, b in zip(ids[true["query"]], true["id"]) if a != b], "a long, b long")
         true = materialize(true, "true-links")
         wanted = true.count()
-        lists = first_lists(entries, n, audit.shape[1])
+        lists = first_lists(entries, n, audit.shape[1], similarity)
         for _ in range(MOST_ROUNDS):
-            lists = refine(lists, entries)
-            components = connected_components(lists.filter(F.col("score") >= similarity - 1e-6).select(F.col("id").alias("a"), F.col("other").alias("b")))
+            lists = refine(lists, entries, similarity)
+            components = connected_components(lists.filter("score is null").select(F.col("id").alias("a"), F.col("other").alias("b")))
             near = components.select(F.col("id").alias("a"), F.col("component").alias("c")).join(true, "a")
             reached = near.join(components.select(F.col("id").alias("b"), F.col("component").alias("c")), ["b", "c"]).count()
             if reached >= recall * wanted:
