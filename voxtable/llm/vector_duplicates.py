@@ -1,11 +1,13 @@
 """Embeddings that nearly repeat each other, found by NN-descent.
 
-Every vector starts with the nearest of a few random leaves as neighbours.
+Every vector starts with the nearest of a few random leaves as neighbours; there
+are enough trees for any two linked vectors to share a leaf with the wanted chance.
 In each round the neighbours of a vector, and those that have it as a
 neighbour, are compared with each other, and every list keeps its best. The
 links at or above the threshold form components. A sample of vectors is compared
-with all others after each round; rounds go on until enough of the true links
-lie within components.
+with all others; rounds go on, with new trees, until enough of each one's true
+links lie within components. Vectors with few links are judged apart from those
+of large groups, which are found easily and would hide what is lost.
 
 A list of fixed length is saturated where a vector has more links than it
 holds. So components do not depend on the lists: whatever rows are compared, all
@@ -29,10 +31,11 @@ from voxtable.llm.vectors import best_matches, distinct_vectors, matrix, sample_
 from voxtable.session import materialize, ship_package
 
 NEIGHBOURS = 8
-TREES = 10
 LEAF_VECTORS = 64
 MOST_COMPARED = 512
 AUDIT_VECTORS = 2000
+AUDIT_LOTS = 8
+AUDIT_ENOUGH = 200
 MOST_ROUNDS = 8
 
 
@@ -81,9 +84,17 @@ def _best_lists(found: DataFrame) -> DataFrame:
     return materialize(best.filter(~F.col("scored") | (F.col("n") <= NEIGHBOURS)).drop("n", "scored"), "neighbours")
 
 
-def first_lists(entries: DataFrame, n: int, size: int, similarity: float) -> DataFrame:
+def tree_shape(n: int, similarity: float, recall: float) -> tuple[int, int]:
+    """Number and depth of the trees in which two vectors of that cosine share a leaf with a chance of ``recall``."""
+    depth = max(1, math.ceil(math.log2(max(2, n / LEAF_VECTORS))))
+    together = (1 - math.acos(min(1.0, similarity)) / math.pi) ** depth
+    return (1 if together == 1 else max(1, math.ceil(math.log(max(1e-9, 1 - recall)) / math.log1p(-together)))), depth
+
+
+def tree_lists(entries: DataFrame, n: int, size: int, similarity: float, recall: float, seed: int) -> DataFrame:
     """Neighbours within the leaves of random trees, in which near vectors meet often."""
-    planes = np.random.default_rng(3).standard_normal((TREES, max(1, math.ceil(math.log2(max(2, n / LEAF_VECTORS)))), size))
+    trees, depth = tree_shape(n, similarity, recall)
+    planes = np.random.default_rng(seed).standard_normal((trees, depth, size))
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +102,7 @@ def first_lists(entries: DataFrame, n: int, size: int, similarity: float) -> Dat
                 vectors = matrix(batch.column("vector"))
                 for tree, plane in enumerate(planes):
                     leaf = (vectors @ plane.T > 0) @ (1 << np.arange(len(plane)))
-                    yield pa.RecordBatch.from_arrays([pa.array(leaf * TREES + tree), batch.column("id"), pa.array(np.full(len(leaf), -1.0)), batch.column("vector")],
+                    yield pa.RecordBatch.from_arrays([pa.array(leaf * trees + tree), batch.column("id"), pa.array(np.full(len(leaf), -1.0)), batch.column("vector")],
                                                      ["leaf", "id", "worst", "vector"])
 
     return _best_lists(_compared(entries.select("id", "vector").mapInArrow(leaves, "leaf long, id long, worst double, vector array<float>"), ["leaf"], similarity))
@@ -106,6 +117,35 @@ def refine(found: DataFrame, entries: DataFrame, similarity: float) -> DataFrame
     return _best_lists(found.union(_compared(around.join(known, "id").select("centre", "id", "worst", "vector"), ["centre"], similarity)))
 
 
+def true_links(entries: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` of sampled vectors ``a``, found by brute force.
+
+    Lots of vectors are sampled until enough of them have a few links only.
+    """
+    ids, vectors = sample_vectors(entries, AUDIT_VECTORS * AUDIT_LOTS, seed=4)
+    found = None
+    for start in range(0, len(ids), AUDIT_VECTORS):
+        lot = slice(start, start + AUDIT_VECTORS)
+        names = entries.sparkSession.createDataFrame(list(enumerate(ids[lot].tolist())), "query long, a long")
+        links = best_matches(entries, unit(vectors[lot]), MOST_COMPARED, similarity, unit=True).join(F.broadcast(names), "query")
+        links = materialize(links.select("a", F.col("id").alias("b")).filter("a <> b"), "true-links")
+        found = links if found is None else found.union(links)
+        if found.groupBy("a").count().filter(F.col("count") <= NEIGHBOURS).count() >= AUDIT_ENOUGH:
+            break
+    return found
+
+
+def reached_share(true: DataFrame, components: DataFrame) -> float:
+    """Mean share of a vector's true links that lie within its component.
+
+    It is taken over vectors with few links and over those with many; the lower one counts.
+    """
+    ends = [components.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")) for end in ("a", "b")]
+    inside = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("double")
+    shares = true.join(ends[0], "a", "left").join(ends[1], "b", "left").groupBy("a").agg(F.avg(inside).alias("share"), F.count("*").alias("n"))
+    return min((r["share"] for r in shares.groupBy(F.col("n") <= NEIGHBOURS).agg(F.avg("share").alias("share")).collect()), default=1.0)
+
+
 def duplicate_vectors(table: DataFrame, similarity: float = 0.95, recall: float = 0.99, id_column: str = "vec_id",
                       vector_column: str = "embedding") -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``table``.
@@ -113,27 +153,26 @@ def duplicate_vectors(table: DataFrame, similarity: float = 0.95, recall: float
     Two vectors are linked if their cosine is at least ``similarity``. ``kept``
     marks the smallest id of each component. Rows that :func:`usable_vectors`
     leaves out link with nothing and are kept; a null id has a null component.
+    An error is raised if the share ``recall`` of the links can't be found.
     """
     ship_package(table.sparkSession)
     usable = usable_vectors(table, id_column, vector_column)
     entries = distinct_vectors(usable, 1)
     entries = entries.select("id", "weight", F.col("vector").cast("array<float>").alias("vector"), F.col("vector").alias("exact"))
     n = entries.count()
-    ids, audit = sample_vectors(entries, AUDIT_VECTORS, seed=4)
     components = None
     if n > 1:
-        true = best_matches(entries, unit(audit), MOST_COMPARED, similarity, unit=True).toPandas()  # bounded by the sample
-        true = table.sparkSession.createDataFrame([(int(a), int(b)) for a, b in zip(ids[true["query"]], true["id"]) if a != b], "a long, b long")
-        true = materialize(true, "true-links")
-        wanted = true.count()
-        lists = first_lists(entries, n, audit.shape[1], similarity)
-        for _ in range(MOST_ROUNDS):
-            lists = refine(lists, entries, similarity)
+        true, size = true_links(entries, similarity), len(entries.first()["vector"])
+        lists = None
+        for step in range(MOST_ROUNDS):
+            met = tree_lists(entries, n, size, similarity, recall, seed=3 + step)
+            lists = refine(met if lists is None else _best_lists(lists.union(met)), entries, similarity)
             components = connected_components(lists.filter("score is null").select(F.col("id").alias("a"), F.col("other").alias("b")))
-            near = components.select(F.col("id").alias("a"), F.col("component").alias("c")).join(true, "a")
-            reached = near.join(components.select(F.col("id").alias("b"), F.col("component").alias("c")), ["b", "c"]).count()
-            if reached >= recall * wanted:
+            share = reached_share(true, components)
+            if share >= recall:
                 break
+        else:
+            raise RuntimeError(f"only {share:.4f} of the links were found, {recall} are wanted")
 
     def linked(left: pa.Table, right: pa.Table) -> np.ndarray:
         return unit(matrix(left["exact"])) @ unit(matrix(right["exact"])).T >= similarity
