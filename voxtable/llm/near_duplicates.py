@@ -5,8 +5,9 @@ fixed number of min-hash tokens. From the root of a random tree, each set
 follows those of its tokens that the node's hash selects, 1 / similarity of
 them on average, so similar sets reach a common leaf with a probability that
 hardly depends on all others, while each level parts dissimilar sets. The leaf
-buckets are small and compared by brute force on short sketches; several trees
-bring the recall to its target.
+buckets are small and compared by brute force on short sketches. Deeper trees
+part more similar sets too, so the number of trees follows from the depth and
+the wanted recall.
 
 Candidates are then joined to components, and inside each component all pairs
 are compared exactly on the whole shingle sets, which also finds links that no
@@ -85,6 +86,21 @@ def chosen_paths(tokens: np.ndarray, depth: int, trees: int, similarity: float)
     return np.concatenate(rows), np.concatenate(leaves)
 
 
+def trees_needed(depth: int, similarity: float, recall: float) -> int:
+    """Trees in which two sets of that similarity share a leaf with a chance of ``recall``."""
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
+    shared = np.arange(TOKENS + 1)
+    share = np.array([math.comb(TOKENS, k) * similarity ** k * (1 - similarity) ** (TOKENS - k) for k in shared.tolist()])
+    meet = np.ones(TOKENS + 1)
+    for _ in range(depth):
+        meet = 1 - (1 - meet / (similarity * TOKENS)) ** shared
+    trees = 1
+    while share @ (1 - meet) ** trees > 1 - recall:
+        trees += 1
+    return trees
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch], width: int, depth: int, trees: int, similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -107,8 +123,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], width: int, depth: int, tre
 def _bucket_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Links each member of a bucket to the first one that it reaches over similar sketches.
 
-    A bucket over ``SMALL_BUCKET`` is one large group of near copies; there each
-    member is compared with those that started a group of their own.
+    A bucket over ``SMALL_BUCKET`` is mostly one large group of near copies. There
+    every member looks for others only among those that no group has reached yet.
     """
     for batch in _whole_buckets(batches):
         leaf = batch.column("leaf").to_numpy()
@@ -129,10 +145,16 @@ def _bucket_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
         for start, n in zip(first[size > SMALL_BUCKET].tolist(), size[size > SMALL_BUCKET].tolist()):
             open_ = np.arange(start, start + n)
             while len(open_):
-                close = (sketches[open_] == sketches[open_[0]]).mean(axis=1) >= least
-                a.append(np.full(int(close.sum()), open_[0]))
-                b.append(open_[close])
-                open_ = open_[~close]
+                reached, open_ = [open_[0]], open_[1:]
+                for member in reached:
+                    if not len(open_):
+                        break
+                    close = (sketches[open_] == sketches[member]).mean(axis=1) >= least
+                    if close.any():
+                        a.append(np.full(int(close.sum()), member))
+                        b.append(open_[close])
+                        reached.extend(open_[close])
+                        open_ = open_[~close]
         if a:
             root = _first_linked(len(ids), np.concatenate(a), np.concatenate(b))
             linked = np.flatnonzero(ids[root] != ids)
@@ -193,12 +215,13 @@ def jaccard_links(similarity: float):
     return linked
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, trees: int = 12, id_column: str = "doc_id",
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, recall: float = 0.999, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """``(doc_id, class_id, n_links)`` for every document.
 
     ``class_id`` is the smallest id reachable over links, ``n_links`` the
-    number of other documents linked directly, copies included. Texts that are
+    number of other documents linked directly, copies included. ``recall`` is the
+    chance that a pair just similar enough is compared. Texts that are
     null or have no words link with nothing. Ids should be unique; rows that
     share one are taken as one document with several texts. Rows without an
     id are left out.
@@ -208,6 +231,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, tr
     chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id is not null")
     # Deep enough that sets with a similarity of 0.1 share few leaves, however many there are.
     depth = max(2, math.ceil(math.log(max(1, chosen.count()) / 1000) / math.log(similarity / 0.1)))
+    trees = trees_needed(depth, similarity, recall)
     prints = materialize(chosen.mapInArrow(lambda b: _fingerprints(b, width, depth, trees, similarity),
                                            "id long, copy binary, sketch binary, leaves array<long>"), "fingerprints")
     copies = materialize(prints.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("weight"),
