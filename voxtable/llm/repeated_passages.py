@@ -15,6 +15,11 @@ side by side. Only a sample of the suffixes is needed for an exact answer:
    goes on where suffixes are still equal. The same is done for the bytes
    before the anchors, read backwards. Neighbours' common lengths then tell for
    every shift which strings around the anchors are equal.
+
+Very many different suffixes can share their first bytes, as where one passage
+stands in a large part of all texts. These are not sorted in one bucket: the
+digests of the strings around their anchors are counted instead, which divides
+the work among all tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ from voxtable.session import materialize
 REACH = 256
 PREFIX = 24
 BUCKET_ROWS = 20_000
+CROWDED_PREFIX = 50_000
 _SLICE = 2 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -129,6 +135,32 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Digests of all strings around each anchor, by shift."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 200):
+            rows = []
+            for row in batch.slice(start, 200).to_pylist():
+                context, before = row["context"], row["before"]
+                for shift in range(max(0, before + length - len(context)), min(before, REACH - 1, length - 1) + 1):
+                    string = context[before - shift:before - shift + length]
+                    rows.append((row["name"], row["weight"], shift, hashlib.blake2b(string, digest_size=16).digest()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["name", "weight", "shift", "string"])
+
+
+def crowded_shifts(contexts: DataFrame, length: int) -> DataFrame:
+    """What :func:`repeated_shifts` finds, as ``(name, low, high)``, by counting equal strings with equal shifts.
+
+    ``contexts`` has one row per ``name`` with ``weight``, ``before`` and ``context``.
+    """
+    strings = contexts.select("name", "weight", "before", "context").mapInArrow(
+        lambda b: _strings(b, length), "name binary, weight long, shift long, string binary")
+    twice = strings.groupBy("shift", "string").agg(F.sum("weight").alias("n")).filter("n > 1").select("shift", "string")
+    found = strings.join(derived_lookup(twice, "repeated-digests"), ["shift", "string"])
+    return found.groupBy("name").agg(F.min("shift").alias("low"), F.max("shift").alias("high"))
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with ``kept`` (bytes left of the UTF-8 text) and ``removed`` (start and end of each run taken out).
 
@@ -186,19 +218,23 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, id_column: str =
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _buckets(batches):
-            names, code = _codes(table["name"])
-            known = np.flatnonzero(table["context"].is_valid().to_numpy())
-            first = np.full(len(names), -1)
-            first[code[known[::-1]]] = known[::-1]
-            texts, before = table["context"].take(pa.array(first)).to_pylist(), table["before"].to_numpy()[first]
+            texts, before = table["context"].to_pylist(), table["before"].to_numpy()
             padded = b"".join(bytes(REACH - b) + t + bytes(length + b - len(t)) for t, b in zip(texts, before.tolist()))
             after = np.array([len(t) for t in texts]) - before
-            low, high = repeated_shifts(np.frombuffer(padded, np.uint8).reshape(-1, REACH + length), before, after, np.bincount(code), length)
+            low, high = repeated_shifts(np.frombuffer(padded, np.uint8).reshape(-1, REACH + length), before, after, table["weight"].to_numpy(), length)
             kept = np.flatnonzero(high >= 0)
-            yield pa.RecordBatch.from_arrays([names.take(pa.array(kept)), pa.array(low[kept]), pa.array(high[kept])], ["name", "low", "high"])
+            yield pa.RecordBatch.from_arrays([table["name"].take(pa.array(kept)).combine_chunks(), pa.array(low[kept]), pa.array(high[kept])], ["name", "low", "high"])
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("name").agg(F.count("*").alias("weight"), *(F.max(c).alias(c) for c in ("prefix", "before", "context")))
 
-    ranged = contexts.select("prefix", "name", "before", "context").repartitionByRange("prefix").sortWithinPartitions("prefix")
-    shifts = derived_lookup(ranged.mapInArrow(compare, "name binary, low long, high long"), "repeated-strings")
+    crowded = contexts.groupBy("prefix").agg(F.approx_count_distinct("name").alias("n")).filter(F.col("n") > CROWDED_PREFIX)
+    crowded = derived_lookup(crowded.select("prefix"), "crowded-prefixes")
+    ranged = named(contexts.join(crowded, "prefix", "left_anti")).repartitionByRange("prefix").sortWithinPartitions("prefix")
+    shifts = ranged.mapInArrow(compare, "name binary, low long, high long")
+    if not crowded.isEmpty():
+        shifts = shifts.union(crowded_shifts(named(contexts.join(crowded, "prefix", "left_semi")), length))
+    shifts = derived_lookup(shifts, "repeated-strings")
     spans = contexts.select("__id", "__hash", "at", "name").join(shifts, "name").groupBy("__id", "__hash").agg(
         F.collect_set(F.struct((F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("end"))).alias("__spans"))
     joined = keyed.join(derived_lookup(spans, "repeated-spans"), ["__id", "__hash"], "left")
@@ -206,11 +242,6 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, id_column: str =
                   ("__id", "__hash", "__spans"), text_column)
 
 
-def _codes(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    coded = column.combine_chunks().dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy()
-
-
 def _cut(part: pa.RecordBatch, text_column: str) -> list[pa.Array]:
     data, offsets = flat_text(part.column(text_column))
     spans = part.column("__spans")
