@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxtable.llm import languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, secret_scan, token_files, vector_duplicates, vector_search
+from voxtable.llm import balanced_shards, languages, mixing, near_duplicates, piece_codec, repeated_lines, repeated_passages, secret_scan, token_files, vector_duplicates, vector_search
 from voxtable.session import scratch_path
 from voxtable.sources.tables import read_table
 
@@ -96,5 +96,14 @@ def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
                         listed(F.col("secrets")).alias("spans"))
 
 
+def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and place of each document when eight contiguous shards hold equally many bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = balanced_shards.balanced_shards(docs, 8, order=("doc_id", "text_crc32"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def _sha256(column: str) -> F.Column:
     return F.sha2(F.coalesce(F.col(column), F.lit("")), 256)
