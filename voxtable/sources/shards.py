@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voxtable.operators.layout import spread
+from voxtable.operators.layout import gathered, spread
 from voxtable.session import open_filesystem
 
 SHARD_DIR_COL = "shard_file"
@@ -93,12 +93,12 @@ def write_parquet_shards(df: DataFrame, path: str, shard_col: str = "shard", rep
     """Write one output per shard value under ``path``.
 
     Shard and row position stay stored as columns; the folder per shard is
-    ``shard_file=<name>``. Rows are rebalanced by shard: a small shard becomes
-    one file, and a large one is divided among tasks. An existing
-    ``path`` is an error unless ``replace`` is set, in which case exactly the
+    ``shard_file=<name>``. Rows that are read shard by shard, and all rows with audio,
+    are written where they are read; others are rebalanced by shard (see
+    :func:`~voxtable.operators.layout.gathered`). An existing ``path`` is an error unless ``replace`` is set, in which case exactly the
     shards being written are replaced and the others are left alone.
     """
-    out = df.withColumn(SHARD_DIR_COL, F.col(shard_col)).hint("rebalance", SHARD_DIR_COL)
+    out = gathered(df, [shard_col]).withColumn(SHARD_DIR_COL, F.col(shard_col))
     writer = out.write.partitionBy(SHARD_DIR_COL)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -123,7 +123,7 @@ def write_dataset_splits(df: DataFrame, path: str, config: str = "default",
     An existing ``path`` is an error unless ``replace`` is set; then a rerun
     over some splits replaces those splits and keeps the others.
     """
-    out = df.withColumn("config", F.lit(config)).hint("rebalance", dataset_col, split_col)
+    out = gathered(df, [dataset_col, split_col]).withColumn("config", F.lit(config))
     writer = out.write.partitionBy(dataset_col, "config", split_col)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
