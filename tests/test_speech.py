@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from voxtable.functions.text import word_count
 from voxtable.operators import speech
+from voxtable.session import scratch_path
 
 TRACK_SCHEMA = ("utt_id string, f0 array<float>, periodicity array<float>, snr_frames array<float>, "
                 "c50_frames array<float>, segments array<struct<start:double,end:double>>")
@@ -84,3 +85,30 @@ def test_word_count_treats_separators_as_space(spark):
     df = spark.createDataFrame([("a\x1cb",)], "t string")
     assert df.select(word_count("t")).collect()[0][0] == 2
     assert df.select(F.size(F.split("t", " "))).collect()[0][0] == 1
+
+
+def test_an_hour_of_speech_is_masked_in_time(spark):
+    import time
+
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    n, rate = 3600 * 16000 // 270, speech.SNR_FRAMES_PER_SECOND
+    snr, c50 = np.round(rng.uniform(-5, 40, (2, n)), 1)
+    snr[::16] = c50[::16] = 0
+    starts = rng.uniform(0, 3600, 3600)
+    segments = [(float(s), float(s + d)) for s, d in zip(starts, rng.uniform(0, 3, 3600))]
+    inside = np.zeros(n, bool)
+    for s, e in segments:
+        inside[int(s * rate):int(e * rate)] = True
+    kept = inside & ((snr != 0) | (c50 != 0))
+    track = spark.createDataFrame([("a", snr.tolist(), c50.tolist(), segments)],
+                                  "utt_id string, snr_frames array<float>, c50_frames array<float>, segments array<struct<start:double,end:double>>")
+    path = scratch_path(spark, "test-hour")
+    track.write.parquet(path)
+    masked = speech.masked_snr_c50(spark.read.parquet(path))
+    masked.collect()
+    began = time.perf_counter()
+    row = masked.first()
+    assert time.perf_counter() - began < 2
+    assert row["n_kept"] == kept.sum() and abs(row["snr"] - snr[kept].mean()) < 1e-5 and abs(row["c50"] - c50[kept].mean()) < 1e-5

@@ -91,15 +91,15 @@ def annotate(clips: DataFrame, lexicon: DataFrame, text_col: str = "transcriptio
     """
     keys = [k for k in keys if k in clips.columns]
     tracks = frame_tracks(clips, estimator_factory, [*keys, text_col], scorer_factory=scorer_factory)
-    snr, c50, _ = speech.masked_means()
     readable = F.col("clip_seconds").isNotNull()
     # Frame tracks are reduced in the task that made them; only one short row per clip goes on.
-    measures = tracks.withColumn("__f0", speech.interpolate_unvoiced("f0", "periodicity")).select(
+    reduced = tracks.withColumns({"__f0": speech.interpolate_unvoiced("f0", "periodicity"), "__m": speech.masked_means()})
+    measures = reduced.select(
         *keys, text_col,
         speech.array_mean(F.col("__f0")).alias("utterance_pitch_mean"),
         speech.array_sample_std(F.col("__f0")).alias("utterance_pitch_std"),
-        F.when(readable, snr).cast("float").alias("snr"),
-        F.when(readable, c50).cast("float").alias("c50"),
+        F.when(readable, F.col("__m.snr")).cast("float").alias("snr"),
+        F.when(readable, F.col("__m.c50")).cast("float").alias("c50"),
         F.when(readable, speech.speech_duration("segments")).alias("speech_duration"), *QUALITY_TYPE.fieldNames())
     measures = materialize(measures, "clip_measures")
     spoken = speech.phonemize(measures, lexicon, text_col, keys=measures.columns)
