@@ -6,6 +6,7 @@ NumPy, independently of the library's own parsers.
 
 from __future__ import annotations
 
+import os
 import io
 import wave
 
@@ -141,8 +142,10 @@ def test_approximate_rate_edges_stay_within_the_rank_tolerance(spark):
 
 
 def test_tokens_decode_back_to_the_chat_text(spark):
+    from tokenizers import Tokenizer
+
     from voxtable.plans import describe_jobs
-    tok = describe_jobs._tokenizer_factory()
+    tok = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = describe_jobs.tokenize_prompts(spark, data_dir("sf0.001")).where("prompt IS NOT NULL").limit(20).collect()
     assert rows
     for r in rows:

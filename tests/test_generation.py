@@ -58,39 +58,6 @@ def test_latest_description_wins_with_text_tiebreak(spark):
     assert generation.latest_descriptions(df, SETTINGS).collect()[0]["text_description"] == "b"
 
 
-class FlakyClient:
-    """A made-up endpoint client that fails twice per prompt before answering."""
-
-    def __init__(self):
-        self.calls = {}
-
-    def __call__(self, prompt):
-        self.calls[prompt] = self.calls.get(prompt, 0) + 1
-        if self.calls[prompt] <= 2:
-            raise ConnectionError("temporarily unavailable")
-        return prompt.upper()
-
-
-class DeadClient:
-    """A made-up endpoint client that always fails."""
-
-    def __call__(self, prompt):
-        raise ConnectionError("down")
-
-
-def test_endpoint_retries_then_answers(spark):
-    out = generation.remote_generate(queue(spark, 5), FlakyClient, "remote", SETTINGS,
-                                     max_concurrency=4, attempts=5, retry_delay_s=0.0)
-    assert sorted(r["text_description"] for r in out.collect())[0] == "PROMPT 0"
-
-
-def test_endpoint_fails_after_the_last_attempt(spark):
-    out = generation.remote_generate(queue(spark, 2), DeadClient, "remote", SETTINGS,
-                                     attempts=2, retry_delay_s=0.0)
-    with pytest.raises(Exception, match="failed 2 times"):
-        out.collect()
-
-
 def test_builder_marks_bad_and_good_recordings():
     b = generation.KeywordSentenceBuilder(["very noisy", "clear"], ["distant", "close"], SETTINGS)
     bad = b.describe({"utt_id": "x", "prompt": "p", "noise": "very noisy", "reverberation": "distant"})

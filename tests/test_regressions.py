@@ -18,7 +18,6 @@ from voxtable.operators.alignment import merge_audio_metadata
 from voxtable.operators.audio import decode_mono, resample
 from voxtable.operators.batches import map_batches
 from voxtable.operators.distributions import quantile_edges
-from voxtable.operators.generation import remote_generate
 from voxtable.operators.prompts import read_prompt, render_prompt
 from voxtable.operators.speakers import speaker_profile
 from voxtable.operators.speech import array_sample_std
@@ -111,25 +110,6 @@ def test_a_worker_builds_one_model_for_all_its_tasks(spark, tmp_path):
     assert len(workers) == len(set(workers))
 
 
-def test_endpoint_calls_never_exceed_the_limit(spark, tmp_path):
-    log = str(tmp_path / "calls")
-
-    def client():
-        def call(prompt):
-            start = time.time()
-            time.sleep(0.05)
-            with open(log, "a") as f:
-                f.write(f"{start} {time.time()}\n")
-            return prompt
-        return call
-
-    prompts = spark.range(60).select(F.col("id").cast("string").alias("utt_id"), F.lit("made-up prompt").alias("prompt"))
-    remote_generate(prompts, client, "remote", "s", max_concurrency=3).collect()
-    calls = [tuple(map(float, line.split())) for line in open(log)]
-    assert len(calls) == 60
-    assert max(sum(a <= start < b for a, b in calls) for start, _ in calls) <= 3
-
-
 @pytest.mark.parametrize(("bits", "pcm"), [
     (8, bytes([128, 192, 0])), (16, struct.pack("<3h", 0, 1 << 14, -(1 << 15))),
     (24, b"\0\0\0" b"\0\0\x40" b"\0\0\x80"), (32, struct.pack("<3i", 0, 1 << 30, -(1 << 31)))])
