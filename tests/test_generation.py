@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from voxtable.operators import generation
+from voxtable.plans import describe_jobs
 
 SETTINGS = "s1"
 
@@ -113,3 +115,11 @@ def test_failed_rows_are_retried_in_later_rounds(spark):
     more = generation.run_until_complete(q, q, earlier, run, results_path, SETTINGS, max_rounds=3)
     assert more == 1 and len(os.listdir(folder)) == 12
     assert generation.pending_ids(q, generation.read_results(spark, results_path), SETTINGS).count() == 0
+
+
+@pytest.mark.parametrize("job", [describe_jobs.describe_utterances, describe_jobs.describe_per_speaker, describe_jobs.describe_until_complete,
+                                 describe_jobs.describe_remote_endpoint])
+def test_every_utterance_is_described(spark, job):
+    described = job(spark, data_dir("sf0.001"))
+    texts = [r["text_description"] for r in described.select("text_description").collect()]
+    assert texts and all(texts) and not any("unspecified" in t for t in texts)

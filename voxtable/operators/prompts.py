@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = ("speaker_name", "gender", "accent", "pitch", "speaking_rate", "noise",
                 "reverberation", "speech_monotony", "sdr_noise", "pesq_speech_quality")
 
+# Written in place of a value that a row lacks, where every row must have a prompt.
+UNSPECIFIED = "unspecified"
+
 # Accent values that mean "unknown" (both spellings occur in corpora).
 UNKNOWN_ACCENTS = ("Unindentified", "Unidentified")
 
@@ -57,16 +60,16 @@ def split_template(body: str, names: Sequence[str] = PLACEHOLDERS) -> list[tuple
     return parts
 
 
-def template_expr(parts: list[tuple[str, str]], available: Sequence[str]) -> Column:
-    """The prompt for one template: literals and columns concatenated (null if any used value is)."""
+def template_expr(parts: list[tuple[str, str]], available: Sequence[str], missing: str | None = None) -> Column:
+    """The prompt for one template: literals and columns concatenated (null if any used value is and ``missing`` is not given)."""
     pieces = []
     for kind, value in parts:
         if kind == "lit":
             pieces.append(F.lit(value))
         elif value in available:
-            pieces.append(F.col(value).cast("string"))
+            pieces.append(F.coalesce(F.col(value).cast("string"), F.lit(missing)))
         else:
-            pieces.append(F.lit(None).cast("string"))
+            pieces.append(F.lit(missing).cast("string"))
     return F.concat(*pieces) if pieces else F.lit("")
 
 
@@ -76,25 +79,31 @@ def read_templates(templates: DataFrame) -> dict[str, str]:
 
 
 def render_prompt(df: DataFrame, templates: dict[str, str], template_col: str = "template_id",
-                  names: Sequence[str] = PLACEHOLDERS) -> Column:
-    """Prompt column: each row's template with its placeholders replaced by the row's values."""
+                  names: Sequence[str] = PLACEHOLDERS, missing: str | None = None) -> Column:
+    """Prompt column: each row's template with its placeholders replaced by the row's values.
+
+    A null value voids the prompt, unless ``missing`` is given, which then stands in its place.
+    """
     expr = None
     for tid, body in templates.items():
-        branch = template_expr(split_template(body, names), df.columns)
+        branch = template_expr(split_template(body, names), df.columns, missing)
         cond = F.col(template_col) == F.lit(tid)
         expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
     return expr if expr is not None else F.lit(None).cast("string")
 
 
 def read_prompt(prompt: str, templates: dict[str, str]) -> dict[str, str]:
-    """The values that a rendered prompt holds, by placeholder; empty if it comes from none of the templates."""
+    """The values that a rendered prompt holds, by placeholder; empty if it comes from none of the templates.
+
+    Unspecified values are left out.
+    """
     for body in templates.values():
         names, pattern = [], ""
         for kind, value in split_template(body):
             pattern += re.escape(value) if kind == "lit" else "(.*?)"
             names += [value] if kind == "col" else []
         if found := re.fullmatch(pattern, prompt, re.DOTALL):
-            return dict(zip(names, found.groups()))
+            return {k: v for k, v in zip(names, found.groups()) if v != UNSPECIFIED}
     return {}
 
 

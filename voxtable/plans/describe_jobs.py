@@ -50,11 +50,12 @@ def with_any_prompt(df: DataFrame, templates: dict[str, str], single_speaker: bo
     """``df`` with a version 1 prompt for rows whose version 2 prompt is null.
 
     Version 1 names noise by its signal-to-noise label, so utterances without
-    an SI-SDR label are described too.
+    an SI-SDR label are described too. Where that prompt lacks a value as well, the
+    value is given as unspecified, so every row has a prompt.
     """
     plain = prompts.select_template(df, "v1", single_speaker)
     chosen = df.withColumn("template_id", F.when(F.col("prompt").isNull(), plain).otherwise(F.col("template_id")))
-    return chosen.withColumn("prompt", prompts.render_prompt(chosen, templates))
+    return chosen.withColumn("prompt", prompts.render_prompt(chosen, templates, missing=prompts.UNSPECIFIED))
 
 
 def select_template(spark: SparkSession, base_dir: str, version: str = "v2",
