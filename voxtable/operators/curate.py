@@ -1,14 +1,16 @@
 """Curation: keeping the latest annotation, dropping incomplete or excluded rows.
 
-Deduplication is an aggregation per key, the ``max`` of each row as a struct
-that begins with its ordering columns, which Spark partially aggregates before the shuffle; no window sorts a
-whole key group. Exclusion sets and speaker lists are small derived tables
+Deduplication first finds the keys that occur more than once, from the keys
+alone. All other rows pass through where they are read; only the repeated ones
+are compared. Exclusion sets and speaker lists are small derived tables
 joined by key (broadcast when their measured size allows).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from voxtable.functions.measures import is_missing, is_present
 from voxtable.functions.text import (basename, collapse_audio_prefix, sample_id_from_line,
                                      strip_ws)
-from voxtable.operators.lookup import derived_lookup
+from voxtable.operators.lookup import DEFAULT_MAX_BROADCAST_BYTES, derived_lookup
+from voxtable.session import materialize_sized
 
 LATEST_ORDER = ("annotated_at", "shard", "row_index")
 
@@ -29,19 +32,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("utt_id",),
     order gives the same table.
     """
     keys = list(keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    repeated, size = materialize_sized(counts.select(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)]), "repeated_keys")
+    # A long list of keys is hashed within its partitions, so whole rows are never sorted.
+    repeated = F.broadcast(repeated) if size <= DEFAULT_MAX_BROADCAST_BYTES else repeated.hint("shuffle_hash")
+    same_key = reduce(and_, (df[k].eqNullSafe(repeated[f"__k_{i}"]) for i, k in enumerate(keys)))
     # Rows tied on ``order`` but not equal are broken by their remaining values,
     # so the pick never depends on task order. The greatest row is the result
     # itself: every column travels once.
     values = [*order, *[c for c in df.columns if c not in order and c not in keys]]
-    out = df.groupBy(*keys).agg(F.max(F.struct(*values)).alias("__row"))
-    return out.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
-
-
-def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("utt_id",),
-           order: Sequence[str] = LATEST_ORDER) -> DataFrame:
-    """Merge a batch into a keyed table: per key the greatest row by ``order`` wins."""
-    rows = batch if existing is None else existing.unionByName(batch.select(*existing.columns))
-    return latest_per_key(rows, keys, order)
+    greatest = df.join(repeated, same_key, "left_semi").groupBy(*keys).agg(F.max(F.struct(*values)).alias("__row"))
+    picked = greatest.select(*[F.col(c) if c in keys else F.col("__row")[c].alias(c) for c in df.columns])
+    return df.join(repeated, same_key, "left_anti").union(picked)
 
 
 def canonicalize_columns(df: DataFrame, audio_col: str = "audio", text_col: str = "text") -> DataFrame:

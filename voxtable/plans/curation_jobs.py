@@ -17,6 +17,7 @@ from voxtable.operators import alignment, curate, reports
 from voxtable.operators.specs import read_bin_spec
 from voxtable.plans.common import job_output_dir, write_shards_and_read_back
 from voxtable.sources import shards as shard_io
+from voxtable.sources.keyed_table import KeyedTable
 from voxtable.sources.tables import Corpus, table_path
 
 MEASURE_COLUMNS = ("snr", "c50", "utterance_pitch_mean", "speech_duration")
@@ -71,16 +72,14 @@ def corpus_value_counts(spark: SparkSession, base_dir: str, column: str = "accen
 def upsert_annotations(spark: SparkSession, base_dir: str, existing: str | None = None) -> DataFrame:
     """Merge annotation batches into one table keyed by utterance id, the latest annotation winning.
 
-    ``existing`` is the folder of an earlier merged table, to which the annotations are added.
-
-    The merged table is written to a new folder and read back, so a stopped
-    run leaves the previous table intact and can simply be repeated.
+    ``existing`` is the folder of an earlier merged table, to which the annotations are added;
+    only the buckets that they fall into are rewritten. A stopped run leaves the table
+    as it was and can simply be repeated.
     """
     u = Corpus(spark, base_dir).utterances
-    merged = curate.upsert(spark.read.parquet(existing) if existing else None, u)
-    path = job_output_dir(spark, "upsert_annotations")
-    merged.write.parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    table = KeyedTable(spark, existing or job_output_dir(spark, "upsert_annotations"))
+    table.merge(u)
+    return table.read().select(*u.columns)
 
 
 def _preset_labels(df: DataFrame, spec, keywords=("noise", "reverberation")) -> dict:
