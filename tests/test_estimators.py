@@ -41,3 +41,29 @@ def test_onsets_and_noise_are_not_voiced():
     f0, per = estimators.pitch_track(x)
     voiced = f0[per >= 0.065]
     assert np.abs(voiced - 150.0).max() < 5.0
+
+
+@pytest.mark.parametrize("start", [60.0, 97.0, 180.0, 250.0, 490.0])
+@pytest.mark.parametrize("octaves_per_second", [-1.0, 0.0, 1.0])
+@pytest.mark.parametrize(("seconds", "silence"), [(0.2, 0.05), (1.2, 0.02), (0.7, 0.4)])
+def test_noisy_glides_are_followed(start, octaves_per_second, seconds, silence):
+    """Made-up tones that glide by up to an octave a second, 15 dB above their noise."""
+    octaves = octaves_per_second * seconds
+    if not 60 <= start * 2 ** octaves <= 500:
+        octaves_per_second = 0.0
+    t = np.arange(int(16000 * seconds)) / 16000
+    hz = start * 2 ** (octaves_per_second * t)
+    pad = np.zeros(int(16000 * silence))
+    x = np.concatenate((pad, 0.3 * np.sin(2 * np.pi * np.cumsum(hz) / 16000), pad))
+    noise = np.random.default_rng(int(start)).standard_normal(len(x)) * 0.3 / 2 ** 0.5 * 10 ** (-15 / 20)
+    x = (x + noise).astype(np.float32)
+    f0, periodicity = estimators.pitch_track(x)
+    assert len(f0) == len(x) // 160
+    middle = (np.arange(len(f0)) + 0.5) / 100 - silence
+    inside = (middle > 0.05) & (middle < seconds - 0.05)
+    true = start * 2 ** (octaves_per_second * middle[inside])
+    good = (np.abs(f0[inside] / true - 1) < 0.03) & (periodicity[inside] >= 0.065)
+    assert good.mean() >= 0.95
+    segments = estimators.energy_tracks(x)[2]
+    assert len(segments) == 1
+    assert abs(segments[0]["start"] - silence) < 0.05 and abs(segments[0]["end"] - silence - seconds) < 0.05

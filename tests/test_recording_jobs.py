@@ -7,6 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from tests.conftest import data_dir
 from voxtable.functions.wav import encode_pcm16
 from voxtable.operators.audio import FilterScorer
 from voxtable.plans import audio_jobs, recording_jobs, tagging_jobs
@@ -110,3 +111,20 @@ def test_clips_of_one_name_are_all_exported(spark, tmp_path):
         spark.conf.unset("spark.voxtable.outputDir")
     assert [(r["out_name"], r["n_bytes"]) for r in rows] == [("a.wav", 3)] * 2
     assert sorted(p.read_bytes() for p in (tmp_path / "out").rglob("a.wav")) == [b"one", b"two"]
+
+
+def test_tracks_have_one_value_for_each_whole_step(spark):
+    base = data_dir("sf0.1")
+    info = {r["utt_id"]: r for r in audio_jobs.clip_audio_info(spark, base).collect()}
+    tracks = recording_jobs.track_recordings(spark, base).collect()
+    assert len(tracks) == len(info) and any(r["error"] for r in tracks) and any(r["segments"] for r in tracks)
+    for r in tracks:
+        clip = info[r["utt_id"]]
+        assert r["error"] == clip["error"]
+        if r["error"]:
+            assert (r["n_frames"], r["f0"], r["periodicity"], r["segments"]) == (None,) * 4
+            continue
+        assert r["n_frames"] == clip["n_samples"] * 100 // clip["sample_rate"] == len(r["f0"]) == len(r["periodicity"])
+        assert all(30 <= f <= 1000 for f in r["f0"]) and all(0 <= p <= 1 for p in r["periodicity"])
+        ends = [t for s in r["segments"] for t in (s["start"], s["end"])]
+        assert ends == sorted(ends) and (not ends or 0 <= ends[0] and ends[-1] <= clip["duration_s"] + 1e-4)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxtable.functions.wav import parse_wav
 from voxtable.operators import estimators, speech
 from voxtable.operators.audio import QUALITY_TYPE, SCORED_SECONDS, decode_mono
 from voxtable.operators.batches import cached_model, model_key
@@ -80,6 +81,37 @@ def frame_tracks(clips: DataFrame, estimator_factory: Callable[[], Callable[[np.
     return src.mapInPandas(run, schema)
 
 
+def recording_tracks(clips: DataFrame, audio: str = "audio", key: str = "utt_id") -> DataFrame:
+    """Pitch, periodicity and speech segments of every clip, for storing: audio is decoded once, here.
+
+    ``n_frames`` is the number of whole 10 ms steps in the clip; ``f0`` and
+    ``periodicity`` have one value for each. Clips that cannot be read have an
+    ``error`` (``missing`` or ``invalid``) and nulls.
+    """
+    floats = T.ArrayType(T.FloatType())
+    schema = T.StructType([clips.schema[key], T.StructField("error", T.StringType()), T.StructField("n_frames", T.IntegerType()),
+                           T.StructField("f0", floats), T.StructField("periodicity", floats),
+                           T.StructField("segments", next(f.dataType for f in TRACKS_TYPE if f.name == "segments"))])
+
+    def track(data: bytes | None) -> tuple:
+        info = parse_wav(data)
+        samples = decode_mono(data, estimators.RATE)
+        if samples is None:
+            return info["error"], None, None, None, None
+        whole = info["data_bytes"] // (info["channels"] * info["bits_per_sample"] // 8) * 100 // info["sample_rate"]
+        # Resampling may round a step away, or add one.
+        fitted = [np.pad(track, (0, max(0, whole - len(track))), "edge" if len(track) else "constant")[:whole].tolist()
+                  for track in estimators.pitch_track(samples)]
+        return None, whole, *fitted, estimators.energy_tracks(samples)[2]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tracks = pd.DataFrame([track(data) for data in batch["bytes"]], columns=schema.fieldNames()[1:], dtype=object)
+            yield pd.concat([batch[[key]].reset_index(drop=True), tracks.astype({"n_frames": "Int32"})], axis=1)
+
+    return spread(clips.select(key, F.col(f"{audio}.bytes").alias("bytes"))).mapInPandas(run, schema)
+
+
 def annotate(clips: DataFrame, lexicon: DataFrame, text_col: str = "transcription",
              keys: Sequence[str] = ("utt_id", "split", "shard", "row_index", "speaker_id"),
              estimator_factory=BuiltinEstimator, scorer_factory=None) -> DataFrame:

@@ -36,6 +36,14 @@ def canonicalize_columns(spark: SparkSession, base_dir: str, audio_col: str = "a
     return curate.canonicalize_columns(Corpus(spark, base_dir).recordings, audio_col, text_col)
 
 
+def track_recordings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frame tracks of every clip, stored so that measures can be recomputed without decoding audio again."""
+    tracks = annotate.recording_tracks(Corpus(spark, base_dir).recordings)
+    path = job_output_dir(spark, "track_recordings")
+    tracks.write.parquet(path)
+    return spark.read.schema(tracks.schema).parquet(path)
+
+
 def describe_recordings(spark: SparkSession, base_dir: str, spec_name: str = "preset_a", settings: str = DEFAULT_SETTINGS,
                         output: str | None = None) -> DataFrame:
     """From raw clips to descriptions in one run: measure, score, tag and describe every recording.
