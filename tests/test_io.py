@@ -6,10 +6,13 @@ import os
 import tempfile
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from voxtable.operators.specs import BinEntry, BinSpec, read_bin_spec, save_bin_spec, spec_to_frame
-from voxtable.sources import shards
+from voxtable.plans import curation_jobs
+from voxtable.sources import arrow_shards, intake, shards
 from voxtable.streaming import jobs
 
 ROWS = "utt_id string, dataset string, split string, shard string, row_index long, x double"
@@ -101,10 +104,36 @@ def test_broken_shard_files_are_reported_and_skipped(spark):
     spark.createDataFrame([(1,), (2,)], "v long").coalesce(1).write.parquet(base + "/in")
     with open(base + "/in/part-broken.parquet", "wb") as f:
         f.write(b"PAR1 this is not a parquet file")  # a made-up corrupt file for the test
-    report = {os.path.basename(r["path"]): r for r in shards.check_parquet_files(spark, base + "/in").collect()}
+    report = {r["shard"]: r for r in intake.inspect_files(spark, base + "/in").collect()}
     assert report["part-broken.parquet"]["error"] is not None
     assert sum(r["n_rows"] or 0 for r in report.values()) == 2
-    assert shards.scan_parquet_shards(spark, base + "/in", ignore_corrupt=True).count() == 2
+    whole = [f for f in os.listdir(base + "/in") if f.endswith(".parquet") and f != "part-broken.parquet"]
+    with open(f"{base}/in/{whole[0]}", "rb") as f, open(base + "/in/part-cut.parquet", "wb") as cut:
+        cut.write(f.read()[:-30])
+    accepted = intake.accept_shards(spark, base + "/in", base + "/out", ["v"])
+    assert {r["shard"]: r["status"] for r in accepted.collect()} == {"part-broken.parquet": "unreadable", "part-cut.parquet": "unreadable", whole[0]: "accepted"}
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(base + "/out/corpus")
+    assert sorted((r["v"], r["shard"], r["row_index"]) for r in rows.collect()) == [(1, whole[0], 0), (2, whole[0], 1)]
+    with pytest.raises(FileNotFoundError):
+        intake.inspect_files(spark, base + "/in", pattern="*.nothing")
+
+
+def test_a_pattern_without_shards_is_an_error_and_broken_files_can_be_skipped(spark, sf001):
+    assert curation_jobs.scan_parquet_shards(spark, sf001, "*_voice_*", skip_unreadable=True).count() > 0
+    with pytest.raises(FileNotFoundError):
+        curation_jobs.scan_parquet_shards(spark, sf001, "nothing-*")
+
+
+@pytest.mark.parametrize("open_writer", [pa.ipc.new_stream, pa.ipc.new_file])
+def test_one_arrow_file_is_read_by_several_tasks(spark, open_writer):
+    base = folder("arrow-")
+    table = pa.table({"n": list(range(5000)), "text": [None if i % 7 == 0 else f"é{i}" * (i % 5) for i in range(5000)]})
+    with pa.OSFile(base + "/some name.arrow", "wb") as sink, open_writer(sink, table.schema) as writer:
+        writer.write_table(table, max_chunksize=100)
+    rows = arrow_shards.read_arrow_shards(spark, base, stretch_bytes=10_000)
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["n"], r["text"], r["arrow_stem"]) for r in found) == [(n, t, "some name") for n, t in zip(*table.to_pydict().values())]
+    assert len({r["task"] for r in found}) > 4
 
 
 def test_fitted_tagging_spec_reads_back_and_relabels_the_same(spark):

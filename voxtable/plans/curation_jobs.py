@@ -16,7 +16,7 @@ from voxtable.functions.text import basename, collapse_audio_prefix, drop_extens
 from voxtable.operators import alignment, curate, reports
 from voxtable.operators.specs import read_bin_spec
 from voxtable.plans.common import job_output_dir, write_shards_and_read_back
-from voxtable.sources import shards as shard_io
+from voxtable.sources import intake, shards as shard_io
 from voxtable.sources.keyed_table import KeyedTable
 from voxtable.sources.tables import Corpus, table_path
 
@@ -274,9 +274,30 @@ def pool_datasets(spark: SparkSession, base_dir: str, names=("utterances", "reco
                          "transcription", F.col("snr").cast("float"))
 
 
-def scan_parquet_shards(spark: SparkSession, base_dir: str, pattern: str | None = None) -> DataFrame:
-    """Every row of the corpus shard files with its shard name and position; ``pattern`` is a glob on shard names."""
-    return shard_io.filter_shards(shard_io.scan_parquet_shards(spark, table_path(base_dir, "utterances")), pattern)
+def scan_parquet_shards(spark: SparkSession, base_dir: str, pattern: str | None = None, skip_unreadable: bool = False) -> DataFrame:
+    """Every row of the corpus shard files with its shard name and position; ``pattern`` is a glob on shard names.
+
+    A pattern that no shard matches is an error. With ``skip_unreadable``, files that
+    cannot be read are left out and reported in the job's output folder.
+    """
+    path = table_path(base_dir, "utterances")
+    if skip_unreadable:
+        files = intake.inspect_files(spark, path)
+        files.write.parquet(report := f"{job_output_dir(spark, 'scan_parquet_shards')}/files")
+        readable = spark.read.schema(files.schema).parquet(report).where(F.col("status") == intake.ACCEPTED)
+        rows = shard_io.read_shard_files(spark.read, [r["path"] for r in readable.select("path").collect()])
+    else:
+        rows = shard_io.scan_parquet_shards(spark, path)
+    found = shard_io.filter_shards(rows, pattern)
+    if pattern and found.isEmpty():
+        raise FileNotFoundError(f"no shard in {path!r} matches {pattern!r}")
+    return found
+
+
+def intake_shards(spark: SparkSession, folder: str, required=("utt_id", "text", "speaker_id", "gender")) -> DataFrame:
+    """Take a delivered folder of shard files into the corpus; one row for each file, with the reason if it is set aside."""
+    report = intake.accept_shards(spark, folder, job_output_dir(spark, "intake_shards"), required)
+    return report.select("shard", "status", "missing_columns", "n_rows")
 
 
 def scan_dataset_splits(spark: SparkSession, base_dir: str, dataset: str = "oakread",

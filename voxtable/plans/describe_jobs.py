@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from voxtable.functions.binning import bin_index_literal, label_at
 from voxtable.operators import curate, endpoint, generation, prompts, tagging
 from voxtable.operators.batches import map_batches
+from voxtable.operators.contradictions import find_contradictions
 from voxtable.operators.specs import read_bin_spec
 from voxtable.plans.common import job_output_dir
 from voxtable.plans.curation_jobs import speaker_from_shard_name
@@ -131,6 +132,25 @@ def requeue_changed_descriptions(spark: SparkSession, base_dir: str, old_spec: s
     return changes
 
 
+def verify_descriptions(spark: SparkSession, base_dir: str, spec_name: str = "preset_a", settings: str = DEFAULT_SETTINGS) -> DataFrame:
+    """Finished descriptions that say the opposite of a keyword, one row for each wrong label.
+
+    Keywords are those of each utterance's latest annotation. The utterances found
+    are written once each as the queue of the next generation run.
+    """
+    corpus = Corpus(spark, base_dir)
+    spec = read_bin_spec(corpus.bin_specs, spec_name)
+    checked = {m: spec.labels(m) for m in ("reverberation", "sdr_noise", "speech_monotony", "speaking_rate", "pitch")}
+    described = generation.latest_descriptions(corpus.generations, settings).select("utt_id", "text_description")
+    tagged = curate.latest_per_key(tagging.tag_stored(corpus.utterances, spec)).select("utt_id", *checked)
+    wrong = find_contradictions(tagged.join(described, "utt_id"), checked)
+    out_dir = job_output_dir(spark, "verify_descriptions")
+    wrong.write.parquet(f"{out_dir}/contradictions")
+    found = spark.read.schema(wrong.schema).parquet(f"{out_dir}/contradictions")
+    found.select("utt_id", F.lit(settings).alias("settings_hash")).distinct().write.parquet(f"{out_dir}/queue")
+    return found
+
+
 def _builder_factory(spec, settings):
     noise = spec.get("sdr_noise") or spec.get("noise")
     reverb = spec.get("reverberation")

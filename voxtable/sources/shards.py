@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voxtable.operators.layout import gathered, spread
-from voxtable.session import open_filesystem
+from voxtable.operators.layout import gathered
 
 SHARD_DIR_COL = "shard_file"
 
@@ -28,23 +27,9 @@ def decode_file_name(c) -> F.Column:
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def scan_parquet_shards(spark: SparkSession, path: str, pattern: str | None = None,
-                        ignore_corrupt: bool = False) -> DataFrame:
-    """Read every Parquet shard under ``path`` with its shard name and row position.
-
-    ``pattern`` is a file-name glob (``pathGlobFilter``). Stored ``shard`` and
-    ``row_index`` columns are kept; otherwise they come from ``_metadata``.
-    No matching file is an error. ``ignore_corrupt`` skips unreadable files.
-    """
-    reader = spark.read
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if ignore_corrupt:
-        reader = reader.option("ignoreCorruptFiles", "true")
-    try:
-        df = reader.parquet(path)
-    except Exception as e:
-        raise FileNotFoundError(f"no Parquet shard matches {path!r} (pattern {pattern!r})") from e
+def read_shard_files(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Rows of Parquet files with their ``shard`` (the file's name) and ``row_index`` (the place in it), unless they are stored."""
+    df = reader.parquet(*paths)
     if SHARD_DIR_COL in df.columns:
         df = df.drop(SHARD_DIR_COL)
     cols = {}
@@ -55,30 +40,19 @@ def scan_parquet_shards(spark: SparkSession, path: str, pattern: str | None = No
     return df.withColumns(cols) if cols else df
 
 
-def check_parquet_files(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
-    """``(path, n_rows, error)`` for every Parquet file under ``path``, read footer by footer on executors.
+def scan_parquet_shards(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Read every Parquet shard under ``path`` with its shard name and row position.
 
-    Use it beside ``scan_parquet_shards(..., ignore_corrupt=True)`` to report
-    the files a tolerant scan skipped.
+    ``pattern`` is a file-name glob (``pathGlobFilter``). Stored ``shard`` and
+    ``row_index`` columns are kept; otherwise they come from ``_metadata``.
+    No matching file is an error, and so is an unreadable one; to go on without such files, use
+    :func:`voxtable.sources.intake.accept_shards`.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(path).select("path"))
-
-    def check(batches):
-        import pyarrow.parquet as pq
-        for pdf in batches:
-            rows, errors = [], []
-            for p in pdf["path"]:
-                filesystem, inner = open_filesystem(p)
-                try:
-                    rows.append(pq.read_metadata(inner, filesystem=filesystem).num_rows)
-                    errors.append(None)
-                except Exception as e:  # a broken footer is the finding, not a failure
-                    rows.append(None)
-                    errors.append(f"{type(e).__name__}: {e}"[:300])
-            yield pd.DataFrame({"path": pdf["path"], "n_rows": rows, "error": errors})
-
-    return spread(files).mapInPandas(check, "path string, n_rows long, error string")
+    reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
+    try:
+        return read_shard_files(reader, [path])
+    except AnalysisException as e:
+        raise FileNotFoundError(f"no Parquet shard matches {path!r} (pattern {pattern!r})") from e
 
 
 def filter_shards(df: DataFrame, pattern: str | None) -> DataFrame:
