@@ -71,7 +71,8 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = repeated_passages.drop_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
-                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                       F.octet_length("kept").cast("long").alias("n_kept"))
 
 
 def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -87,18 +87,21 @@ def count_grams(docs: DataFrame, text_column: str = "text", lang_column: str = "
 class LanguageModel:
     """Log-likelihood of each hashed n-gram in each language, with add-one-half smoothing."""
 
-    def __init__(self, languages: list[str], counts: np.ndarray):
+    def __init__(self, languages: list[str | None], counts: np.ndarray):
         self.name, self.languages = uuid.uuid4().hex, languages
         smooth = counts + 0.5
         self.scores = np.log(smooth / smooth.sum(axis=0)).astype(np.float32)
 
     @classmethod
     def fit(cls, docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
-        """Learn from all rows with a text and a label. The driver gets ``BUCKETS`` rows per language at most."""
+        """Learn from all rows with a text and a label. The driver gets ``BUCKETS`` rows per language at most.
+
+        Without any label, all texts are taken to be in one language without a name.
+        """
         rows = count_grams(docs, text_column, lang_column).toPandas()
         languages = sorted(rows["lang"].unique())
         if not languages:
-            raise ValueError("no text has a language label")
+            return cls([None], np.zeros((BUCKETS, 1)))
         counts = np.zeros((BUCKETS, len(languages)))
         counts[rows["gram"], np.searchsorted(languages, rows["lang"])] = rows["n"]
         return cls(languages, counts)
@@ -153,9 +156,11 @@ def language_shares(scores: np.ndarray, counts: np.ndarray, penalty: float) -> n
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text", penalty: float = 2.0) -> DataFrame:
     """``docs`` with ``lang_pred``, its share ``score`` and the map ``lang_shares`` of all languages found.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. If the model learnt no
+    language, other texts have a null ``lang_pred``.
     """
     name, languages = model.name, np.array(model.languages, object)
+    named = np.array([language is not None for language in languages])
 
     def run(part: pa.RecordBatch) -> list[pa.Array]:
         table = held_by_worker(name, lambda: WordTable(model.word_scores, np.float32, 1 << 18))
@@ -178,7 +183,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             shares[full] = language_shares(np.add.reduceat(by_word, marks, axis=0), units[full], penalty)
         best = shares.argmax(axis=1)
         score = np.where(known, np.clip(shares.max(axis=1), 0, 1), 0)
-        held = (shares > 0.001) & known[:, None]
+        held = (shares > 0.001) & known[:, None] & named
         ends = np.concatenate(([0], np.cumsum(held.sum(axis=1)))).astype(np.int32)
         pairs = pa.MapArray.from_arrays(pa.array(ends), pa.array(languages[np.nonzero(held)[1]].tolist(), pa.string()), pa.array(shares[held]))
         return [pa.array(np.where(known, languages[best], UNDETERMINED).tolist(), pa.string()), pa.array(score), pairs]

@@ -102,7 +102,27 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence[str | None]], list[fl
     return found.withColumn("taken", (F.col("__passes") * F.col("__size") + rest).cast("long")).select(*docs.columns, "source_size", "target", "taken")
 
 
-def repeat_documents(mixed: DataFrame, size_column: str = "size") -> DataFrame:
-    """One row for each time that a document is taken; the part of a document at a cut counts if it is half or more."""
-    times = F.coalesce(F.round(F.col("taken") / F.nullif(F.col(size_column), F.lit(0))), F.lit(0)).cast("int")
-    return mixed.withColumn("__times", F.explode(F.array_repeat(F.lit(1), times))).drop("__times")
+def repeat_by_mix(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id", source_column: str = "source",
+                  seed: int = 7, **options) -> DataFrame:
+    """``docs`` mixed by number of words: one row for each time that a document is taken.
+
+    The mix is worked out on ids and sizes alone. In the order of its hashed ids, each source is
+    taken whole some times and once more up to a cut, so one row for each source tells
+    every document how often it is taken, and texts stay where they are. The document at
+    the cut counts if half of it or more is taken. Rows that share an id and a size are taken alike.
+    ``options`` are those of :func:`mix_sources`.
+    """
+    words = count_words(F.col(text_column))
+    sized = materialize(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), words.alias("size")), "mix-sizes")
+    mixed = materialize(mix_sources(sized, seed=seed, id_column="id", **options), "mix")
+    place = lambda id_, size: F.struct(F.xxhash64(F.lit(seed), id_).alias("key"), F.col(id_).alias("id"), F.col(size).alias("size"))
+    passes = F.floor(F.sum("taken") / F.greatest(F.max("source_size"), F.lit(1))).cast("int")
+    totals = mixed.groupBy(F.col("source").alias("__source")).agg(passes.alias("__passes"))
+    rest = F.col("taken") - F.col("__passes") * F.col("size")
+    last = F.max(F.when(rest > 0, F.struct(place("id", "size").alias("at"), (2 * rest >= F.col("size")).alias("counts"))))
+    cuts = mixed.join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("__source"))).groupBy("__source", "__passes").agg(last.alias("__last"))
+    taken = docs.withColumn("__words", words).join(F.broadcast(materialize(cuts, "mix-cuts")), F.col(source_column).eqNullSafe(F.col("__source")))
+    own, at = place(id_column, "__words"), F.col("__last.at")
+    once_more = F.when(own < at, 1).when(own == at, F.col("__last.counts").cast("int")).otherwise(0)
+    times = F.when(F.col("__words") > 0, F.col("__passes") + once_more).otherwise(0)
+    return taken.withColumn("__time", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)

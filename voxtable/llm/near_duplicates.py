@@ -120,6 +120,20 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], width: int, depth: int, tre
                 ["id", "copy", "sketch", "leaves"])
 
 
+def _shared_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose leaf occurs more than once, from rows sorted by leaf; the last row waits for the next batch."""
+    held, as_before = np.zeros((2, 0), np.int64), False
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.concatenate((held, np.stack([batch.column(c).to_numpy() for c in ("id", "leaf")])), axis=1)
+            same = np.concatenate(([as_before], rows[1, 1:] == rows[1, :-1]))
+            kept = np.flatnonzero(same[:-1] | same[1:])
+            held, as_before = rows[:, -1:], bool(same[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(rows[0, kept]), pa.array(rows[1, kept])], ["id", "leaf"])
+    if as_before:
+        yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["id", "leaf"])
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Links each member of a bucket to the first one that it reaches over similar sketches.
 
@@ -236,7 +250,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, re
                                            "id long, copy binary, sketch binary, leaves array<long>"), "fingerprints")
     copies = materialize(prints.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("weight"),
                                                     F.min_by(F.struct("sketch", "leaves"), "id").alias("print")), "copies")
-    buckets = copies.select("first", "print.sketch", F.explode("print.leaves").alias("leaf")).withColumnRenamed("first", "id")
+    # Most leaves hold one document. Sketches go only to the others.
+    leaves = copies.select(F.col("first").alias("id"), F.explode("print.leaves").alias("leaf"))
+    shared = materialize(leaves.repartitionByRange("leaf").sortWithinPartitions("leaf").mapInArrow(_shared_leaves, "id long, leaf long"), "shared-leaves")
+    buckets = shared.join(copies.select(F.col("first").alias("id"), "print.sketch"), "id")
     buckets = buckets.repartitionByRange("leaf", "id").sortWithinPartitions("leaf", "id")
     candidates = connected_components(buckets.mapInArrow(lambda b: _bucket_links(b, similarity - 0.2), "a long, b long"))
 
