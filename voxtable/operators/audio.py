@@ -210,12 +210,62 @@ def resample_audio(df: DataFrame, target_rate: int = 16000, max_seconds: float |
     return spread(df).select(key, F.when(d["array"].isNotNull(), d).alias("decoded"))
 
 
-def two_stem_mask(x: np.ndarray, rate: int, low_hz: float = 80.0, high_hz: float = 4000.0):
-    """Split mono samples into a speech-band stem and the rest; the two stems sum to the input."""
-    spec = np.fft.rfft(x)
-    freqs = np.fft.rfftfreq(len(x), 1.0 / rate)
-    mask = (freqs >= low_hz) & (freqs <= high_hz)
-    vocals = np.fft.irfft(spec * mask, n=len(x)).astype(np.float32)
+def spectrogram(x: np.ndarray, size: int) -> np.ndarray:
+    """Spectra of overlapping Hann windows, a quarter of ``size`` apart (windows, frequencies)."""
+    padded = np.pad(x, (size, 2 * size))
+    windows = np.lib.stride_tricks.sliding_window_view(padded, size)[::size // 4]
+    return np.fft.rfft(windows * np.hanning(size + 1)[:-1], axis=1)
+
+
+def from_spectrogram(spectra: np.ndarray, size: int, length: int) -> np.ndarray:
+    """The samples whose :func:`spectrogram` is nearest to ``spectra``."""
+    window, hop = np.hanning(size + 1)[:-1], size // 4
+    parts = np.fft.irfft(spectra, size, axis=1) * window
+    out = np.zeros(hop * (len(parts) - 1) + size)
+    for i in range(4):  # every fourth window lies beside the last one
+        own = parts[i::4].ravel()
+        out[i * hop:i * hop + len(own)] += own
+    return (out / 1.5)[size:size + length]  # squared Hann windows add up to 1.5
+
+
+def factorise(power: np.ndarray, parts: int, known: np.ndarray | None = None, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative factors whose product is near ``power``: when each part sounds, and its spectrum.
+
+    The spectra in ``known`` come first and stay as they are.
+    """
+    rng = np.random.default_rng(0)
+    fixed = 0 if known is None else len(known)
+    when, what = rng.uniform(0.5, 1, (len(power), fixed + parts)), rng.uniform(0.5, 1, (fixed + parts, power.shape[1]))
+    what[:fixed] = known if fixed else 0
+    for _ in range(rounds):
+        when *= (power / (when @ what + 1e-9)) @ what.T / (what.sum(axis=1) + 1e-9)
+        change = when.T @ (power / (when @ what + 1e-9)) / (when.sum(axis=0)[:, None] + 1e-9)
+        what[fixed:] *= change[fixed:]
+    return when, what
+
+
+def separate_by_factors(x: np.ndarray, rate: int, background: int = 8, voices: int = 16, pauses: float = 0.3,
+                        low_hz: float = 80.0, high_hz: float = 5000.0, block_seconds: float = 12.0):
+    """Split mono samples into vocals and the rest; the two stems sum to the input.
+
+    Voices pause, while hum, noise and held notes go on. The quietest share of the windows
+    (``pauses``) therefore shows what the background sounds like. The whole clip is then explained by those
+    sounds and by new ones, and the new ones are the voice. Long clips are split block by block.
+    """
+    size = 1 << int(np.log2(rate * 0.064))
+    freqs = np.fft.rfftfreq(size, 1.0 / rate)
+    band = (freqs >= low_hz) & (freqs <= high_hz)
+    vocals, step = np.zeros(len(x), np.float32), int(block_seconds * rate)
+    for start in range(0, len(x), step):
+        block = x[start:start + step]
+        spectra = spectrogram(block, size)
+        power = np.abs(spectra)
+        whole = np.arange(len(power))[4:max(5, len(block) * 4 // size)]  # windows without padding
+        quiet = whole[np.argsort(power[whole].sum(axis=1), kind="stable")[:max(1, int(pauses * len(whole)))]]
+        _, around = factorise(power[quiet], background)
+        when, what = factorise(power, voices, around)
+        mask = band * (when[:, background:] @ what[background:]) / (when @ what + 1e-9)
+        vocals[start:start + step] = from_spectrogram(spectra * mask, size, len(block))
     return vocals, (x - vocals).astype(np.float32)
 
 
@@ -224,10 +274,10 @@ def separate_vocals(df: DataFrame, separator: Callable[[np.ndarray, int], tuple]
     """Split each clip into ``vocals`` and ``others`` (sum of the other stems), as mono WAV at the model rate.
 
     ``separator(samples, rate)`` returns stems whose last one is the vocals;
-    the default is a two-stem spectral mask whose stems sum to the input.
+    the default, :func:`separate_by_factors`, gives two stems that sum to the input.
     Stems are cut to the unpadded input length. Unreadable clips give nulls.
     """
-    sep = separator or (lambda x, r: two_stem_mask(x, r)[::-1])
+    sep = separator or (lambda x, r: separate_by_factors(x, r)[::-1])
 
     out_type = T.StructType([T.StructField("vocals", T.BinaryType()), T.StructField("others", T.BinaryType())])
 
