@@ -82,14 +82,14 @@ def test_prompt_values_are_read_back():
     assert read_prompt("Something else", templates) == {}
 
 
-def test_every_utterance_with_a_noise_label_gets_a_prompt(spark):
+def test_every_utterance_gets_a_prompt(spark):
     rows = spark.createDataFrame([("u1", "quiet", "clean", None), ("u2", None, "clean", None), ("u3", None, None, None)],
                                  "utt_id string, sdr_noise string, noise string, speaker_name string")
     templates = {"anonymous_v2": "Noise: [sdr_noise]", "anonymous_v1": "Plain noise: [noise]"}
     first = rows.withColumn("template_id", F.lit("anonymous_v2"))
     found = with_any_prompt(first.withColumn("prompt", render_prompt(first, templates)), templates).collect()
     assert {r["utt_id"]: (r["template_id"], r["prompt"]) for r in found} == {
-        "u1": ("anonymous_v2", "Noise: quiet"), "u2": ("anonymous_v1", "Plain noise: clean"), "u3": ("anonymous_v1", None)}
+        "u1": ("anonymous_v2", "Noise: quiet"), "u2": ("anonymous_v1", "Plain noise: clean"), "u3": ("anonymous_v1", "Plain noise: unspecified")}
 
 
 def test_a_worker_builds_one_model_for_all_its_tasks(spark, tmp_path):
