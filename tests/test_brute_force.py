@@ -152,6 +152,17 @@ def test_tokens_decode_back_to_the_chat_text(spark):
         assert tok.decode(r["input_ids"]) == r["chat_text"]
 
 
+def test_transcripts_have_as_many_tokens_as_the_library_gives(spark):
+    from tokenizers import Tokenizer
+
+    from voxtable.plans import describe_jobs
+    tok = Tokenizer.from_str(describe_jobs.read_tokenizer())
+    rows = describe_jobs.count_text_tokens(spark, data_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        assert r["n_tokens"] == (None if r["text"] is None else len(tok.encode(r["text"]).ids))
+
+
 def test_resampled_clips_have_the_target_length(spark):
     from voxtable.plans import audio_jobs
     base = data_dir("sf0.01")

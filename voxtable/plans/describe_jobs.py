@@ -266,14 +266,19 @@ def describe_until_complete(spark: SparkSession, base_dir: str, spec_name: str =
 CHAT_FORMAT = "<|user|>\n{content}\n<|assistant|>\n"
 
 
+def read_tokenizer(path: str | None = None) -> str:
+    """A ``tokenizers`` file; by default the byte-level one in the folder that ``TOKENIZER_DIR`` names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def tokenize_prompts(spark: SparkSession, base_dir: str, spec_name: str = "preset_a",
                      chat_format: str = CHAT_FORMAT, tokenizer_file: str | None = None) -> DataFrame:
     """Each rendered prompt as one user chat message, formatted and tokenised to input ids.
 
-    ``tokenizer_file`` is a ``tokenizers`` file; by default the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    ``tokenizer_file`` is read by :func:`read_tokenizer`.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        tokenizer = f.read()
+    tokenizer = read_tokenizer(tokenizer_file)
     df = tagged_with_prompts(Corpus(spark, base_dir), spec_name)
     head, tail = chat_format.split("{content}")
     chat = df.select("utt_id", "prompt", prompts.chat_messages("prompt").alias("messages"),
@@ -298,6 +303,7 @@ def tokenize_prompts(spark: SparkSession, base_dir: str, spec_name: str = "prese
 def count_text_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """A user batch function over the corpus: token counts of each transcript, tokenizer loaded once per worker."""
     u = Corpus(spark, base_dir).utterances.select("utt_id", "shard", "row_index", "text")
+    tokenizer = read_tokenizer()
 
     def factory():
         from tokenizers import Tokenizer
