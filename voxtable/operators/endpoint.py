@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,24 @@ def send_requests(requests: DataFrame, client_factory: Callable[[], Client], pat
         client = client_factory()
 
         def answer(batch: pd.DataFrame) -> pd.DataFrame:
+            replies, left, lock = [None] * len(batch), enumerate(batch.to_dict("records")), Lock()
+
+            def serve(_: int) -> None:
+                while True:
+                    with lock:
+                        i, request = next(left, (None, None))
+                    if request is None:
+                        return
+                    replies[i] = ask(client, request, attempts, pause_s)
+
             with ThreadPoolExecutor(share) as pool:
-                replies = pool.map(lambda r: ask(client, r, attempts, pause_s), batch.to_dict("records"))
-                return pd.DataFrame(list(replies), columns=[f.name for f in REPLY_FIELDS])
+                list(pool.map(serve, range(min(share, len(batch)))))
+            return pd.DataFrame(replies, columns=[f.name for f in REPLY_FIELDS])
         return answer
 
     for chunk in range(chunks):
         part = queue.where(F.col("chunk") == chunk).drop("chunk")
-        replies = map_batches(part, factory, REPLY_FIELDS, batch_size=share * 4, tasks=tasks)
+        replies = map_batches(part, factory, REPLY_FIELDS, batch_size=share * 32, tasks=tasks)
         answers = replies.select("utt_id", strip_prompt("text_description", "prompt").alias("text_description"), "problem",
                                  F.lit(run).alias("run"), "n_calls", F.localtimestamp().alias("finished_at"))
         answers.write.mode("append").parquet(path)
