@@ -1,10 +1,10 @@
 """Running a user function over batches of rows on executors.
 
 ``map_batches`` is the one place where arbitrary Python (a model, a decoder,
-a tokenizer) runs: Arrow batches go to a Python worker through
-``mapInPandas``, the function's model is built once per worker process by a
+a tokenizer) runs: the function's input columns go to a Python worker in Arrow
+batches, its model is built once per worker process by a
 cached factory, and results come back as new columns. Everything else stays
-in the JVM.
+in the JVM, the other columns too.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxtable.operators.layout import spread
@@ -63,26 +64,25 @@ def map_batches(df: DataFrame, fn_factory: Callable[[], Callable[[pd.DataFrame],
     process (the model is loaded once). The function receives a pandas frame of
     ``input_columns`` (all columns by default) with at most ``batch_size`` rows
     and returns a frame with the ``output_fields`` columns, row for row.
-    Select only the needed columns first: column pruning stops at a Python node.
+    It is called once for each row, and not at all where its columns go unused.
     ``tasks`` fixes how many tasks the rows are dealt to.
     """
     inputs = list(input_columns or df.columns)
-    keep = [c for c in df.columns if c not in set(drop_columns)]
-    out_schema = T.StructType([df.schema[c] for c in keep] + list(output_fields))
     names = [f.name for f in output_fields]
+    keep = [c for c in df.columns if c not in {*drop_columns, *names}]
     key = model_key(fn_factory)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = cached_model(fn_factory, key)
         for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start:start + batch_size]
-                result = fn(part[inputs].reset_index(drop=True))
-                out = part[keep].reset_index(drop=True)
-                for n in names:
-                    out[n] = result[n].values
-                yield out
+            parts = [fn(pdf.iloc[start:start + batch_size].reset_index(drop=True))[names] for start in range(0, len(pdf), batch_size)]
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=names, dtype=object)
+
+    added = F.pandas_udf(run, T.StructType(list(output_fields))).asNondeterministic()(F.struct(*inputs))
 
     if tasks:
         ship_package(df.sparkSession)
-    return (df.repartition(tasks) if tasks else spread(df)).mapInPandas(run, out_schema)
+    rows = df.repartition(tasks) if tasks else spread(df)
+    # Not a number counts as missing, as in the frames that the function gets.
+    kept = [F.nanvl(c, F.lit(None).cast(df.schema[c].dataType)).alias(c) if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType)) else c for c in keep]
+    return rows.select(*kept, added.alias("__added")).select(*keep, *[F.col("__added")[n].alias(n) for n in names])
