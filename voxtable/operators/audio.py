@@ -24,6 +24,18 @@ from voxtable.session import open_filesystem
 from voxtable.functions.wav import (canonical_wav, encode_pcm16, parse_wav, pcm_samples,
                                     wav_duration, wav_info)
 
+# Clips in one Arrow batch; what Python makes of a batch is held in memory at once.
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df`` spread over tasks, in a session whose Arrow batches end at ``BATCH_BYTES``, since clips are long."""
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(size).rstrip("b")) <= BATCH_BYTES:
+        df.sparkSession.conf.set(size, BATCH_BYTES)
+    return spread(df)
+
+
 def as_audio_struct(df: DataFrame, audio: str = "audio") -> DataFrame:
     """Normalise an audio column to ``struct<bytes, path>``: bare bytes or a bare path become the struct."""
     kind = df.schema[audio].dataType
@@ -203,11 +215,11 @@ def resample_audio(df: DataFrame, target_rate: int = 16000, max_seconds: float |
     @F.pandas_udf(DECODED_TYPE)
     def decode(audio_bytes: pd.Series) -> pd.DataFrame:
         arrays = [decode_mono(v, target_rate, max_seconds) for v in audio_bytes]
-        return pd.DataFrame({"array": [None if a is None else a.tolist() for a in arrays],
+        return pd.DataFrame({"array": arrays,
                              "sampling_rate": [None if a is None else target_rate for a in arrays]})
 
     d = decode(F.col(f"{audio}.bytes"))
-    return spread(df).select(key, F.when(d["array"].isNotNull(), d).alias("decoded"))
+    return small_batches(df).select(key, F.when(d["array"].isNotNull(), d).alias("decoded"))
 
 
 def spectrogram(x: np.ndarray, size: int) -> np.ndarray:
@@ -377,4 +389,4 @@ def quality_scores(df: DataFrame, scorer_factory: Callable[[], Callable[[np.ndar
         return pd.DataFrame(out, columns=["stoi", "pesq", "si_sdr"])
 
     s = score(F.col(f"{audio}.bytes"))
-    return spread(df).select(key, s["stoi"].alias("stoi"), s["pesq"].alias("pesq"), s["si_sdr"].alias("si_sdr"))
+    return small_batches(df).select(key, s["stoi"].alias("stoi"), s["pesq"].alias("pesq"), s["si_sdr"].alias("si_sdr"))
