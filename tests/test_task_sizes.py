@@ -20,3 +20,7 @@ def check_batches(spark, job):
 
 def test_resampling_takes_clips_in_small_batches(spark):
     check_batches(spark, audio.resample_audio)
+
+
+def test_separation_takes_clips_in_small_batches(spark):
+    check_batches(spark, audio.separate_vocals)

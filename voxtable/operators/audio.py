@@ -310,7 +310,7 @@ def separate_vocals(df: DataFrame, separator: Callable[[np.ndarray, int], tuple]
         return pd.DataFrame({"vocals": voc, "others": oth})
 
     s = split(F.col(f"{audio}.bytes"))
-    return spread(df).select(key, s["vocals"].alias("vocals"), s["others"].alias("others"))
+    return small_batches(df).select(key, s["vocals"].alias("vocals"), s["others"].alias("others"))
 
 
 QUALITY_TYPE = T.StructType([T.StructField("stoi", T.FloatType()), T.StructField("pesq", T.FloatType()),
