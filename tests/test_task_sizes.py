@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from voxtable.operators import audio
+from voxtable.sources.arrow_shards import read_arrow_shards
 
 SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -24,3 +27,13 @@ def test_resampling_takes_clips_in_small_batches(spark):
 
 def test_separation_takes_clips_in_small_batches(spark):
     check_batches(spark, audio.separate_vocals)
+
+
+def test_many_small_arrow_shards_are_read_by_few_tasks(spark, tmp_path):
+    table = pa.table({"x": [1, 2, 3]})
+    for i in range(40):
+        with pa.ipc.new_stream(str(tmp_path / f"s{i}.arrow"), table.schema) as out:
+            out.write_table(table)
+    rows = read_arrow_shards(spark, str(tmp_path))
+    assert rows.count() == 120 and rows.select("arrow_stem").distinct().count() == 40
+    assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism

@@ -2,7 +2,7 @@
 
 Spark has no Arrow IPC file source. Executors first look up where the record
 batches of each file begin, without reading them. Stretches of batches are then
-dealt to tasks, so one large file is read by many.
+dealt to tasks by size, so one large file is read by many, and many small files by one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voxtable.functions.text import basename
-from voxtable.operators.layout import spread
+from voxtable.operators.layout import parallelism, spread
 from voxtable.session import materialize, open_filesystem
 
 STRETCH_BYTES = 64 * 1024 * 1024
@@ -97,7 +97,7 @@ def read_stretch(path: str, first: int, count: int) -> Iterator[pa.RecordBatch]:
 def read_arrow_shards(spark: SparkSession, folder: str, pattern: str = "*.arrow", stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """All rows of the Arrow shards under ``folder`` plus ``arrow_stem`` (file name without ``.arrow``)."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(folder).select("path"))
+             .option("pathGlobFilter", pattern).load(folder).select("path", "length"))
     one = files.first()
     if not one:
         raise FileNotFoundError(f"no Arrow shard under {folder!r}")
@@ -118,7 +118,8 @@ def read_arrow_shards(spark: SparkSession, folder: str, pattern: str = "*.arrow"
                                                      [*found.schema.names, "arrow_stem"])
 
     places = materialize(spread(files).mapInArrow(locate, STRETCHES), "arrow-stretches")
-    tasks = max(1, places.count())
+    full = -(-files.agg(F.sum("length")).first()[0] // stretch_bytes)
+    tasks = max(1, min(places.count(), max(full, 2 * parallelism(files))))
     rows = places.coalesce(1).repartition(tasks).mapInArrow(read, from_arrow_schema(schema.append(pa.field("arrow_stem", pa.string()))))
     return rows.withColumn("arrow_stem", F.regexp_replace(basename("arrow_stem"), r"\.arrow$", ""))
 
