@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from voxtable.operators import audio
 from voxtable.sources.arrow_shards import read_arrow_shards
+from voxtable.sources.shards import SCAN_BYTES, small_scans
 
 SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -37,3 +38,11 @@ def test_many_small_arrow_shards_are_read_by_few_tasks(spark, tmp_path):
     rows = read_arrow_shards(spark, str(tmp_path))
     assert rows.count() == 120 and rows.select("arrow_stem").distinct().count() == 40
     assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_scans_are_small_while_shards_are_written(spark):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    with small_scans(spark):
+        assert int(spark.conf.get(size)) <= SCAN_BYTES
+    assert spark.conf.get(size) == before
